@@ -38,7 +38,13 @@ def build_session(app: str = "bolspark", master: str | None = None,
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one parquet table ``<root>/<name>.parquet``."""
+    """Read one parquet table ``<root>/<name>.parquet``.
+
+    Also makes sure Python workers can import this package (see
+    :func:`ship_package`), since most jobs end in an Arrow-batched function.
+    """
+    if spark.conf.get("bolspark.ship", "true") == "true":
+        ship_package(spark)
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
@@ -65,3 +71,26 @@ def shared_base(spark: SparkSession) -> str:
 def job_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unique output folder under :func:`shared_base` for one run."""
     return f"{shared_base(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (like ``--py-files``).
+
+    Zips the installed package once per session and registers the archive
+    with ``addPyFile``; a no-op when it was already shipped.
+    """
+    import os
+    import zipfile
+
+    if spark.conf.get("bolspark.shipped", "false") == "true":
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    archive = os.path.join(tempfile.mkdtemp(prefix="bolspark-pkg-"), "bolspark.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for base, _, files in os.walk(pkg_dir):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(base, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    spark.sparkContext.addPyFile(archive)
+    spark.conf.set("bolspark.shipped", "true")
