@@ -213,3 +213,43 @@ def any_matching(tokens: Column, pattern: str) -> Column:
 
 def has_devanagari(col: Column) -> Column:
     return F.regexp_like(col, F.lit(DEVANAGARI))
+
+
+# --------------------------------------------------------------------------
+# The same rules as SQL expressions over a text column ``{x}`` (DuckDB
+# dialect), used as independent checks of the column functions above.
+# --------------------------------------------------------------------------
+
+def _sql_lit(s: str) -> str:
+    return "'" + s.replace("'", "''") + "'"
+
+
+_SQL_WS = "[" + WS_CHARS + "]"
+
+
+def _sql_raw(x: str) -> str:
+    s = f"nfc_normalize(coalesce({x}, ''))"
+    s = (f"regexp_replace({s}, {_sql_lit('(?i)\\[(?:' + '|'.join(BRACKET_NOISE_WORDS) + ')[^\\]]*\\]')}, ' ', 'g')")
+    s = f"regexp_replace({s}, {_sql_lit('(?i)<(?:' + '|'.join(ANGLE_NOISE_WORDS) + ')[^>]*>')}, ' ', 'g')"
+    s = f"translate({s}, {_sql_lit(chr(0x200c) + chr(0x200d))}, '')"
+    s = f"regexp_replace({s}, {_sql_lit('([।,.!?]){2,}')}, '\\1', 'g')"
+    s = f"regexp_replace({s}, {_sql_lit(_SQL_WS + '+([।,.!?;:%])')}, '\\1', 'g')"
+    return f"trim(regexp_replace({s}, {_sql_lit(_SQL_WS + '+')}, ' ', 'g'))"
+
+
+def _sql_indic(raw: str) -> str:
+    s = f"translate({raw}, {_sql_lit(INDIC_DELETE)}, '')"
+    s = f"translate({s}, {_sql_lit(INDIC_MAP_FROM)}, {_sql_lit(INDIC_MAP_TO)})"
+    for src, dst in INDIC_EXPAND:
+        s = f"replace({s}, {_sql_lit(src)}, {_sql_lit(dst)})"
+    s = f"regexp_replace({s}, {_sql_lit('([' + chr(0x900) + '-' + chr(0x97f) + ']):')}, '\\1' || chr(2307), 'g')"
+    s = f"replace({s}, {_sql_lit(' ' + chr(0x964))}, {_sql_lit(chr(0x964))})"
+    return f"trim(regexp_replace({s}, {_sql_lit(_SQL_WS + '+')}, ' ', 'g'))"
+
+
+#: SQL expression templates (``{x}`` = text column) for the raw and indic forms
+#: and the blank test.
+RAW_FORM_SQL = _sql_raw("{x}")
+INDIC_FORM_SQL = _sql_indic(_sql_raw("{x}"))
+NOT_BLANK_SQL = "regexp_matches(coalesce({x}, ''), " + _sql_lit("[^" + WS_CHARS + "]") + ")"
+STRIP_WS_SQL = "regexp_replace({x}, " + _sql_lit("^" + _SQL_WS + "+|" + _SQL_WS + "+$") + ", '', 'g')"

@@ -141,3 +141,73 @@ def tokenized(lines: DataFrame) -> DataFrame:
     return (forms.select(*LINE_KEY, F.inline(per_mode))
             .select(*LINE_KEY, "mode", text.words(F.col("text")).alias("words"))
             .withColumn("n_words", F.size("words").cast("long")))
+
+
+# --------------------------------------------------------------------------
+# Reference SQL (DuckDB) stating what the manifest reports return.
+# --------------------------------------------------------------------------
+
+_SRC_SQL = "nullif(regexp_extract(manifest_file, 'data/raw/([^/]+)', 1), '')"
+_DIR_SQL = "regexp_extract(manifest_file, '^(.*)/[^/]*$', 1)"
+_ROLE_SQL = ("CASE WHEN split IS NULL THEN NULL WHEN split IN ('valid', 'validation') THEN 'dev' "
+             "WHEN split IN ('train', 'dev', 'test') THEN split ELSE 'train' END")
+_NUM_SQL = _NUMBER_TEXT.replace("'", "''")
+
+
+def _parse_sql(x: str) -> str:
+    strip = text.STRIP_WS_SQL.replace("{x}", x)
+    return f"CASE WHEN regexp_matches({x}, '{_NUM_SQL}') THEN TRY_CAST({strip} AS DOUBLE) END"
+
+
+UNION_MANIFESTS_SQL = f"""
+SELECT {_SRC_SQL} AS source, {_DIR_SQL} AS manifest_dir,
+       CASE WHEN lower(manifest_file) LIKE '%.jsonl' THEN 'jsonl' ELSE 'csv' END AS file_format,
+       manifest_file, line_no, audio_path, transcript, speaker_id, split, domain, language_mix,
+       start_seconds, end_seconds
+FROM utterance_manifest
+"""
+
+RESOLVE_PATHS_SQL = f"""
+WITH d AS (SELECT DISTINCT manifest_file, line_no, audio_path, {_DIR_SQL} AS dir FROM utterance_manifest)
+SELECT manifest_file, line_no,
+       CASE WHEN audio_path IS NULL THEN NULL
+            WHEN starts_with(audio_path, '/') THEN audio_path
+            WHEN dir = '' THEN audio_path
+            WHEN audio_path = '' THEN dir
+            ELSE dir || '/' || audio_path END AS audio
+FROM d
+"""
+
+SEGMENT_BOUNDS_SQL = f"""
+WITH d AS (SELECT DISTINCT manifest_file, line_no, start_seconds AS s, end_seconds AS e FROM utterance_manifest),
+p AS (SELECT manifest_file, line_no, coalesce({_parse_sql('s')}, 0.0) AS start_seconds,
+             {_parse_sql('e')} AS end_seconds FROM d)
+SELECT manifest_file, line_no, start_seconds, end_seconds, end_seconds - start_seconds AS segment_seconds,
+       end_seconds IS NULL AS whole_file
+FROM p
+"""
+
+DURATION_FILTER_SQL = f"""
+WITH s AS ({SEGMENT_BOUNDS_SQL})
+SELECT manifest_file, line_no, segment_seconds AS duration,
+       CASE WHEN segment_seconds IS NULL THEN true WHEN isnan(segment_seconds) THEN false
+            ELSE segment_seconds BETWEEN 0.2 AND 30.0 END AS in_bounds
+FROM s
+"""
+
+ROLE_MAP_SQL = f"""
+SELECT split, {_ROLE_SQL} AS role, count(*) AS lines FROM utterance_manifest GROUP BY split
+"""
+
+NORMALIZE_UNICODE_SQL = """
+SELECT DISTINCT manifest_file, line_no, nfc_normalize(coalesce(transcript, '')) AS text_nfc FROM utterance_manifest
+"""
+
+NORMALIZE_RAW_SQL = ("SELECT DISTINCT manifest_file, line_no, " + text.RAW_FORM_SQL.replace("{x}", "transcript")
+                     + " AS transcript_raw FROM utterance_manifest")
+
+NORMALIZE_INDIC_SQL = ("SELECT DISTINCT manifest_file, line_no, " + text.INDIC_FORM_SQL.replace("{x}", "transcript")
+                       + " AS transcript_indic FROM utterance_manifest")
+
+VALID_TEXT_SQL = (f"WITH n AS ({NORMALIZE_INDIC_SQL}) SELECT manifest_file, line_no, transcript_indic, "
+                  + text.NOT_BLANK_SQL.replace("{x}", "transcript_indic") + " AS has_text FROM n")

@@ -322,3 +322,78 @@ def error_categories(predictions: DataFrame, run_name: str = "base_zero_shot") -
         F.count_if(text.any_matching(F.col("t"), text.PROPER_NOUN_TOKEN)).cast("long").alias("proper_noun_candidates"))
     return (agg.unpivot([], ["english_terms", "numbers", "proper_noun_candidates"], "category", "samples")
             .where(F.col("samples") > 0))
+
+
+# --------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the reports that need no normalisation.
+# --------------------------------------------------------------------------
+
+_PRED_COLS = ("uid, dataset, split, speaker_id, reference, reference_raw, prediction, duration_seconds, "
+              "decode_seconds, run_name, checkpoint")
+
+RUN_TOTALS_SQL = """
+SELECT run_name, split, count(*) AS num_samples, coalesce(sum(duration_seconds), 0.0) AS total_audio_seconds,
+       coalesce(sum(decode_seconds), 0.0) AS total_decode_seconds,
+       CASE WHEN coalesce(sum(duration_seconds), 0.0) = 0 THEN NULL
+            ELSE coalesce(sum(decode_seconds), 0.0) / coalesce(sum(duration_seconds), 0.0) END AS rtf
+FROM predictions GROUP BY run_name, split
+"""
+
+DATASET_RTF_SQL = f"""
+WITH d AS (SELECT run_name, split, dataset, count(*) AS samples, coalesce(sum(duration_seconds), 0.0) AS audio_seconds,
+                  coalesce(sum(decode_seconds), 0.0) AS decode_seconds FROM predictions GROUP BY ALL),
+r AS ({RUN_TOTALS_SQL})
+SELECT d.run_name, d.split, d.dataset, d.samples, d.audio_seconds, d.decode_seconds,
+       CASE WHEN d.audio_seconds = 0 THEN NULL ELSE d.decode_seconds / d.audio_seconds END AS rtf,
+       r.rtf AS run_rtf, r.num_samples AS run_samples
+FROM d LEFT JOIN r ON d.run_name = r.run_name AND d.split = r.split
+"""
+
+PAIR_AUDIT_SQL = f"""
+WITH per_uid AS (SELECT run_name, split, uid, count(*) AS n FROM predictions GROUP BY ALL),
+counts AS (SELECT run_name, sum(n)::BIGINT AS rows, count(*) FILTER (WHERE n > 1) AS repeated_uids
+           FROM per_uid GROUP BY run_name),
+dist AS (SELECT run_name, count(DISTINCT uid) AS distinct_uids FROM predictions GROUP BY run_name),
+ex AS (SELECT run_name, sum(c - 1)::BIGINT AS exact_repeats
+       FROM (SELECT run_name, count(*) AS c FROM predictions GROUP BY {_PRED_COLS}) GROUP BY run_name),
+base AS (SELECT DISTINCT split, uid FROM per_uid WHERE run_name = 'base_zero_shot'),
+mine AS (SELECT DISTINCT run_name, split, uid FROM per_uid),
+rs AS (SELECT DISTINCT run_name, split FROM per_uid),
+missing AS (SELECT rs.run_name, count(*) AS n FROM rs JOIN base ON rs.split = base.split
+            WHERE NOT EXISTS (SELECT 1 FROM mine WHERE mine.run_name = rs.run_name AND mine.split = base.split
+                              AND mine.uid = base.uid) GROUP BY rs.run_name),
+extra AS (SELECT run_name, count(*) AS n FROM mine
+          WHERE NOT EXISTS (SELECT 1 FROM base WHERE base.split = mine.split AND base.uid = mine.uid) GROUP BY run_name)
+SELECT counts.run_name, counts.rows, dist.distinct_uids, counts.repeated_uids,
+       coalesce(ex.exact_repeats, 0) AS exact_repeats, coalesce(missing.n, 0) AS missing_vs_base,
+       coalesce(extra.n, 0) AS extra_vs_base
+FROM counts JOIN dist USING (run_name) LEFT JOIN ex USING (run_name) LEFT JOIN missing USING (run_name)
+LEFT JOIN extra USING (run_name)
+"""
+
+PREDICTION_DEDUPE_SQL = f"""
+SELECT run_name, uid, prediction, count(*) AS copies FROM predictions GROUP BY {_PRED_COLS}
+"""
+
+_REF_SQL = ("CASE WHEN " + text.NOT_BLANK_SQL.replace("{x}", "reference") + " THEN reference WHEN "
+            + text.NOT_BLANK_SQL.replace("{x}", "reference_raw") + " THEN reference_raw ELSE '' END")
+
+SCORE_REFERENCE_SQL = ("SELECT run_name, uid, " + _REF_SQL + " AS ref, coalesce("
+                       + text.STRIP_WS_SQL.replace("{x}", "prediction") + ", '') AS hyp FROM predictions")
+
+_TOKENS_SQL = ("list_filter(regexp_split_to_array(coalesce(reference, ''), '[" + text.WS_CHARS
+               + "]+'), lambda t: t <> '')")
+
+ERROR_CATEGORIES_SQL = f"""
+WITH r AS (SELECT DISTINCT run_name, uid, reference FROM predictions WHERE run_name = 'base_zero_shot'),
+t AS (SELECT {_TOKENS_SQL} AS t FROM r),
+c AS (SELECT count(*) FILTER (WHERE len(list_filter(t, lambda w: regexp_full_match(w, '[A-Za-z][A-Za-z''\\-]*'))) > 0)
+                 AS english_terms,
+             count(*) FILTER (WHERE len(list_filter(t, lambda w: regexp_full_match(w, '\\p{{Nd}}+(?:[.,:/\\-]\\p{{Nd}}+)*'))) > 0)
+                 AS numbers,
+             count(*) FILTER (WHERE len(list_filter(t, lambda w: regexp_full_match(w, '[A-Z][A-Za-z''\\-]*'))) > 0)
+                 AS proper_noun_candidates
+      FROM t)
+SELECT * FROM (UNPIVOT c ON english_terms, numbers, proper_noun_candidates INTO NAME category VALUE samples)
+WHERE samples > 0
+"""

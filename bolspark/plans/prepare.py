@@ -28,6 +28,7 @@ from bolspark.operators.speakers import drop_leakage, leakage_flags
 from bolspark.session import job_dir, read_table
 from bolspark.sources import hub, prepared
 from bolspark.sources.specs import HUB_KIND, MANIFEST_KIND, is_enabled
+from bolspark.sources.specs import SOURCE_GATE_SQL as SPECS_GATE_SQL
 
 LOG = logging.getLogger(__name__)
 
@@ -232,3 +233,81 @@ def prepared_split_sizes(spark: SparkSession, root: str) -> DataFrame:
 
 def uid_numbering(spark: SparkSession, root: str) -> DataFrame:
     return uid_index(read_table(spark, root, "utterance_manifest"))
+
+
+# --------------------------------------------------------------------------
+# Reference SQL (DuckDB) over utterance_manifest, hub_rows and source_specs.
+# --------------------------------------------------------------------------
+
+_ROLE = ("CASE WHEN split IN ('valid', 'validation') THEN 'dev' WHEN split IN ('train', 'dev', 'test') "
+         "THEN split ELSE 'train' END")
+_SRC = "nullif(regexp_extract(manifest_file, 'data/raw/([^/]+)', 1), '')"
+
+UID_INDEX_SQL = f"""
+WITH l AS (SELECT manifest_file, line_no, {_SRC} AS source, {_ROLE} AS role FROM utterance_manifest
+           WHERE split IS NOT NULL),
+n AS (SELECT *, row_number() OVER (PARTITION BY source, role ORDER BY manifest_file, line_no) - 1 AS idx FROM l)
+SELECT source || '-' || role || '-' || idx AS uid, source, role, manifest_file, line_no, idx FROM n
+"""
+
+_SEG = M.SEGMENT_BOUNDS_SQL
+
+PREPARE_LOCAL_MANIFESTS_SQL = f"""
+WITH u AS ({UID_INDEX_SQL}),
+s AS (SELECT id, coalesce(domain, id) AS dom, coalesce(access_note, '') AS note FROM source_specs
+      WHERE kind = 'local_manifest' AND coalesce(enabled, true)),
+b AS ({_SEG}),
+l AS (SELECT DISTINCT m.* FROM utterance_manifest m WHERE split IS NOT NULL),
+x AS (SELECT u.uid, u.source AS dataset, u.role AS split, l.split AS source_split,
+             coalesce(nullif(l.speaker_id, ''), 'unknown') AS speaker_id,
+             CASE WHEN l.audio_path IS NULL THEN NULL WHEN starts_with(l.audio_path, '/') THEN l.audio_path
+                  WHEN regexp_extract(l.manifest_file, '^(.*)/[^/]*$', 1) = '' THEN l.audio_path
+                  WHEN l.audio_path = '' THEN regexp_extract(l.manifest_file, '^(.*)/[^/]*$', 1)
+                  ELSE regexp_extract(l.manifest_file, '^(.*)/[^/]*$', 1) || '/' || l.audio_path END AS audio,
+             b.start_seconds, b.end_seconds,
+             {text.RAW_FORM_SQL.replace("{x}", "l.transcript")} AS transcript_raw,
+             {text.INDIC_FORM_SQL.replace("{x}", "l.transcript")} AS transcript_indic,
+             s.dom AS domain, s.note AS access_note
+      FROM u JOIN l ON u.manifest_file = l.manifest_file AND u.line_no = l.line_no
+      JOIN s ON s.id = u.source
+      JOIN b ON b.manifest_file = l.manifest_file AND b.line_no = l.line_no)
+SELECT * FROM x
+WHERE {text.NOT_BLANK_SQL.replace("{x}", "transcript_indic")}
+  AND (end_seconds IS NULL OR (NOT isnan(end_seconds - start_seconds)
+       AND end_seconds - start_seconds BETWEEN 0.2 AND 30.0))
+"""
+
+PREPARE_HUB_SOURCES_SQL = f"""
+WITH g AS (SELECT * FROM ({SPECS_GATE_SQL}) WHERE loaded AND source_split IS NOT NULL),
+s AS (SELECT id, coalesce(domain, id) AS dom, coalesce(access_note, '') AS note FROM source_specs WHERE kind = 'hf'),
+j AS (SELECT h.*, g.role, g.cap,
+             row_number() OVER (PARTITION BY g.id, g.role ORDER BY h.row_index) - 1 AS pos
+      FROM hub_rows h JOIN g ON h.source_id = g.id AND h.source_split = g.source_split),
+d AS (SELECT j.*, coalesce(nullif(struct_extract(audio, 'sampling_rate'), 0), 16000) AS rate FROM j
+      WHERE cap IS NULL OR pos < cap),
+x AS (SELECT source_id || '-' || role || '-' || pos AS uid, source_id AS dataset, role AS split, source_split,
+             coalesce(nullif(speaker, ''), 'unknown') AS speaker_id, path AS audio, 0.0 AS start_seconds,
+             NULL::DOUBLE AS end_seconds,
+             {text.RAW_FORM_SQL.replace("{x}", "text")} AS transcript_raw,
+             {text.INDIC_FORM_SQL.replace("{x}", "text")} AS transcript_indic,
+             s.dom AS domain, s.note AS access_note,
+             CASE WHEN audio IS NULL OR struct_extract(audio, 'array') IS NULL THEN 0.0 WHEN rate < 0 THEN 0.0
+                  ELSE len(struct_extract(audio, 'array'))::DOUBLE / rate END AS dur
+      FROM d JOIN s ON s.id = d.source_id)
+SELECT * EXCLUDE (dur) FROM x
+WHERE {text.NOT_BLANK_SQL.replace("{x}", "transcript_indic")} AND dur BETWEEN 0.2 AND 30.0 AND NOT isnan(dur)
+"""
+
+PREPARE_DATASET_SQL = f"""
+WITH u AS (SELECT * FROM ({PREPARE_LOCAL_MANIFESTS_SQL}) UNION ALL SELECT * FROM ({PREPARE_HUB_SOURCES_SQL})),
+t AS (SELECT DISTINCT dataset, speaker_id FROM u WHERE split = 'train' AND speaker_id NOT IN ('unknown', ''))
+SELECT * FROM u WHERE NOT (split IN ('dev', 'test')
+                           AND EXISTS (SELECT 1 FROM t WHERE t.dataset = u.dataset AND t.speaker_id = u.speaker_id))
+"""
+
+PREPARED_SPLIT_READ_SQL = f"SELECT * FROM ({PREPARE_DATASET_SQL}) WHERE split = 'test'"
+
+EVAL_HEAD_SQL = f"""
+SELECT uid, dataset, speaker_id, audio, transcript_indic, transcript_raw FROM ({PREPARED_SPLIT_READ_SQL})
+ORDER BY dataset, TRY_CAST(regexp_extract(uid, '[^-]*$', 0) AS BIGINT), uid LIMIT 64
+"""

@@ -113,3 +113,37 @@ def write_manifest(manifest: DataFrame, path: str) -> None:
     (manifest.write.mode("errorifexists").option("header", True)
      .option("quote", '"').option("escape", '"')
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
+
+
+# --------------------------------------------------------------------------
+# Reference SQL (DuckDB) over corpus_clips and clip_durations.
+# --------------------------------------------------------------------------
+
+_LATEST_SQL = "SELECT clip, arg_max(duration_ms, line_no) AS duration_ms FROM clip_durations GROUP BY clip"
+
+DURATION_LOOKUP_SQL = f"""
+SELECT c.path, d.duration_ms FROM corpus_clips c LEFT JOIN ({_LATEST_SQL}) d ON c.path = d.clip
+"""
+
+_BLANK_SENTENCE_SQL = ("NOT regexp_matches(coalesce(sentence, ''), '[^" + text.WS_CHARS + "]')")
+
+CORPUS_FILES_CHECK_SQL = f"""
+SELECT tsv_file, count(*) AS rows, count(*) FILTER (WHERE {_BLANK_SENTENCE_SQL}) AS blank_sentences,
+       count(*) FILTER (WHERE NOT EXISTS (SELECT 1 FROM clip_durations d WHERE d.clip = c.path)) AS no_duration,
+       count(*) FILTER (WHERE client_id IS NULL) AS null_client, tsv_file <> 'other.tsv' AS used
+FROM corpus_clips c WHERE tsv_file IN ('train.tsv', 'dev.tsv', 'test.tsv', 'other.tsv') GROUP BY tsv_file
+"""
+
+CORPUS_MANIFEST_BUILD_SQL = f"""
+SELECT '../hi/clips/' || c.path AS audio_path, coalesce(c.sentence, '') AS transcript,
+       coalesce(c.client_id, 'unknown') AS speaker_id,
+       CASE c.tsv_file WHEN 'train.tsv' THEN 'train' WHEN 'dev.tsv' THEN 'dev' ELSE 'test' END AS split,
+       'common_voice_official' AS domain, 'hindi' AS language_mix, d.duration_ms
+FROM corpus_clips c JOIN ({_LATEST_SQL}) d ON c.path = d.clip
+WHERE c.tsv_file IN ('train.tsv', 'dev.tsv', 'test.tsv') AND NOT ({_BLANK_SENTENCE_SQL})
+"""
+
+MANIFEST_STATS_SQL = f"""
+SELECT split, count(*) AS rows, round_even(sum(duration_ms) / 3600000.0, 2) AS hours
+FROM ({CORPUS_MANIFEST_BUILD_SQL}) GROUP BY split
+"""

@@ -93,3 +93,49 @@ def source_audit(specs: DataFrame, manifest_lines: DataFrame, hub_rows: DataFram
     return j.select("id", "kind", status.alias("status"), files.cast("long").alias("files"),
                     rows.cast("long").alias("rows"),
                     F.when(is_hub, missing_list).otherwise(F.array().cast("array<string>")).alias("missing_splits"))
+
+
+# --------------------------------------------------------------------------
+# Reference SQL (DuckDB) stating what the source reports return.
+# --------------------------------------------------------------------------
+
+SOURCE_GATE_SQL = """
+WITH h AS (SELECT id, enabled, use_for_train, use_for_eval, max_samples, unnest(splits) AS s
+           FROM source_specs WHERE kind = 'hf')
+SELECT id, s.role AS role, s.source_split AS source_split,
+       coalesce(enabled, true) AND CASE WHEN s.role = 'train' THEN coalesce(use_for_train, false)
+            WHEN s.role IN ('dev', 'test') THEN coalesce(use_for_eval, false) OR coalesce(use_for_train, false)
+            ELSE true END AS loaded,
+       (SELECT min(m.n) FROM (SELECT unnest(max_samples) AS m) WHERE m.role = s.role) AS cap
+FROM h
+UNION ALL
+SELECT id, r.role, NULL AS source_split, coalesce(enabled, true) AS loaded, NULL::BIGINT AS cap
+FROM source_specs, (VALUES ('train'), ('dev'), ('test')) r(role) WHERE kind = 'local_manifest'
+"""
+
+SOURCE_TABLE_SQL = """
+SELECT id, kind, use_for_train, use_for_eval, coalesce(access_note, '') AS access_note
+FROM source_specs WHERE coalesce(enabled, true)
+"""
+
+SOURCE_AUDIT_SQL = """
+WITH lc AS (SELECT nullif(regexp_extract(manifest_file, 'data/raw/([^/]+)', 1), '') AS id,
+                   count(DISTINCT manifest_file) AS l_files, count(*) AS l_rows
+            FROM utterance_manifest GROUP BY 1),
+hs AS (SELECT source_id AS id, source_split, count(*) AS n FROM hub_rows GROUP BY 1, 2),
+hc AS (SELECT id, count(*) AS h_files, sum(n) AS h_rows FROM hs GROUP BY id),
+w AS (SELECT DISTINCT id, unnest(splits).source_split AS source_split FROM source_specs WHERE kind = 'hf'),
+m AS (SELECT w.id, list_sort(list(w.source_split)) AS missing FROM w
+      WHERE NOT EXISTS (SELECT 1 FROM hs WHERE hs.id = w.id AND hs.source_split = w.source_split) GROUP BY w.id)
+SELECT s.id, s.kind,
+       CASE WHEN s.enabled = false THEN 'disabled'
+            WHEN s.kind = 'hf' THEN CASE WHEN len(coalesce(m.missing, [])) > 0 THEN 'not_ready' ELSE 'ready' END
+            WHEN s.kind = 'local_manifest' THEN CASE WHEN coalesce(lc.l_rows, 0) > 0 THEN 'ready' ELSE 'manual' END
+            ELSE 'unknown' END AS status,
+       CASE WHEN s.kind = 'hf' THEN coalesce(hc.h_files, 0) WHEN s.kind = 'local_manifest' THEN coalesce(lc.l_files, 0)
+            ELSE 0 END::BIGINT AS files,
+       CASE WHEN s.kind = 'hf' THEN coalesce(hc.h_rows, 0) WHEN s.kind = 'local_manifest' THEN coalesce(lc.l_rows, 0)
+            ELSE 0 END::BIGINT AS rows,
+       CASE WHEN s.kind = 'hf' THEN coalesce(m.missing, []) ELSE [] END::VARCHAR[] AS missing_splits
+FROM source_specs s LEFT JOIN lc ON lc.id = s.id LEFT JOIN hc ON hc.id = s.id LEFT JOIN m ON m.id = s.id
+"""
