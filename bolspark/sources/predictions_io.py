@@ -19,7 +19,7 @@ PREDICTION_SCHEMA = ("uid STRING, dataset STRING, split STRING, speaker_id STRIN
 
 _CSV = {"header": "true", "quote": '"', "escape": '"', "multiLine": "true",
         "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
-        "nullValue": "", "emptyValue": '""'}
+        "nullValue": ""}
 
 
 def write_predictions(predictions: DataFrame, folder: str) -> None:
@@ -32,10 +32,24 @@ def write_predictions(predictions: DataFrame, folder: str) -> None:
      .option("ignoreNullFields", "false").json(f"{folder}/jsonl"))
 
 
+# A quoted empty field reads as this marker (an unquoted one as null), so the
+# empty string and null stay apart; the marker is mapped back to ''.
+_EMPTY_MARK = "\u0000empty\u0000"
+
+
 def read_predictions_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Read the CSV export back with the prediction schema."""
-    return (spark.read.options(**_CSV).schema(PREDICTION_SCHEMA + ", _run STRING, _split STRING")
-            .csv(f"{folder}/csv").select(*PREDICTION_COLUMNS))
+    df = (spark.read.options(**_CSV).option("emptyValue", _EMPTY_MARK)
+          .schema(PREDICTION_SCHEMA + ", _run STRING, _split STRING").csv(f"{folder}/csv"))
+    cols = []
+    for field in df.schema.fields:
+        if field.name not in PREDICTION_COLUMNS:
+            continue
+        c = F.col(field.name)
+        if field.dataType.simpleString() == "string":
+            c = F.when(c == _EMPTY_MARK, F.lit("")).otherwise(c).alias(field.name)
+        cols.append(c)
+    return df.select(*cols).select(*PREDICTION_COLUMNS)
 
 
 def read_predictions_json(spark: SparkSession, folder: str) -> DataFrame:

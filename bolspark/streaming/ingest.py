@@ -74,7 +74,7 @@ def _write_epoch(out_root: str):
 def start_ingest(spark: SparkSession, source_folder: str, schema, out_root: str, checkpoint: str,
                  available_now: bool = True):
     """Start the ingestion query over files arriving in ``source_folder``."""
-    stream = (spark.readStream.schema(schema).parquet(source_folder)
+    stream = (spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(source_folder)
               .dropDuplicates(list(M.LINE_KEY)))
     writer = (stream.writeStream.foreachBatch(_write_epoch(out_root))
               .option("checkpointLocation", checkpoint))

@@ -45,7 +45,7 @@ def _write_epoch(out_root: str):
 
 def start_scoring(spark: SparkSession, source_folder: str, schema, out_root: str, checkpoint: str,
                   available_now: bool = True):
-    stream = spark.readStream.schema(schema).parquet(source_folder)
+    stream = spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(source_folder)
     writer = (running_totals(stream).writeStream.outputMode("complete")
               .foreachBatch(_write_epoch(out_root)).option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
