@@ -25,7 +25,7 @@ from bolspark.functions import text
 from bolspark.operators import manifest_ops as M
 from bolspark.operators.indexing import positional_index
 from bolspark.operators.speakers import drop_leakage, leakage_flags
-from bolspark.session import job_dir, read_table
+from bolspark.session import job_dir, read_table, shared_base
 from bolspark.sources import hub, prepared
 from bolspark.sources.specs import HUB_KIND, MANIFEST_KIND, is_enabled
 from bolspark.sources.specs import SOURCE_GATE_SQL as SPECS_GATE_SQL
@@ -138,9 +138,20 @@ def prepare_hub_sources(hub_rows: DataFrame, specs: DataFrame) -> DataFrame:
     return _valid(standardized_hub_rows(hub_rows, specs))
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Cut lineage with a reliable checkpoint in the session's shared folder.
+
+    Used where a costly frame (normalised, numbered rows) feeds two branches
+    of one plan, e.g. the train-pair table and the rows it filters; without
+    it both branches would recompute the frame.
+    """
+    shared_base(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def prepared_rows(lines: DataFrame, hub_rows: DataFrame, specs: DataFrame) -> DataFrame:
     """Union of both source kinds with speaker leakage removed."""
-    union = prepare_local_manifests(lines, specs).unionByName(prepare_hub_sources(hub_rows, specs))
+    union = materialize(prepare_local_manifests(lines, specs).unionByName(prepare_hub_sources(hub_rows, specs)))
     return drop_leakage(union, key="dataset", speaker="speaker_id", role="split").select(
         *prepared.PREPARED_COLUMNS)
 
@@ -151,8 +162,9 @@ def split_sizes(lines: DataFrame, hub_rows: DataFrame, specs: DataFrame) -> Data
     One pass: every loaded row carries its validation flags and its leakage
     flag; a single aggregation counts them.
     """
-    std = (standardized_manifest_lines(lines, specs)
-           .unionByName(standardized_hub_rows(hub_rows, specs)))
+    std = materialize(standardized_manifest_lines(lines, specs)
+                      .unionByName(standardized_hub_rows(hub_rows, specs))
+                      .select("dataset", "split", "speaker_id", "has_text", "in_bounds"))
     valid = std.where(F.col("has_text") & F.col("in_bounds"))
     flagged = leakage_flags(valid, key="dataset", speaker="speaker_id", role="split").select(
         "dataset", "split", "leaked")
