@@ -7,12 +7,17 @@ same 0-based positions with work spread over every task:
 
 1. range-partition and sort on (group, order) - range boundaries fall inside
    a hot group, so it is split over many tasks;
-2. tag each row with its partition id and position in the partition
+2. write that sorted frame once as a reliable checkpoint: from then on the
+   partitions and their row order are fixed files, so partition ids and
+   positions taken below are the same in every branch that reads them, and
+   after a lost executor (a recomputed shuffle or an adaptive re-plan could
+   otherwise lay rows out differently in each branch);
+3. tag each row with its partition id and position in the partition
    (``monotonically_increasing_id`` counts in sorted order);
-3. aggregate per (partition, group): row count and first position - at most
+4. aggregate per (partition, group): row count and first position - at most
    ``#partitions + #groups`` rows, so this side is broadcast with a proven
    bound;
-4. a running sum over partitions gives each group's offset; position =
+5. a running sum over partitions gives each group's offset; position =
    offset + (row position - first position of the group in its partition).
 
 Rows with equal (group, order) values take consecutive positions in an
@@ -26,17 +31,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from bolspark.session import checkpointed
+
 
 def positional_index(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str],
                      name: str = "idx", num_partitions: int | None = None) -> DataFrame:
     """Add ``name``: 0-based position of each row within its group."""
     keys = [*group_cols, *order_cols]
-    if num_partitions:
-        ranged = df.repartitionByRange(num_partitions, *keys)
-    else:
-        ranged = df.repartitionByRange(*keys)
-    tagged = (ranged.sortWithinPartitions(*keys)
-              .withColumn("_pid", F.spark_partition_id())
+    n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    fixed = checkpointed(df.repartitionByRange(n, *keys).sortWithinPartitions(*keys))
+    tagged = (fixed.withColumn("_pid", F.spark_partition_id())
               .withColumn("_pos", F.monotonically_increasing_id()))
     per_part = tagged.groupBy("_pid", *group_cols).agg(
         F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first"))

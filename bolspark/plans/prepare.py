@@ -25,7 +25,7 @@ from bolspark.functions import text
 from bolspark.operators import manifest_ops as M
 from bolspark.operators.indexing import positional_index
 from bolspark.operators.speakers import drop_leakage, leakage_flags
-from bolspark.session import job_dir, read_table, shared_base
+from bolspark.session import checkpointed, job_dir, read_table
 from bolspark.sources import hub, prepared
 from bolspark.sources.specs import HUB_KIND, MANIFEST_KIND, is_enabled
 from bolspark.sources.specs import SOURCE_GATE_SQL as SPECS_GATE_SQL
@@ -145,8 +145,7 @@ def materialize(df: DataFrame) -> DataFrame:
     of one plan, e.g. the train-pair table and the rows it filters; without
     it both branches would recompute the frame.
     """
-    shared_base(df.sparkSession)
-    return df.checkpoint(eager=True)
+    return checkpointed(df)
 
 
 def prepared_rows(lines: DataFrame, hub_rows: DataFrame, specs: DataFrame) -> DataFrame:

@@ -71,6 +71,18 @@ def shared_base(spark: SparkSession) -> str:
     return base.rstrip("/")
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` written once as a reliable checkpoint under :func:`shared_base`.
+
+    The result keeps the partitions and in-partition row order of the
+    computed frame, and every later use reads those same files, so
+    partition ids and row positions taken afterwards are stable even when an
+    executor is lost or a second branch of the plan reads the frame again.
+    """
+    shared_base(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def job_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unique output folder under :func:`shared_base` for one run."""
     return f"{shared_base(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
