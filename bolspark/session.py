@@ -27,11 +27,19 @@ DEFAULT_CONF = {
 def build_session(app: str = "bolspark", master: str | None = None,
                   shuffle_partitions: int | None = None,
                   extra: dict[str, str] | None = None) -> SparkSession:
-    """Create (or reuse) a session with the defaults above."""
+    """Create (or reuse) a session with the defaults above.
+
+    The defaults fill gaps only: a setting already given to the application
+    (``spark-submit --conf``, ``spark-defaults.conf``) is kept.  Arguments
+    passed here (``shuffle_partitions``, ``extra``) are explicit and win.
+    """
+    from pyspark import SparkConf
+
+    given = SparkConf()
     builder = SparkSession.builder.appName(app)
     if master:
         builder = builder.master(master)
-    conf = dict(DEFAULT_CONF)
+    conf = {k: v for k, v in DEFAULT_CONF.items() if not given.contains(k)}
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
