@@ -7,6 +7,13 @@
   D = (cost - S + n - m) / 2, I = (cost - S - n + m) / 2, H = n - S - D.
 * :func:`edit_ratio` - ``1 - SequenceMatcher.ratio()`` (Ratcliff-Obershelp,
   with its automatic junk heuristic), used by the correction guard.
+* :func:`char_distance` - character (code point) edit distance by the
+  bit-parallel algorithm of Myers (1999) in Hyyrö's formulation: one pass
+  over the shorter text, each step a dozen operations on n-bit integers.
+  The word-ops batch computes it for long pairs only (see
+  ``LONG_PAIR_CELLS``): Spark's ``levenshtein`` fills the full n*m table,
+  which is fast for short texts but dominates a batch holding a few
+  thousand-word repetition loops.
 
 Both are Arrow-batched pandas UDFs: rows are independent, so Spark spreads
 them over all tasks and each batch crosses the JVM/Python boundary once.
@@ -27,8 +34,14 @@ from pyspark.sql import types as T
 EDIT_OPS_TYPE = T.StructType([
     T.StructField("cost", T.LongType(), False),
     T.StructField("substitutions", T.LongType(), False),
+    T.StructField("char_distance", T.LongType(), True),
 ])
 
+#: Pairs with more than this many character cells (len(ref) * len(hyp)) get
+#: their character distance from :func:`char_distance` inside the batch;
+#: smaller pairs are left null for Spark's built-in ``levenshtein``.
+LONG_PAIR_CELLS = 200_000
+
 
 def align_words(ref: list[str], hyp: list[str]) -> tuple[int, int]:
     """(cost, substitutions) of the canonical word alignment of two token lists.
@@ -60,19 +73,56 @@ def align_words(ref: list[str], hyp: list[str]) -> tuple[int, int]:
     return total // w, total % w
 
 
+def char_distance(a: str, b: str) -> int:
+    """Edit distance between two strings, counted in code points."""
+    if len(a) < len(b):
+        a, b = b, a
+    n = len(a)
+    if not b:
+        return n
+    peq: dict[str, int] = {}
+    for i, ch in enumerate(a):
+        peq[ch] = peq.get(ch, 0) | (1 << i)
+    mask = (1 << n) - 1
+    top = 1 << (n - 1)
+    pv, mv, score = mask, 0, n
+    for ch in b:
+        eq = peq.get(ch, 0)
+        xv = eq | mv
+        xh = (((eq & pv) + pv) ^ pv) | eq
+        ph = mv | (~(xh | pv) & mask)
+        mh = pv & xh
+        if ph & top:
+            score += 1
+        elif mh & top:
+            score -= 1
+        ph = ((ph << 1) | 1) & mask
+        mh = (mh << 1) & mask
+        pv = mh | (~(xv | ph) & mask)
+        mv = ph & xv
+    return score
+
+
 def _split(text) -> list[str]:
     return text.split() if isinstance(text, str) else []
 
 
+def _long_pair_distance(r, h):
+    r, h = r or "", h or ""
+    return char_distance(r, h) if len(r) * len(h) > LONG_PAIR_CELLS else None
+
+
 @F.pandas_udf(EDIT_OPS_TYPE)
 def _edit_ops_udf(ref: pd.Series, hyp: pd.Series) -> pd.DataFrame:
     out = [align_words(_split(r), _split(h)) for r, h in zip(ref, hyp)]
     arr = np.array(out, dtype=np.int64).reshape(-1, 2)
-    return pd.DataFrame({"cost": arr[:, 0], "substitutions": arr[:, 1]})
+    chars = pd.array([_long_pair_distance(r, h) for r, h in zip(ref, hyp)], dtype="Int64")
+    return pd.DataFrame({"cost": arr[:, 0], "substitutions": arr[:, 1], "char_distance": chars})
 
 
 def word_edit_ops(ref_text: Column, hyp_text: Column) -> Column:
-    """Struct(cost, substitutions) for two normalised texts split on blanks."""
+    """Struct(cost, substitutions, char_distance) for two normalised texts
+    split on blanks; ``char_distance`` is set for long pairs only."""
     return _edit_ops_udf(ref_text, hyp_text)
 
 

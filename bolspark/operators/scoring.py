@@ -6,8 +6,10 @@ The plan is the same for every scoring report:
    hypothesis of each prediction row (narrow projection, no shuffle).
 2. :func:`scored_pairs` computes the ``raw`` form once per side, derives the
    whisper and indic forms from it, fans the row out to one row per mode and
-   attaches all per-pair counters: word edit operations (one Arrow UDF call),
-   character distance (built-in ``levenshtein``), token classes, exact match.
+   attaches all per-pair counters: word edit operations (one Arrow UDF call,
+   which also gives the character distance of long pairs), character
+   distance of the other pairs (built-in ``levenshtein``), token classes,
+   exact match.
 3. Reports are plain aggregations of integer counters, so Spark's partial
    (map-side) aggregation reduces every task to a handful of rows before the
    only shuffle.  Error rates are one division of pooled sums.
@@ -78,7 +80,8 @@ def attach_counters(normed: DataFrame) -> DataFrame:
             .withColumn("deletions", deletions)
             .withColumn("insertions", ((cost - s - n + m) / 2).cast("long"))
             .withColumn("hits", n - s - deletions)
-            .withColumn("distance", F.levenshtein(F.col("ref_text"), F.col("hyp_text")).cast("long"))
+            .withColumn("distance", F.when(F.col("_ops.char_distance").isNotNull(), F.col("_ops.char_distance"))
+                        .otherwise(F.levenshtein(F.col("ref_text"), F.col("hyp_text")).cast("long")))
             .withColumn("ref_chars", F.char_length("ref_text").cast("long"))
             .withColumn("hyp_chars", F.char_length("hyp_text").cast("long"))
             .withColumn("english_words", text.count_matching(F.col("_ref_tokens"), text.ENGLISH_TOKEN).cast("long"))

@@ -3,7 +3,7 @@ from difflib import SequenceMatcher
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from bolspark.functions.align import align_words, sequence_edit_ratio
+from bolspark.functions.align import align_words, char_distance, sequence_edit_ratio
 
 
 def brute(ref, hyp):
@@ -57,3 +57,38 @@ def test_edit_ratio():
     assert sequence_edit_ratio("abc", "") == 1.0
     a, b = "abcd" * 60, "abce" * 60  # long enough for the automatic junk rule
     assert sequence_edit_ratio(a, b) == 1.0 - SequenceMatcher(None, a, b).ratio()
+
+
+def char_brute(a, b):
+    prev = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        cur = [i]
+        for j, y in enumerate(b, 1):
+            cur.append(min(prev[j] + 1, cur[j - 1] + 1, prev[j - 1] + (x != y)))
+        prev = cur
+    return prev[-1]
+
+
+chars = st.text(alphabet="abक्ख  ा‍", max_size=90)
+
+
+@settings(max_examples=500, deadline=None)
+@given(chars, chars)
+def test_char_distance_matches_brute_force(a, b):
+    assert char_distance(a, b) == char_brute(a, b)
+
+
+def test_long_pair_distance_equals_spark_levenshtein(spark):
+    from pyspark.sql import functions as F
+
+    from bolspark.functions.align import LONG_PAIR_CELLS, word_edit_ops
+
+    # made-up long texts in the shape of a recognizer repetition loop
+    a = "हम घर जा रहे हैं " * 120 + "ok"
+    b = "हम घर जा रहे " * 150
+    assert len(a) * len(b) > LONG_PAIR_CELLS
+    df = spark.createDataFrame([(a, b), ("short", "shirt"), ("", "x")], "r STRING, h STRING")
+    rows = df.select(word_edit_ops(F.col("r"), F.col("h")).char_distance.alias("mine"),
+                     F.levenshtein("r", "h").alias("spark")).collect()
+    assert rows[0]["mine"] == rows[0]["spark"] == char_brute(a, b)
+    assert rows[1]["mine"] is None and rows[2]["mine"] is None
