@@ -10,7 +10,7 @@
 * :func:`char_distance` - character (code point) edit distance by the
   bit-parallel algorithm of Myers (1999) in Hyyrö's formulation: one pass
   over the shorter text, each step a dozen operations on n-bit integers.
-  The word-ops batch computes it for long pairs only (see
+  :func:`long_pair_char_distance` applies it to long pairs only (see
   ``LONG_PAIR_CELLS``): Spark's ``levenshtein`` fills the full n*m table,
   which is fast for short texts but dominates a batch holding a few
   thousand-word repetition loops.
@@ -34,33 +34,68 @@ from pyspark.sql import types as T
 EDIT_OPS_TYPE = T.StructType([
     T.StructField("cost", T.LongType(), False),
     T.StructField("substitutions", T.LongType(), False),
-    T.StructField("char_distance", T.LongType(), True),
 ])
 
 #: Pairs with more than this many character cells (len(ref) * len(hyp)) get
 #: their character distance from :func:`char_distance` inside the batch;
 #: smaller pairs are left null for Spark's built-in ``levenshtein``.
+#: It is a UDF of its own, not a field of the word-ops result, so reports
+#: that need no character counts never call it (the projection is pruned).
 LONG_PAIR_CELLS = 200_000
 
 
+#: Longer word list at or below this length: the plain-Python table is
+#: faster than a numpy step per token (whose call overhead dominates short
+#: pairs); above it the vectorised rows win.
+SMALL_PAIR_WORDS = 64
+
+
 def align_words(ref: list[str], hyp: list[str]) -> tuple[int, int]:
     """(cost, substitutions) of the canonical word alignment of two token lists.
 
     Weighted edit distance with substitution weight W + 1 and insertion /
     deletion weight W, W larger than any possible substitution count, so the
     optimum minimises cost first and substitutions second:
-    total = cost * W + S.  The DP runs one vectorised numpy step per token of
-    the shorter list (the pair is symmetric in cost and S).
+    total = cost * W + S.  The pair is symmetric in cost and S, so the longer
+    list runs along the rows.
     """
     if len(ref) < len(hyp):
         ref, hyp = hyp, ref
     n, m = len(ref), len(hyp)
     if m == 0:
         return n, 0
-    vocab: dict[str, int] = {}
-    long_ids = np.fromiter((vocab.setdefault(w, len(vocab)) for w in ref), dtype=np.int64, count=n)
-    short_ids = np.fromiter((vocab.setdefault(w, len(vocab)) for w in hyp), dtype=np.int64, count=m)
     w = n + 1
+    total = _small_table(ref, hyp, w) if n <= SMALL_PAIR_WORDS else _vector_table(ref, hyp, w)
+    return total // w, total % w
+
+
+def _small_table(ref: list[str], hyp: list[str], w: int) -> int:
+    """Row-by-row table in plain Python; one row per word of ``hyp``."""
+    sub = w + 1
+    row = [i * w for i in range(len(ref) + 1)]
+    for j, tok in enumerate(hyp, 1):
+        left = j * w
+        new = [left]
+        for i, r in enumerate(ref):
+            best = row[i] + (0 if r == tok else sub)
+            up = row[i + 1] + w
+            if up < best:
+                best = up
+            left += w
+            if left < best:
+                best = left
+            new.append(best)
+            left = best
+        row = new
+    return row[-1]
+
+
+def _vector_table(ref: list[str], hyp: list[str], w: int) -> int:
+    """Same table, one vectorised numpy step per word of ``hyp``."""
+    n = len(ref)
+    vocab: dict[str, int] = {}
+    long_ids = np.fromiter((vocab.setdefault(t, len(vocab)) for t in ref), dtype=np.int64, count=n)
+    short_ids = np.fromiter((vocab.setdefault(t, len(vocab)) for t in hyp), dtype=np.int64, count=len(hyp))
     offsets = np.arange(n + 1, dtype=np.int64) * w
     row = offsets.copy()
     step = np.empty(n + 1, dtype=np.int64)
@@ -69,8 +104,7 @@ def align_words(ref: list[str], hyp: list[str]) -> tuple[int, int]:
         step[0] = row[0] + w
         np.minimum(row[:-1] + sub, row[1:] + w, out=step[1:])
         row = np.minimum.accumulate(step - offsets) + offsets
-    total = int(row[n])
-    return total // w, total % w
+    return int(row[n])
 
 
 def char_distance(a: str, b: str) -> int:
@@ -116,16 +150,24 @@ def _long_pair_distance(r, h):
 def _edit_ops_udf(ref: pd.Series, hyp: pd.Series) -> pd.DataFrame:
     out = [align_words(_split(r), _split(h)) for r, h in zip(ref, hyp)]
     arr = np.array(out, dtype=np.int64).reshape(-1, 2)
-    chars = pd.array([_long_pair_distance(r, h) for r, h in zip(ref, hyp)], dtype="Int64")
-    return pd.DataFrame({"cost": arr[:, 0], "substitutions": arr[:, 1], "char_distance": chars})
+    return pd.DataFrame({"cost": arr[:, 0], "substitutions": arr[:, 1]})
+
+
+@F.pandas_udf(T.LongType())
+def _long_pair_udf(ref: pd.Series, hyp: pd.Series) -> pd.Series:
+    return pd.Series(pd.array([_long_pair_distance(r, h) for r, h in zip(ref, hyp)], dtype="Int64"))
 
 
 def word_edit_ops(ref_text: Column, hyp_text: Column) -> Column:
-    """Struct(cost, substitutions, char_distance) for two normalised texts
-    split on blanks; ``char_distance`` is set for long pairs only."""
+    """Struct(cost, substitutions) for two normalised texts split on blanks."""
     return _edit_ops_udf(ref_text, hyp_text)
 
 
+def long_pair_char_distance(ref_text: Column, hyp_text: Column) -> Column:
+    """Character edit distance for pairs over ``LONG_PAIR_CELLS`` cells, else null."""
+    return _long_pair_udf(ref_text, hyp_text)
+
+
 def sequence_edit_ratio(original: str, corrected: str) -> float:
     """1 - matching-blocks similarity; 1.0 when only ``original`` is empty."""
     if not original and corrected:

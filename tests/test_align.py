@@ -81,14 +81,29 @@ def test_char_distance_matches_brute_force(a, b):
 def test_long_pair_distance_equals_spark_levenshtein(spark):
     from pyspark.sql import functions as F
 
-    from bolspark.functions.align import LONG_PAIR_CELLS, word_edit_ops
+    from bolspark.functions.align import LONG_PAIR_CELLS, long_pair_char_distance
 
     # made-up long texts in the shape of a recognizer repetition loop
     a = "हम घर जा रहे हैं " * 120 + "ok"
     b = "हम घर जा रहे " * 150
     assert len(a) * len(b) > LONG_PAIR_CELLS
     df = spark.createDataFrame([(a, b), ("short", "shirt"), ("", "x")], "r STRING, h STRING")
-    rows = df.select(word_edit_ops(F.col("r"), F.col("h")).char_distance.alias("mine"),
+    rows = df.select(long_pair_char_distance(F.col("r"), F.col("h")).alias("mine"),
                      F.levenshtein("r", "h").alias("spark")).collect()
     assert rows[0]["mine"] == rows[0]["spark"] == char_brute(a, b)
     assert rows[1]["mine"] is None and rows[2]["mine"] is None
+
+
+long_words = st.lists(st.sampled_from(["a", "b", "c", "क", "ख", "d"]), min_size=1, max_size=90)
+
+
+@settings(max_examples=200, deadline=None)
+@given(long_words, long_words)
+def test_small_and_vector_tables_agree(ref, hyp):
+    from bolspark.functions import align
+
+    if len(ref) < len(hyp):
+        ref, hyp = hyp, ref
+    w = len(ref) + 1
+    assert align._small_table(ref, hyp, w) == align._vector_table(ref, hyp, w)
+    assert align_words(ref, hyp) == brute(ref, hyp)
