@@ -15,8 +15,10 @@ same 0-based positions with work spread over every task:
 3. tag each row with its partition id and position in the partition
    (``monotonically_increasing_id`` counts in sorted order);
 4. aggregate per (partition, group): row count and first position - at most
-   ``#partitions + #groups`` rows, so this side is broadcast with a proven
-   bound;
+   ``#partitions + #groups`` rows; the table is written as a checkpoint,
+   counted, and broadcast only under the row bound of
+   :func:`~bolspark.operators.sizing.broadcast_if_small` (many groups fall
+   back to an ordinary join);
 5. a running sum over partitions gives each group's offset; position =
    offset + (row position - first position of the group in its partition).
 
@@ -31,6 +33,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from bolspark.operators.sizing import broadcast_if_small
 from bolspark.session import checkpointed
 
 
@@ -45,7 +48,7 @@ def positional_index(df: DataFrame, group_cols: Sequence[str], order_cols: Seque
     per_part = tagged.groupBy("_pid", *group_cols).agg(
         F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first"))
     w = Window.partitionBy(*group_cols).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_part.withColumn("_offset", F.coalesce(F.sum("_n").over(w), F.lit(0))).drop("_n")
-    joined = tagged.join(F.broadcast(offsets), ["_pid", *group_cols], "inner")
+    offsets = checkpointed(per_part.withColumn("_offset", F.coalesce(F.sum("_n").over(w), F.lit(0))).drop("_n"))
+    joined = tagged.join(broadcast_if_small(offsets), ["_pid", *group_cols], "inner")
     return (joined.withColumn(name, (F.col("_offset") + F.col("_pos") - F.col("_first")).cast("long"))
             .drop("_pid", "_pos", "_first", "_offset"))

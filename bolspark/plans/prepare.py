@@ -11,7 +11,7 @@ Plan, all lazy until the commit:
   train (one join against the distinct train pairs);
 * the result is written partitioned by role and committed as a new version.
 
-The spec table is configuration-sized and is the only side broadcast.
+The spec table is configuration-sized; it is broadcast behind a row-count check.
 """
 
 from __future__ import annotations
@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from bolspark.functions import text
 from bolspark.operators import manifest_ops as M
 from bolspark.operators.indexing import positional_index
+from bolspark.operators.sizing import broadcast_if_small
 from bolspark.operators.speakers import drop_leakage, leakage_flags
 from bolspark.session import checkpointed, job_dir, read_table
 from bolspark.sources import hub, prepared
@@ -85,7 +86,7 @@ def standardized_manifest_lines(lines: DataFrame, specs: DataFrame) -> DataFrame
     wanted = (specs.where((F.col("kind") == MANIFEST_KIND) & is_enabled()))
     spec_cols = _spec_columns(wanted)
     numbered = numbered_manifest_lines(lines)
-    joined = numbered.join(F.broadcast(spec_cols), numbered["source"] == spec_cols["id"], "inner")
+    joined = numbered.join(broadcast_if_small(spec_cols), numbered["source"] == spec_cols["id"], "inner")
     start_col = "start_seconds" if "start_seconds" in cols else ("start" if "start" in cols else None)
     end_col = "end_seconds" if "end_seconds" in cols else ("end" if "end" in cols else None)
     start = M.start_seconds(F.col(start_col)) if start_col else F.lit(0.0)
@@ -112,7 +113,7 @@ def standardized_hub_rows(hub_rows: DataFrame, specs: DataFrame) -> DataFrame:
                              hub.array_duration(F.col("audio")).alias("_duration"))
     loaded = hub.loaded_hub_rows(specs, narrow)
     spec_cols = _spec_columns(specs.where(F.col("kind") == HUB_KIND))
-    joined = loaded.join(F.broadcast(spec_cols), loaded["source_id"] == spec_cols["id"], "inner")
+    joined = loaded.join(broadcast_if_small(spec_cols), loaded["source_id"] == spec_cols["id"], "inner")
     std = joined.select(
         *_standard(F.concat_ws("-", "source_id", "role", F.col("position").cast("string")),
                    F.col("source_id"), F.col("role"), F.col("source_split"),

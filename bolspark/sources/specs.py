@@ -1,8 +1,8 @@
 """Configured data sources (``source_specs``) and what the jobs load from them.
 
 The spec table is configuration: a handful of rows fixed by the operator,
-independent of data volume.  It is therefore the one side that is always
-broadcast when joined to data rows.
+independent of data volume.  It is broadcast when joined to data rows,
+behind a row-count check.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bolspark.operators.manifest_ops import ROLES, source_of
+from bolspark.operators.sizing import broadcast_if_small
 
 HUB_KIND = "hf"
 MANIFEST_KIND = "local_manifest"
@@ -75,7 +76,7 @@ def source_audit(specs: DataFrame, manifest_lines: DataFrame, hub_rows: DataFram
               .select("id", F.explode("splits.source_split").alias("source_split")).distinct())
     missing = (wanted.join(hub_split_counts.select("id", "source_split"), ["id", "source_split"], "left_anti")
                .groupBy("id").agg(F.array_sort(F.collect_set("source_split")).alias("missing")))
-    j = (F.broadcast(specs.select("id", "kind", "enabled"))
+    j = (broadcast_if_small(specs.select("id", "kind", "enabled"))
          .join(local_counts, "id", "left").join(hub_counts, "id", "left").join(missing, "id", "left"))
     disabled = F.col("enabled") == F.lit(False)
     is_hub = F.col("kind") == HUB_KIND

@@ -12,3 +12,17 @@ def test_positions_equal_row_number_on_skewed_groups(spark):
     w = Window.partitionBy("g").orderBy("o")
     want = df.withColumn("idx", (F.row_number().over(w) - 1).cast("long"))
     assert sorted(map(tuple, got.select("g", "o", "idx").collect())) == sorted(map(tuple, want.collect()))
+
+
+
+def test_many_groups_fall_back_to_plain_join(spark, monkeypatch):
+    from bolspark.operators import indexing, sizing
+
+    # a row bound of 3 forces the offsets table (40 groups) off the broadcast path
+    monkeypatch.setattr(indexing, "broadcast_if_small", lambda df: sizing.broadcast_if_small(df, max_rows=3))
+    df = spark.range(200).select((F.col("id") % 40).alias("g"), (F.col("id") * 7 % 13).alias("o"), "id")
+    got = {r["id"]: r["pos"] for r in positional_index(df, ["g"], ["o", "id"], name="pos").collect()}
+    by_group = {}
+    for r in sorted(df.collect(), key=lambda r: (r["g"], r["o"], r["id"])):
+        by_group.setdefault(r["g"], []).append(r["id"])
+    assert got == {i: p for ids in by_group.values() for p, i in enumerate(ids)}
