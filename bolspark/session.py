@@ -63,8 +63,9 @@ def shared_base(spark: SparkSession) -> str:
     """Folder shared by all executors for job outputs and lineage cuts.
 
     Uses ``bolspark.output.dir`` when set, else the cluster's checkpoint folder
-    (``spark.checkpoint.dir``).  Only when neither is configured, as in a local
-    session, a fresh private folder is made and registered as checkpoint dir.
+    (``spark.checkpoint.dir``).  Only a local session with neither gets a
+    fresh private folder, registered as checkpoint dir; on a cluster that is
+    an error, since a machine-local folder is not shared by the executors.
     """
     base = spark.conf.get("bolspark.output.dir", None)
     if not base:
@@ -74,6 +75,9 @@ def shared_base(spark: SparkSession) -> str:
         if base:
             spark.sparkContext.setCheckpointDir(base)
     if not base:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir (or bolspark.output.dir) to a folder every executor "
+                             "can reach; jobs write outputs and lineage cuts there")
         base = tempfile.mkdtemp(prefix="bolspark-")
         spark.sparkContext.setCheckpointDir(base)
     return base.rstrip("/")
@@ -87,7 +91,10 @@ def checkpointed(df: DataFrame) -> DataFrame:
     partition ids and row positions taken afterwards are stable even when an
     executor is lost or a second branch of the plan reads the frame again.
     """
-    shared_base(df.sparkSession)
+    spark = df.sparkSession
+    base = shared_base(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(f"{base}/checkpoints")
     return df.checkpoint(eager=True)
 
 
