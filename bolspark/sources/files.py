@@ -15,3 +15,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 def committed(spark: SparkSession, folder: str) -> bool:
     """True when a Spark write into ``folder`` completed (``_SUCCESS`` present)."""
     return path_exists(spark, f"{folder.rstrip('/')}/_SUCCESS")
+
+
+def glob_matches(spark: SparkSession, pattern: str) -> bool:
+    """True when the Hadoop glob ``pattern`` matches at least one path."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(pattern)
+    found = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(p)
+    return found is not None and len(found) > 0

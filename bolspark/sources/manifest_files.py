@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bolspark.operators.sizing import broadcast_if_small
+from bolspark.sources.files import glob_matches
 
 
 def _with_line_numbers(df: DataFrame, first_line: int) -> DataFrame:
@@ -59,16 +60,24 @@ def read_jsonl_manifests(spark: SparkSession, paths: str | Sequence[str]) -> Dat
     return _with_line_numbers(df, first_line=1)
 
 
+def _present(spark: SparkSession, paths: str | Sequence[str] | None) -> list[str]:
+    if not paths:
+        return []
+    return [p for p in ([paths] if isinstance(paths, str) else list(paths)) if glob_matches(spark, p)]
+
+
 def read_manifests(spark: SparkSession, csv_paths: str | Sequence[str] | None = None,
                    jsonl_paths: str | Sequence[str] | None = None, multi_line: bool = False) -> DataFrame:
-    """All manifest lines of the given CSV and JSON-lines files, unioned by name."""
+    """All manifest lines of the given CSV and JSON-lines files (paths or
+    globs; those matching nothing are skipped), unioned by name."""
     parts = []
-    if csv_paths:
-        parts.append(read_csv_manifests(spark, csv_paths, multi_line))
-    if jsonl_paths:
-        parts.append(read_jsonl_manifests(spark, jsonl_paths))
+    csv_found, jsonl_found = _present(spark, csv_paths), _present(spark, jsonl_paths)
+    if csv_found:
+        parts.append(read_csv_manifests(spark, csv_found, multi_line))
+    if jsonl_found:
+        parts.append(read_jsonl_manifests(spark, jsonl_found))
     if not parts:
-        raise ValueError("no manifest files given")
+        raise ValueError(f"no manifest files found: {csv_paths!r}, {jsonl_paths!r}")
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p, allowMissingColumns=True)
