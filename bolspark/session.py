@@ -20,6 +20,10 @@ DEFAULT_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.execution.arrow.maxRecordsPerBatch": "2000",
     "spark.sql.session.timeZone": "UTC",
+}
+
+#: Settings applied whatever was given: these jobs open no web server.
+FIXED_CONF = {
     "spark.ui.enabled": "false",
 }
 
@@ -31,18 +35,28 @@ def build_session(app: str = "bolspark", master: str | None = None,
 
     The defaults fill gaps only: a setting already given to the application
     (``spark-submit --conf``, ``spark-defaults.conf``) is kept.  Arguments
-    passed here (``shuffle_partitions``, ``extra``) are explicit and win.
+    passed here (``shuffle_partitions``, ``extra``) are explicit and win, and
+    :data:`FIXED_CONF` always applies.
     """
-    from pyspark import SparkConf
+    from pyspark import SparkConf, SparkContext
 
+    explicit = dict(FIXED_CONF)
+    if shuffle_partitions:
+        explicit["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    explicit.update(extra or {})
+    # Start (or join) the JVM first, with the explicit settings - JVM-level
+    # ones such as driver memory only apply at launch - so that the conf read
+    # next sees what spark-submit and spark-defaults.conf gave.
+    launch = SparkConf(loadDefaults=False).setAll(list(explicit.items()))
+    if master:
+        launch.setMaster(master)
+    SparkContext._ensure_initialized(conf=launch)
     given = SparkConf()
     builder = SparkSession.builder.appName(app)
     if master:
         builder = builder.master(master)
     conf = {k: v for k, v in DEFAULT_CONF.items() if not given.contains(k)}
-    if shuffle_partitions:
-        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
-    conf.update(extra or {})
+    conf.update(explicit)
     for key, value in conf.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
