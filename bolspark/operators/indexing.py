@@ -7,20 +7,20 @@ same 0-based positions with work spread over every task:
 
 1. range-partition and sort on (group, order) - range boundaries fall inside
    a hot group, so it is split over many tasks;
-2. write that sorted frame once as a reliable checkpoint: from then on the
-   partitions and their row order are fixed files, so partition ids and
-   positions taken below are the same in every branch that reads them, and
-   after a lost executor (a recomputed shuffle or an adaptive re-plan could
-   otherwise lay rows out differently in each branch);
-3. tag each row with its partition id and position in the partition
-   (``monotonically_increasing_id`` counts in sorted order);
-4. aggregate per (partition, group): row count and first position - at most
-   ``#partitions + #groups`` rows; the table is written as a checkpoint,
-   counted, and broadcast only under the row bound of
-   :func:`~bolspark.operators.sizing.broadcast_if_small` (many groups fall
-   back to an ordinary join);
-5. a running sum over partitions gives each group's offset; position =
-   offset + (row position - first position of the group in its partition).
+2. write that sorted frame once as a parquet table in the shared folder.
+   Task ``k`` writes file ``part-0000k``, so the file name gives the range
+   order and ``_metadata.row_index`` the sorted order inside the file; both
+   are facts of the written files, the same in every branch that reads them
+   and after a lost executor, however the files are later split into read
+   tasks (an adaptive re-plan or a recomputed shuffle could otherwise lay
+   rows out differently in each branch);
+3. aggregate per (file, group): row count and first row index - at most
+   ``#files + #groups`` rows, from a scan of the written files that reads
+   only the group columns and file metadata;
+4. a running sum over files gives each group's offset; position =
+   offset + (row index - first row index of the group in its file).  The
+   offsets are broadcast behind the size check of
+   :func:`~bolspark.operators.sizing.broadcast_if_small`.
 
 Rows with equal (group, order) values take consecutive positions in an
 unspecified order, exactly as the window would.
@@ -34,7 +34,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bolspark.operators.sizing import broadcast_if_small
-from bolspark.session import checkpointed
+from bolspark.session import written
+
+_FILE_ORDER = r"^part-(\d+)-.*-c(\d+)"
 
 
 def positional_index(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str],
@@ -42,13 +44,16 @@ def positional_index(df: DataFrame, group_cols: Sequence[str], order_cols: Seque
     """Add ``name``: 0-based position of each row within its group."""
     keys = [*group_cols, *order_cols]
     n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    fixed = checkpointed(df.repartitionByRange(n, *keys).sortWithinPartitions(*keys))
-    tagged = (fixed.withColumn("_pid", F.spark_partition_id())
-              .withColumn("_pos", F.monotonically_increasing_id()))
-    per_part = tagged.groupBy("_pid", *group_cols).agg(
-        F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first"))
-    w = Window.partitionBy(*group_cols).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = checkpointed(per_part.withColumn("_offset", F.coalesce(F.sum("_n").over(w), F.lit(0))).drop("_n"))
-    joined = tagged.join(broadcast_if_small(offsets), ["_pid", *group_cols], "inner")
-    return (joined.withColumn(name, (F.col("_offset") + F.col("_pos") - F.col("_first")).cast("long"))
-            .drop("_pid", "_pos", "_first", "_offset"))
+    fixed = written(df.repartitionByRange(n, *keys).sortWithinPartitions(*keys), "positions")
+    file_name = F.col("_metadata.file_name")
+    tagged = fixed.select("*", F.regexp_extract(file_name, _FILE_ORDER, 1).cast("long").alias("_part"),
+                          F.regexp_extract(file_name, _FILE_ORDER, 2).cast("long").alias("_sub"),
+                          F.col("_metadata.row_index").alias("_row"))
+    chunk = ["_part", "_sub"]
+    per_file = tagged.groupBy(*chunk, *group_cols).agg(
+        F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first"))
+    w = Window.partitionBy(*group_cols).orderBy(*chunk).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_file.withColumn("_offset", F.coalesce(F.sum("_n").over(w), F.lit(0))).drop("_n")
+    joined = tagged.join(broadcast_if_small(offsets), [*chunk, *group_cols], "inner")
+    return (joined.withColumn(name, (F.col("_offset") + F.col("_row") - F.col("_first")).cast("long"))
+            .drop("_part", "_sub", "_row", "_first", "_offset"))

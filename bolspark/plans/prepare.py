@@ -26,7 +26,7 @@ from bolspark.operators import manifest_ops as M
 from bolspark.operators.indexing import positional_index
 from bolspark.operators.sizing import broadcast_if_small
 from bolspark.operators.speakers import drop_leakage, leakage_flags
-from bolspark.session import checkpointed, job_dir, read_table
+from bolspark.session import job_dir, read_table, written
 from bolspark.sources import hub, prepared
 from bolspark.sources.specs import HUB_KIND, MANIFEST_KIND, is_enabled
 from bolspark.sources.specs import SOURCE_GATE_SQL as SPECS_GATE_SQL
@@ -74,9 +74,13 @@ def uid_index(lines: DataFrame) -> DataFrame:
                     "source", "role", "manifest_file", "line_no", "idx")
 
 
-def standardized_manifest_lines(lines: DataFrame, specs: DataFrame) -> DataFrame:
+def standardized_manifest_lines(lines: DataFrame, specs: DataFrame, with_uid: bool = True) -> DataFrame:
     """All standardised lines of enabled manifest sources with their
-    validation flags (``has_text``, ``in_bounds``), before any filter."""
+    validation flags (``has_text``, ``in_bounds``), before any filter.
+
+    ``with_uid=False`` leaves ``uid`` null and skips the positional numbering
+    (a range shuffle and a checkpoint) for reports that only count lines.
+    """
     cols = lines.columns
     text_col = pick_column(cols, "transcript", TEXT_CANDIDATES)
     audio_col = pick_column(cols, "audio_path", AUDIO_CANDIDATES)
@@ -85,7 +89,13 @@ def standardized_manifest_lines(lines: DataFrame, specs: DataFrame) -> DataFrame
         raise ValueError(f"manifest lines lack text/audio columns: {cols}")
     wanted = (specs.where((F.col("kind") == MANIFEST_KIND) & is_enabled()))
     spec_cols = _spec_columns(wanted)
-    numbered = numbered_manifest_lines(lines)
+    if with_uid:
+        numbered = numbered_manifest_lines(lines)
+    else:
+        numbered = (lines.where(F.col("split").isNotNull())
+                    .withColumn("source", M.source_of(F.col("manifest_file")))
+                    .withColumn("role", M.role_of(F.col("split")))
+                    .withColumn("idx", F.lit(None).cast("long")))
     joined = numbered.join(broadcast_if_small(spec_cols), numbered["source"] == spec_cols["id"], "inner")
     start_col = "start_seconds" if "start_seconds" in cols else ("start" if "start" in cols else None)
     end_col = "end_seconds" if "end_seconds" in cols else ("end" if "end" in cols else None)
@@ -93,7 +103,8 @@ def standardized_manifest_lines(lines: DataFrame, specs: DataFrame) -> DataFrame
     end = M.end_seconds(F.col(end_col)) if end_col else F.lit(None).cast("double")
     speaker = M.speaker_or_unknown(F.col(speaker_col)) if speaker_col else F.lit("unknown")
     std = joined.select(
-        *_standard(F.concat_ws("-", "source", "role", F.col("idx").cast("string")), F.col("source"),
+        *_standard(F.when(F.col("idx").isNotNull(),
+                          F.concat_ws("-", "source", "role", F.col("idx").cast("string"))), F.col("source"),
                    F.col("role"), F.col("split"), speaker,
                    M.resolve_audio(F.col(audio_col), M.folder_of(F.col("manifest_file"))),
                    start, end, text.light_cleanup(F.col(text_col))),
@@ -140,13 +151,13 @@ def prepare_hub_sources(hub_rows: DataFrame, specs: DataFrame) -> DataFrame:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Cut lineage with a reliable checkpoint in the session's shared folder.
+    """Cut lineage with a table written to the session's shared folder.
 
     Used where a costly frame (normalised, numbered rows) feeds two branches
     of one plan, e.g. the train-pair table and the rows it filters; without
     it both branches would recompute the frame.
     """
-    return checkpointed(df)
+    return written(df, "prepared_input")
 
 
 def prepared_rows(lines: DataFrame, hub_rows: DataFrame, specs: DataFrame) -> DataFrame:
@@ -162,7 +173,7 @@ def split_sizes(lines: DataFrame, hub_rows: DataFrame, specs: DataFrame) -> Data
     One pass: every loaded row carries its validation flags and its leakage
     flag; a single aggregation counts them.
     """
-    std = materialize(standardized_manifest_lines(lines, specs)
+    std = materialize(standardized_manifest_lines(lines, specs, with_uid=False)
                       .unionByName(standardized_hub_rows(hub_rows, specs))
                       .select("dataset", "split", "speaker_id", "has_text", "in_bounds"))
     valid = std.where(F.col("has_text") & F.col("in_bounds"))

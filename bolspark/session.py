@@ -97,19 +97,18 @@ def shared_base(spark: SparkSession) -> str:
     return base.rstrip("/")
 
 
-def checkpointed(df: DataFrame) -> DataFrame:
-    """``df`` written once as a reliable checkpoint under :func:`shared_base`.
-
-    The result keeps the partitions and in-partition row order of the
-    computed frame, and every later use reads those same files, so
-    partition ids and row positions taken afterwards are stable even when an
-    executor is lost or a second branch of the plan reads the frame again.
+def written(df: DataFrame, purpose: str = "cut") -> DataFrame:
+    """``df`` written once as parquet in a new folder under :func:`shared_base`
+    and read back: a lineage cut that survives lost executors.
+
+    Every later use reads the same files, so a plan that reads the frame in
+    two branches sees the same rows in both, and file-level facts (file
+    name, row position in the file) are stable.  Unlike an RDD checkpoint,
+    the frame is computed once (no count pass before the write).
     """
-    spark = df.sparkSession
-    base = shared_base(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(f"{base}/checkpoints")
-    return df.checkpoint(eager=True)
+    folder = job_dir(df.sparkSession, purpose)
+    df.write.mode("errorifexists").parquet(folder)
+    return df.sparkSession.read.parquet(folder)
 
 
 def job_dir(spark: SparkSession, purpose: str) -> str:
