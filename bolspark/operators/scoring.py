@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bolspark.functions import align, text
+from bolspark.operators.sizing import spread
 
 PAIR_KEYS = ("run_name", "uid", "dataset", "split", "speaker_id")
 
@@ -93,21 +94,6 @@ def attach_counters(normed: DataFrame) -> DataFrame:
             .drop("_ops", "_long_chars", "_ref_tokens"))
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin ``df`` over at least the cluster's parallelism when it has
-    fewer partitions (a table stored as few large files).
-
-    Per-pair scoring is CPU-bound (normalisation, O(n*m) alignments), so a
-    scan of one or two splits would leave most cores idle.  Inputs that
-    already have enough partitions - any large table - are left untouched, so
-    no shuffle is added at scale.
-    """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism * 2
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
-
-
 def scored_pairs(predictions: DataFrame, modes: Sequence[str] = text.SCORING_MODES) -> DataFrame:
     """Prediction rows fanned out per mode with every per-pair counter."""
     if not predictions.isStreaming:

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from bolspark.functions import text
 from bolspark.operators import manifest_ops as M
 from bolspark.operators.indexing import positional_index
-from bolspark.operators.sizing import broadcast_if_small
+from bolspark.operators.sizing import broadcast_if_small, spread
 from bolspark.operators.speakers import drop_leakage, leakage_flags
 from bolspark.session import job_dir, read_table, written
 from bolspark.sources import hub, prepared
@@ -92,7 +92,7 @@ def standardized_manifest_lines(lines: DataFrame, specs: DataFrame, with_uid: bo
     if with_uid:
         numbered = numbered_manifest_lines(lines)
     else:
-        numbered = (lines.where(F.col("split").isNotNull())
+        numbered = (spread(lines.where(F.col("split").isNotNull()))
                     .withColumn("source", M.source_of(F.col("manifest_file")))
                     .withColumn("role", M.role_of(F.col("split")))
                     .withColumn("idx", F.lit(None).cast("long")))
