@@ -160,13 +160,34 @@ def materialize(df: DataFrame) -> DataFrame:
     return written(df, "prepared_input")
 
 
-def prepared_rows(lines: DataFrame, hub_rows: DataFrame, specs: DataFrame) -> DataFrame:
-    """Union of both source kinds with speaker leakage removed."""
-    union = materialize(prepare_local_manifests(lines, specs).unionByName(prepare_hub_sources(hub_rows, specs)))
+def prepared_union(lines: DataFrame, hub_rows: DataFrame, specs: DataFrame) -> DataFrame:
+    """Valid rows of both source kinds, written once (leakage not yet removed)."""
+    return materialize(prepare_local_manifests(lines, specs).unionByName(prepare_hub_sources(hub_rows, specs)))
+
+
+def without_leakage(union: DataFrame) -> DataFrame:
     return drop_leakage(union, key="dataset", speaker="speaker_id", role="split").select(
         *prepared.PREPARED_COLUMNS)
 
 
+def prepared_rows(lines: DataFrame, hub_rows: DataFrame, specs: DataFrame) -> DataFrame:
+    """Union of both source kinds with speaker leakage removed."""
+    return without_leakage(prepared_union(lines, hub_rows, specs))
+
+
+def leaked_per_split(union: DataFrame, committed: DataFrame) -> dict[str, int]:
+    """Rows dropped as leaked, per role: valid rows minus committed rows.
+
+    Both sides are written tables, so this reads only their ``split``
+    column; the result has one entry per role.
+    """
+    before = union.groupBy("split").agg(F.count(F.lit(1)).alias("_before"))
+    after = committed.groupBy("split").agg(F.count(F.lit(1)).alias("_after"))
+    diff = before.join(after, "split", "left").select(
+        "split", (F.col("_before") - F.coalesce(F.col("_after"), F.lit(0))).alias("leaked"))
+    return {r["split"]: r["leaked"] for r in diff.collect()}  # one row per role
+
+
 def split_sizes(lines: DataFrame, hub_rows: DataFrame, specs: DataFrame) -> DataFrame:
     """Rows loaded, dropped by each rule, and kept, per dataset and role.
 
@@ -199,9 +220,13 @@ def prepare_dataset(lines: DataFrame, hub_rows: DataFrame, specs: DataFrame, out
                        .otherwise(F.concat(F.lit("unknown kind "), F.col("kind"))).alias("reason")))
     for r in skipped.collect():  # configuration rows only
         LOG.warning("Skipping source %s: %s", r["id"], r["reason"])
-    folder = prepared.commit_prepared(prepared_rows(lines, hub_rows, specs), out_root)
-    return spark.read.schema(prepared.PREPARED_SCHEMA).option("basePath", folder).parquet(folder).select(
+    union = prepared_union(lines, hub_rows, specs)
+    folder = prepared.commit_prepared(without_leakage(union), out_root)
+    committed = spark.read.schema(prepared.PREPARED_SCHEMA).option("basePath", folder).parquet(folder).select(
         *prepared.PREPARED_COLUMNS)
+    for split, n in sorted(leaked_per_split(union, committed).items()):
+        LOG.info("Dropped %d rows of split %s as speaker leakage", n, split)
+    return committed
 
 
 def eval_head(rows: DataFrame, n: int = 64) -> DataFrame:

@@ -40,3 +40,17 @@ def test_split_sizes_law(spark, odd):
     assert sizes
     for r in sizes:
         assert r.loaded == r.kept + r.dropped_text + r.dropped_duration + r.dropped_leak
+
+
+def test_leaked_rows_are_logged_per_split(spark, odd, caplog):
+    import logging
+
+    lines, hub_rows, specs = _inputs(spark, odd)
+    with caplog.at_level(logging.INFO, logger="bolspark.plans.prepare"):
+        df = prepare.prepare_dataset(lines, hub_rows, specs, job_dir(spark, "prepared-log"))
+    logged = {r.args[1]: r.args[0] for r in caplog.records if "speaker leakage" in r.getMessage()}
+    union = prepare.prepare_local_manifests(lines, specs).unionByName(prepare.prepare_hub_sources(hub_rows, specs))
+    before = {r["split"]: r["count"] for r in union.groupBy("split").count().collect()}
+    after = {r["split"]: r["count"] for r in df.groupBy("split").count().collect()}
+    assert logged == {s: before[s] - after.get(s, 0) for s in before}
+    assert logged["train"] == 0 and logged["test"] > 0
