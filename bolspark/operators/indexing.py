@@ -43,7 +43,11 @@ def positional_index(df: DataFrame, group_cols: Sequence[str], order_cols: Seque
                      name: str = "idx", num_partitions: int | None = None) -> DataFrame:
     """Add ``name``: 0-based position of each row within its group."""
     keys = [*group_cols, *order_cols]
-    n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # A numbered repartition is never split by AQE, so size it from the input:
+    # at least as many ranges as the input has splits (a file scan has about
+    # input bytes / spark.sql.files.maxPartitionBytes of them).
+    n = num_partitions or max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")),
+                              df.rdd.getNumPartitions())
     fixed = written(df.repartitionByRange(n, *keys).sortWithinPartitions(*keys), "positions")
     file_name = F.col("_metadata.file_name")
     tagged = fixed.select("*", F.regexp_extract(file_name, _FILE_ORDER, 1).cast("long").alias("_part"),
