@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from bolspark.llm.words import WordChunk, list_array, text_column, word_chunks
+from bolspark.llm.words import CHUNK_BYTES, WordChunk, list_array, text_column, word_chunks
 from bolspark.session import read_table, written
 
 #: Words of the groups that serve as anchors; windows are longer.
@@ -119,13 +119,13 @@ def remove_repeated_passages(docs: DataFrame, width: int = 35, keep_layout: bool
 
 
 def _without_passages(batch: pa.RecordBatch, width: int, keep_layout: bool, names: list[str]) -> pa.RecordBatch:
-    """One batch with its passages removed; about 2 MB of text make a shard with an automaton of its own."""
+    """One batch with its passages removed; about ``CHUNK_BYTES`` of text make a shard with an automaton of its own."""
     data, offsets = text_column(batch, "text")
     texts, counts, removed = [], [], []
     starts, given = batch.column("_starts"), batch.column("text")
     a = 0
     while a < batch.num_rows:
-        b = min(batch.num_rows, max(a + 1, int(np.searchsorted(offsets, offsets[a] + (2 << 20), "right")) - 1))
+        b = min(batch.num_rows, max(a + 1, int(np.searchsorted(offsets, offsets[a] + CHUNK_BYTES, "right")) - 1))
         lines = [data[offsets[r]: offsets[r + 1]].tobytes().split() for r in range(a, b)]
         phrases = ahocorasick.Automaton()
         for r, words in zip(range(a, b), lines):
