@@ -18,7 +18,7 @@ DEFAULT_CONF = {
     # into a few large partitions that would leave cores idle.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
-    "spark.sql.execution.arrow.maxRecordsPerBatch": "2000",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "1000",
     "spark.sql.session.timeZone": "UTC",
 }
 
@@ -117,16 +117,21 @@ def job_dir(spark: SparkSession, purpose: str) -> str:
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make this package importable in Python workers (like ``--py-files``).
+    """Make Python workers ready for this package's jobs (like ``--py-files``).
 
     Zips the installed package once per session and registers the archive
-    with ``addPyFile``; a no-op when it was already shipped.
+    with ``addPyFile``; a no-op when it was already shipped.  Also bounds the
+    rows of an Arrow batch, unless the application sets that itself: whole
+    texts are long rows, and each worker holds several batches at a time.
     """
     import os
     import zipfile
 
     if spark.conf.get("bolspark.shipped", "false") == "true":
         return
+    rows = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not spark.sparkContext.getConf().contains(rows):
+        spark.conf.set(rows, DEFAULT_CONF[rows])
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
     archive = os.path.join(tempfile.mkdtemp(prefix="bolspark-pkg-"), "bolspark.zip")
     with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
