@@ -58,6 +58,10 @@ def positional_index(df: DataFrame, group_cols: Sequence[str], order_cols: Seque
         F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first"))
     w = Window.partitionBy(*group_cols).orderBy(*chunk).rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_file.withColumn("_offset", F.coalesce(F.sum("_n").over(w), F.lit(0))).drop("_n")
-    joined = tagged.join(broadcast_if_small(offsets), [*chunk, *group_cols], "inner")
+    keys = [*chunk, *group_cols]
+    offsets = broadcast_if_small(offsets.withColumnsRenamed({k: f"{k}_of" for k in keys}))
+    # A null group is a group like any other.
+    joined = tagged.join(offsets, [F.col(k).eqNullSafe(F.col(f"{k}_of")) for k in keys], "inner").drop(
+        *[f"{k}_of" for k in keys])
     return (joined.withColumn(name, (F.col("_offset") + F.col("_row") - F.col("_first")).cast("long"))
             .drop("_part", "_sub", "_row", "_first", "_offset"))

@@ -281,35 +281,27 @@ def dataset_rtf(predictions: DataFrame) -> DataFrame:
 
 def pair_audit(predictions: DataFrame, base_run: str = "base_zero_shot") -> DataFrame:
     """Per run: rows, distinct / repeated uids, exact repeats, and uid coverage
-    against the base run of the same split.
+    against the base run.
 
-    Work happens on the distinct (run_name, split, uid) table; the coverage
-    comparison is a full outer join of it with the base run's uids on
-    (split, uid), so no uid list is ever collected.
+    Missing uids are those of the base run in a split that this run has too;
+    extra uids are in no split of the base run.  Rows are compared by a hash
+    of all columns, so texts are not shuffled.
     """
-    per_uid = predictions.groupBy("run_name", "split", "uid").agg(F.count(F.lit(1)).alias("n"))
-    exact = (predictions.groupBy(*predictions.columns).agg(F.count(F.lit(1)).alias("copies"))
-             .groupBy("run_name").agg(F.sum(F.col("copies") - 1).cast("long").alias("exact_repeats")))
-    counts = per_uid.groupBy("run_name").agg(
-        F.sum("n").cast("long").alias("rows"),
-        F.count(F.lit(1)).alias("_run_split_uids"),
-        F.count_if(F.col("n") > 1).cast("long").alias("repeated_uids"))
-    distinct = predictions.groupBy("run_name").agg(F.count_distinct("uid").alias("distinct_uids"))
-    runs_splits = per_uid.select("run_name", "split").distinct()
-    base = per_uid.where(F.col("run_name") == base_run).select("split", "uid").distinct()
-    mine = per_uid.select("run_name", "split", "uid").distinct()
-    # uids of the base run (same split) absent from the run
-    expected = runs_splits.join(base, "split")
-    missing = (expected.join(mine, ["run_name", "split", "uid"], "left_anti")
-               .groupBy("run_name").agg(F.count(F.lit(1)).alias("missing_vs_base")))
-    extra = (mine.join(base, ["split", "uid"], "left_anti")
-             .groupBy("run_name").agg(F.count(F.lit(1)).alias("extra_vs_base")))
-    return (counts.join(distinct, "run_name").join(exact, "run_name", "left")
-            .join(missing, "run_name", "left").join(extra, "run_name", "left")
-            .select("run_name", "rows", "distinct_uids", "repeated_uids",
-                    F.coalesce("exact_repeats", F.lit(0)).cast("long").alias("exact_repeats"),
-                    F.coalesce("missing_vs_base", F.lit(0)).cast("long").alias("missing_vs_base"),
-                    F.coalesce("extra_vs_base", F.lit(0)).cast("long").alias("extra_vs_base")))
+    rows = predictions.select("run_name", "split", "uid", F.xxhash64(*predictions.columns).alias("row"))
+    uids = rows.groupBy("run_name", "uid").agg(F.count("*").alias("n"), F.count_distinct("row").alias("different"))
+    base = uids.where(F.col("run_name") == base_run).select("uid", F.lit(True).alias("in_base"))
+    counts = uids.join(base, "uid", "left").groupBy("run_name").agg(
+        F.sum("n").alias("rows"), F.count("*").alias("distinct_uids"), F.count_if(F.col("n") > 1).alias("repeated_uids"),
+        F.sum(F.col("n") - F.col("different")).alias("exact_repeats"),
+        F.count_if(F.col("in_base").isNull()).alias("extra_vs_base"))
+    present = rows.select("run_name", "split", "uid").distinct()
+    expected = present.select("run_name", "split").distinct().join(
+        present.where(F.col("run_name") == base_run).select("split", "uid"), "split")
+    missing = expected.join(present, ["run_name", "split", "uid"], "left_anti").groupBy("run_name").agg(
+        F.count("*").alias("missing"))
+    return counts.join(missing, "run_name", "left").select(
+        "run_name", "rows", "distinct_uids", "repeated_uids", "exact_repeats",
+        F.coalesce("missing", F.lit(0)).cast("long").alias("missing_vs_base"), "extra_vs_base")
 
 
 def prediction_dedupe(predictions: DataFrame) -> DataFrame:
@@ -359,7 +351,7 @@ FROM d LEFT JOIN r ON d.run_name = r.run_name AND d.split = r.split
 PAIR_AUDIT_SQL = f"""
 WITH per_uid AS (SELECT run_name, split, uid, count(*) AS n FROM predictions GROUP BY ALL),
 counts AS (SELECT run_name, sum(n)::BIGINT AS rows, count(*) FILTER (WHERE n > 1) AS repeated_uids
-           FROM per_uid GROUP BY run_name),
+           FROM (SELECT run_name, uid, count(*) AS n FROM predictions GROUP BY ALL) GROUP BY run_name),
 dist AS (SELECT run_name, count(DISTINCT uid) AS distinct_uids FROM predictions GROUP BY run_name),
 ex AS (SELECT run_name, sum(c - 1)::BIGINT AS exact_repeats
        FROM (SELECT run_name, count(*) AS c FROM predictions GROUP BY {_PRED_COLS}) GROUP BY run_name),
@@ -369,8 +361,8 @@ rs AS (SELECT DISTINCT run_name, split FROM per_uid),
 missing AS (SELECT rs.run_name, count(*) AS n FROM rs JOIN base ON rs.split = base.split
             WHERE NOT EXISTS (SELECT 1 FROM mine WHERE mine.run_name = rs.run_name AND mine.split = base.split
                               AND mine.uid = base.uid) GROUP BY rs.run_name),
-extra AS (SELECT run_name, count(*) AS n FROM mine
-          WHERE NOT EXISTS (SELECT 1 FROM base WHERE base.split = mine.split AND base.uid = mine.uid) GROUP BY run_name)
+extra AS (SELECT run_name, count(DISTINCT uid) AS n FROM mine
+          WHERE NOT EXISTS (SELECT 1 FROM base WHERE base.uid = mine.uid) GROUP BY run_name)
 SELECT counts.run_name, counts.rows, dist.distinct_uids, counts.repeated_uids,
        coalesce(ex.exact_repeats, 0) AS exact_repeats, coalesce(missing.n, 0) AS missing_vs_base,
        coalesce(extra.n, 0) AS extra_vs_base

@@ -2,17 +2,12 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bolspark.session import job_dir, read_table
 from bolspark.sources import corpus
 
-LOG = logging.getLogger(__name__)
-
-
 def _inputs(spark: SparkSession, root: str):
     return read_table(spark, root, "corpus_clips"), read_table(spark, root, "clip_durations")
 
@@ -40,7 +35,7 @@ def build_corpus_manifest(clips: DataFrame, durations: DataFrame, out_path: str,
                .schema("audio_path STRING, transcript STRING, speaker_id STRING, split STRING, "
                        "domain STRING, language_mix STRING, duration_ms BIGINT").csv(out_path))
     for r in corpus.manifest_stats(written).orderBy("split").collect():  # one row per split
-        LOG.info("%s: %d rows, %.2f h", r["split"], r["rows"], r["hours"] or 0.0)
+        print(f"{r['split']}: {r['rows']} rows, {r['hours'] or 0.0:.2f} h")
     return written
 
 

@@ -67,7 +67,12 @@ def transcript_words(spark: SparkSession, root: str) -> DataFrame:
 
 
 def lines_without_leakage(spark: SparkSession, root: str) -> DataFrame:
-    return S.drop_leakage(S.role_lines(_lines(spark, root))).select(
+    """Manifest lines without those of dev and test speakers who also speak in train; prints how many go."""
+    lines = S.role_lines(_lines(spark, root))
+    leaked = S.leaked_speakers(lines).groupBy("source").agg(F.sum("dev_lines").alias("dev"), F.sum("test_lines").alias("test"))
+    for r in leaked.orderBy("source").collect():  # one row per source
+        print(f"{r['source']}: {r['dev']} dev and {r['test']} test lines leak and are dropped")
+    return S.drop_leakage(lines).select(
         "manifest_file", "line_no", "source", "role", "speaker")
 
 

@@ -33,23 +33,30 @@ from bolspark.sources.specs import SOURCE_GATE_SQL as SPECS_GATE_SQL
 
 LOG = logging.getLogger(__name__)
 
-TEXT_CANDIDATES = ("transcript", "sentence", "text", "transcription", "normalized_text")
-AUDIO_CANDIDATES = ("audio", "audio_path", "path", "file", "filepath")
-SPEAKER_CANDIDATES = ("speaker_id", "client_id", "user_id", "speaker", "utt_spk")
+#: Manifest columns read where a source names none.
+DEFAULT_COLUMNS = {"text_column": "transcript", "audio_column": "audio_path", "speaker_column": "speaker_id"}
 
 
-def pick_column(columns, configured: str | None, candidates) -> str | None:
-    """Configured column if present, else the first candidate present."""
-    if configured and configured in columns:
-        return configured
-    return next((c for c in candidates if c in columns), None)
+def configured_value(lines: DataFrame, setting: str) -> Column:
+    """Value of the manifest column that the line's source names in ``setting``.
+
+    A source without that setting, or one that names a column the lines lack,
+    uses the default column.
+    """
+    default = DEFAULT_COLUMNS[setting]
+    value = F.col(default) if default in lines.columns else F.lit(None).cast("string")
+    for name, kind in lines.dtypes:
+        if kind == "string" and name != default:
+            value = F.when(F.col(f"_{setting}") == name, F.col(name)).otherwise(value)
+    return value
 
 
 def _spec_columns(specs: DataFrame) -> DataFrame:
     return specs.select(
         "id",
         F.coalesce(F.col("domain"), F.col("id")).alias("_domain"),
-        F.coalesce(F.col("access_note"), F.lit("")).alias("_note"))
+        F.coalesce(F.col("access_note"), F.lit("")).alias("_note"),
+        *[F.col(c).alias(f"_{c}") for c in DEFAULT_COLUMNS])
 
 
 def _standard(uid: Column, dataset: Column, role: Column, source_split: Column, speaker: Column,
@@ -82,13 +89,11 @@ def standardized_manifest_lines(lines: DataFrame, specs: DataFrame, with_uid: bo
     (a range shuffle and a checkpoint) for reports that only count lines.
     """
     cols = lines.columns
-    text_col = pick_column(cols, "transcript", TEXT_CANDIDATES)
-    audio_col = pick_column(cols, "audio_path", AUDIO_CANDIDATES)
-    speaker_col = pick_column(cols, "speaker_id", SPEAKER_CANDIDATES)
-    if text_col is None or audio_col is None:
-        raise ValueError(f"manifest lines lack text/audio columns: {cols}")
     wanted = (specs.where((F.col("kind") == MANIFEST_KIND) & is_enabled()))
     spec_cols = _spec_columns(wanted)
+    # Lines of other sources need no number: positions count within a source.
+    lines = lines.join(broadcast_if_small(spec_cols.select("id")), M.source_of(F.col("manifest_file")) == F.col("id"),
+                       "left_semi")
     if with_uid:
         numbered = numbered_manifest_lines(lines)
     else:
@@ -101,13 +106,13 @@ def standardized_manifest_lines(lines: DataFrame, specs: DataFrame, with_uid: bo
     end_col = "end_seconds" if "end_seconds" in cols else ("end" if "end" in cols else None)
     start = M.start_seconds(F.col(start_col)) if start_col else F.lit(0.0)
     end = M.end_seconds(F.col(end_col)) if end_col else F.lit(None).cast("double")
-    speaker = M.speaker_or_unknown(F.col(speaker_col)) if speaker_col else F.lit("unknown")
+    speaker = M.speaker_or_unknown(configured_value(lines, "speaker_column"))
     std = joined.select(
         *_standard(F.when(F.col("idx").isNotNull(),
                           F.concat_ws("-", "source", "role", F.col("idx").cast("string"))), F.col("source"),
                    F.col("role"), F.col("split"), speaker,
-                   M.resolve_audio(F.col(audio_col), M.folder_of(F.col("manifest_file"))),
-                   start, end, text.light_cleanup(F.col(text_col))),
+                   M.resolve_audio(configured_value(lines, "audio_column"), M.folder_of(F.col("manifest_file"))),
+                   start, end, text.light_cleanup(configured_value(lines, "text_column"))),
         "_domain", "_note")
     std = (std.withColumn("transcript_indic", text.indic_rules(F.col("transcript_raw")))
            .withColumn("domain", F.col("_domain")).withColumn("access_note", F.col("_note"))
@@ -130,7 +135,7 @@ def standardized_hub_rows(hub_rows: DataFrame, specs: DataFrame) -> DataFrame:
                    F.col("source_id"), F.col("role"), F.col("source_split"),
                    M.speaker_or_unknown(F.col("speaker")), F.col("path"), F.lit(0.0),
                    F.lit(None).cast("double"), text.light_cleanup(F.col("text"))),
-        "_domain", "_note", "_duration")
+        "_domain", "_note", "_duration", "row_index")
     std = (std.withColumn("transcript_indic", text.indic_rules(F.col("transcript_raw")))
            .withColumn("domain", F.col("_domain")).withColumn("access_note", F.col("_note")))
     return (std.withColumn("has_text", ~text.is_blank(F.col("transcript_indic")))
@@ -138,16 +143,17 @@ def standardized_hub_rows(hub_rows: DataFrame, specs: DataFrame) -> DataFrame:
             .drop("_domain", "_note", "_duration"))
 
 
-def _valid(std: DataFrame) -> DataFrame:
-    return std.where(F.col("has_text") & F.col("in_bounds")).select(*prepared.PREPARED_COLUMNS)
+def _valid(std: DataFrame, *more: str) -> DataFrame:
+    return std.where(F.col("has_text") & F.col("in_bounds")).select(*prepared.PREPARED_COLUMNS, *more)
 
 
 def prepare_local_manifests(lines: DataFrame, specs: DataFrame) -> DataFrame:
     return _valid(standardized_manifest_lines(lines, specs))
 
 
-def prepare_hub_sources(hub_rows: DataFrame, specs: DataFrame) -> DataFrame:
-    return _valid(standardized_hub_rows(hub_rows, specs))
+def prepare_hub_sources(hub_rows: DataFrame, specs: DataFrame, *more: str) -> DataFrame:
+    """Valid rows of the hub sources; ``more`` may name ``row_index``, which leads back to the decoded audio."""
+    return _valid(standardized_hub_rows(hub_rows, specs), *more)
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -194,9 +200,9 @@ def split_sizes(lines: DataFrame, hub_rows: DataFrame, specs: DataFrame) -> Data
     One pass: every loaded row carries its validation flags and its leakage
     flag; a single aggregation counts them.
     """
-    std = materialize(standardized_manifest_lines(lines, specs, with_uid=False)
-                      .unionByName(standardized_hub_rows(hub_rows, specs))
-                      .select("dataset", "split", "speaker_id", "has_text", "in_bounds"))
+    counted = ["dataset", "split", "speaker_id", "has_text", "in_bounds"]
+    std = materialize(standardized_manifest_lines(lines, specs, with_uid=False).select(counted)
+                      .union(standardized_hub_rows(hub_rows, specs).select(counted)))
     valid = std.where(F.col("has_text") & F.col("in_bounds"))
     flagged = leakage_flags(valid, key="dataset", speaker="speaker_id", role="split").select(
         "dataset", "split", "leaked")
@@ -221,6 +227,11 @@ def prepare_dataset(lines: DataFrame, hub_rows: DataFrame, specs: DataFrame, out
     for r in skipped.collect():  # configuration rows only
         LOG.warning("Skipping source %s: %s", r["id"], r["reason"])
     union = prepared_union(lines, hub_rows, specs)
+    # Leakage takes no train row, and dev rows are few: both can be checked before anything is written.
+    kept = without_leakage(union)
+    for role in prepared.REQUIRED_ROLES:
+        if not kept.where(F.col("split") == role).limit(1).count():
+            raise prepared.PreparedDataError(f"No usable {role} samples were prepared; nothing was written.")
     folder = prepared.commit_prepared(without_leakage(union), out_root)
     committed = spark.read.schema(prepared.PREPARED_SCHEMA).option("basePath", folder).parquet(folder).select(
         *prepared.PREPARED_COLUMNS)

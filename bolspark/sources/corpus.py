@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bolspark.functions import text
+from bolspark.sources.files import path_exists
 
 SPLIT_FILES = {"train.tsv": "train", "dev.tsv": "dev", "test.tsv": "test"}
 OTHER_FILE = "other.tsv"
@@ -33,10 +34,9 @@ def read_split_tsv(spark: SparkSession, folder: str, names=(*SPLIT_FILES, OTHER_
     frames = []
     for name in names:
         path = f"{folder.rstrip('/')}/{name}"
-        try:
-            df = spark.read.csv(path, sep="\t", header=True, quote='"', escape='"')
-        except Exception:  # missing file: skipped, as the export may lack it
+        if not path_exists(spark, path):
             continue
+        df = spark.read.csv(path, sep="\t", header=True, quote='"', escape='"')
         missing = [c for c in REQUIRED_COLUMNS if c not in df.columns]
         if missing:
             raise CorpusError(f"{name} lacks required columns {missing}")

@@ -3,7 +3,9 @@ the same storage (HDFS, object stores, local) as the jobs' reads and writes."""
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -17,6 +19,33 @@ def committed(spark: SparkSession, folder: str) -> bool:
     return path_exists(spark, f"{folder.rstrip('/')}/_SUCCESS")
 
 
+def finished(spark: SparkSession, pattern: str) -> list[str]:
+    """Folders matching the glob ``pattern`` in which a Spark write completed."""
+    jvm = spark.sparkContext._jvm
+    marks = jvm.org.apache.hadoop.fs.Path(f"{pattern.rstrip('/')}/_SUCCESS")
+    found = marks.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(marks) or []
+    return sorted(str(f.getPath().getParent().toString()) for f in found)
+
+
+def write_epoch(batch: DataFrame, root: str, epoch_id: int) -> None:
+    """Write a micro-batch under ``root`` unless its epoch is already there.
+
+    Every attempt has a folder of its own.  One that was stopped half way
+    lacks the success mark and is never read, so nothing appears twice.
+    """
+    epoch = f"{root.rstrip('/')}/epoch={epoch_id:012d}"
+    if not finished(batch.sparkSession, f"{epoch}/attempt=*"):
+        batch.write.mode("errorifexists").parquet(f"{epoch}/attempt={uuid.uuid4().hex}")
+
+
+def read_epochs(spark: SparkSession, root: str, newest_only: bool = False) -> DataFrame:
+    """Rows of the finished epochs under ``root``, with the column ``epoch``."""
+    folders = finished(spark, f"{root.rstrip('/')}/epoch=*/attempt=*")
+    if not folders:
+        raise FileNotFoundError(f"no finished epoch under {root}")
+    return spark.read.option("basePath", root).parquet(*(folders[-1:] if newest_only else folders)).drop("attempt")
+
+
 def glob_matches(spark: SparkSession, pattern: str) -> bool:
     """True when the Hadoop glob ``pattern`` matches at least one path."""
     jvm = spark.sparkContext._jvm

@@ -53,13 +53,27 @@ def read_csv_manifests(spark: SparkSession, paths: str | Sequence[str], multi_li
 
 
 def read_jsonl_manifests(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """JSON-lines manifests; numbers and booleans read as their text."""
-    df = (spark.read.option("primitivesAsString", True)
+    """JSON-lines manifests; numbers and booleans read as their text.
+
+    A line that is not valid JSON keeps its place and its text in the column
+    ``broken_line``, which only files with such lines have; see
+    :func:`broken_lines`.
+    """
+    df = (spark.read.option("primitivesAsString", True).option("columnNameOfCorruptRecord", "broken_line")
           .json(paths if isinstance(paths, str) else list(paths)))
-    df = df.drop("_corrupt_record") if "_corrupt_record" in df.columns else df
     return _with_line_numbers(df, first_line=1)
 
 
+def broken_lines(lines: DataFrame) -> DataFrame:
+    """``manifest_file, line_no, broken_line`` of the lines that could not be read."""
+    if "broken_line" not in lines.columns:
+        return lines.select("manifest_file", "line_no", F.lit(None).cast("string").alias("broken_line")).limit(0)
+    # Spark reads this column only together with others of the file.
+    any_value = F.coalesce(*[c for c in lines.columns if c not in ("manifest_file", "line_no", "broken_line")], "broken_line")
+    return lines.where(F.col("broken_line").isNotNull() & any_value.isNotNull()).select(
+        "manifest_file", "line_no", "broken_line")
+
+
 def _present(spark: SparkSession, paths: str | Sequence[str] | None) -> list[str]:
     if not paths:
         return []

@@ -6,8 +6,9 @@ written per micro-batch: good lines, standardised, to the ``standardized``
 table, unusable ones with their reason to the ``quarantine`` table.
 
 Exactly once: the query's checkpoint records processed offsets and the
-de-duplication state; each micro-batch writes to folders named by its epoch
-and a replayed epoch whose folders are already committed writes nothing.
+de-duplication state; each micro-batch writes to folders named by its epoch,
+a replayed epoch that was finished writes nothing, and what a stopped attempt
+left behind is never read.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from bolspark.functions import text
 from bolspark.operators import manifest_ops as M
-from bolspark.sources.files import committed
+from bolspark.sources.files import read_epochs, write_epoch
 
 QUARANTINE_REASONS = ("no_split", "no_audio", "blank_text", "bad_bounds")
 
@@ -52,22 +53,13 @@ def ingest_batch(lines: DataFrame) -> DataFrame:
 
 def _write_epoch(out_root: str):
     def write(batch: DataFrame, epoch_id: int) -> None:
-        spark = batch.sparkSession
-        ok_dir = f"{out_root}/standardized/epoch={epoch_id}"
-        bad_dir = f"{out_root}/quarantine/epoch={epoch_id}"
-        if committed(spark, ok_dir) and committed(spark, bad_dir):
-            return  # replay of an epoch that already completed
         classified = classify(batch)
-        if not committed(spark, ok_dir):
-            (classified.where(F.col("status") == "ok")
-             .select(*M.LINE_KEY, "source", "role", M.speaker_or_unknown(F.col("speaker_id")).alias("speaker_id"),
-                     "audio", F.col("start").alias("start_seconds"), F.col("end").alias("end_seconds"),
-                     "transcript_raw", "transcript_indic")
-             .write.mode("append").parquet(ok_dir))
-        if not committed(spark, bad_dir):
-            (classified.where(F.col("status") == "quarantined")
-             .select(*M.LINE_KEY, "reason", "split", "audio_path", "speaker_id")
-             .write.mode("append").parquet(bad_dir))
+        write_epoch(classified.where(F.col("status") == "ok").select(
+            *M.LINE_KEY, "source", "role", M.speaker_or_unknown(F.col("speaker_id")).alias("speaker_id"),
+            "audio", F.col("start").alias("start_seconds"), F.col("end").alias("end_seconds"),
+            "transcript_raw", "transcript_indic"), f"{out_root}/standardized", epoch_id)
+        write_epoch(classified.where(F.col("status") == "quarantined").select(
+            *M.LINE_KEY, "reason", "split", "audio_path", "speaker_id"), f"{out_root}/quarantine", epoch_id)
     return write
 
 
@@ -84,8 +76,8 @@ def start_ingest(spark: SparkSession, source_folder: str, schema, out_root: str,
 
 def read_ingested(spark: SparkSession, out_root: str) -> DataFrame:
     """Both tables as (manifest_file, line_no, status, reason, role)."""
-    ok = spark.read.parquet(f"{out_root}/standardized").select(
+    ok = read_epochs(spark, f"{out_root}/standardized").select(
         *M.LINE_KEY, F.lit("ok").alias("status"), F.lit(None).cast("string").alias("reason"), "role")
-    bad = spark.read.parquet(f"{out_root}/quarantine").select(
+    bad = read_epochs(spark, f"{out_root}/quarantine").select(
         *M.LINE_KEY, F.lit("quarantined").alias("status"), "reason", F.lit(None).cast("string").alias("role"))
     return ok.unionByName(bad)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bolspark.operators import scoring
-from bolspark.sources.files import committed
+from bolspark.sources.files import read_epochs, write_epoch
 
 
 def running_totals(predictions: DataFrame) -> DataFrame:
@@ -37,9 +37,7 @@ def with_rates(totals: DataFrame) -> DataFrame:
 
 def _write_epoch(out_root: str):
     def write(batch: DataFrame, epoch_id: int) -> None:
-        folder = f"{out_root}/epoch={epoch_id:012d}"
-        if not committed(batch.sparkSession, folder):
-            batch.write.mode("append").parquet(folder)
+        write_epoch(batch, out_root, epoch_id)
     return write
 
 
@@ -54,6 +52,4 @@ def start_scoring(spark: SparkSession, source_folder: str, schema, out_root: str
 
 def read_current(spark: SparkSession, out_root: str) -> DataFrame:
     """Totals of the newest committed epoch, with rates."""
-    snaps = spark.read.parquet(out_root)
-    newest = snaps.agg(F.max("epoch").alias("epoch"))
-    return with_rates(snaps.join(newest, "epoch").drop("epoch"))
+    return with_rates(read_epochs(spark, out_root, newest_only=True).drop("epoch"))

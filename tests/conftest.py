@@ -1,13 +1,7 @@
-import os
-
 import pytest
 
 from bolspark.session import build_session, ship_package
-
-
-def data_dir(name: str) -> str:
-    """Folder ``name`` (sf0.001, sf0.01, sf0.1, odd) under $TEST_DATA_DIR."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+from tables_folder import data_dir
 
 
 @pytest.fixture(scope="session")

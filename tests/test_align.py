@@ -2,8 +2,9 @@ from difflib import SequenceMatcher
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from bolspark.functions.align import align_words, char_distance, sequence_edit_ratio
+from bolspark.functions.align import align_words, char_distance, edit_ratio
 
 
 def brute(ref, hyp):
@@ -51,12 +52,12 @@ def test_known_cases():
     assert align_words([], ["x", "y"]) == (2, 0)
 
 
-def test_edit_ratio():
-    assert sequence_edit_ratio("", "") == 0.0
-    assert sequence_edit_ratio("", "abc") == 1.0
-    assert sequence_edit_ratio("abc", "") == 1.0
-    a, b = "abcd" * 60, "abce" * 60  # long enough for the automatic junk rule
-    assert sequence_edit_ratio(a, b) == 1.0 - SequenceMatcher(None, a, b).ratio()
+def test_edit_ratio(spark):
+    # Matching blocks: "abc" of "abcd" and "abce" make 2 * 3 / 8 similar.
+    rows = [("", "", 0.0), ("", "abc", 1.0), ("abc", None, 1.0), ("abcd", "abce", 0.25), ("same", "same", 0.0)]
+    df = spark.createDataFrame(rows, "a string, b string, want double")
+    assert [r[0] for r in df.select(edit_ratio(F.col("a"), F.col("b"))).collect()] == [r[2] for r in rows]
+
 
 
 def char_brute(a, b):

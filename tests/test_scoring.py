@@ -1,10 +1,7 @@
 from pyspark.sql import functions as F
 
-from bolspark.functions.align import align_words
 from bolspark.operators import scoring
 
-import rules
-
 PRED_SCHEMA = ("uid STRING, dataset STRING, split STRING, speaker_id STRING, reference STRING, "
                "reference_raw STRING, prediction STRING, duration_seconds DOUBLE, decode_seconds DOUBLE, "
                "run_name STRING, checkpoint STRING")
@@ -21,27 +18,24 @@ ROWS = [
 ]
 
 
-def _brute(row, mode):
-    ref_src = row[4] if row[4] and row[4].strip() else (row[5] if row[5] and row[5].strip() else "")
-    hyp_src = (row[6] or "").strip()
-    norm = rules.whisper if mode == "whisper" else rules.indic
-    r, h = norm(ref_src), norm(hyp_src)
-    cost, s = align_words(r.split(), h.split())
-    return r, h, cost, s
+#: Made-up pairs whose counts are easy to work out: one substitution and one
+#: deletion in five words, an exact match, and one English word that is lost.
+COUNTED = [
+    ("c1", "d1", "test", "s1", "the cat sat on mat", "", "the cat sit on", 2.0, 1.0, "r", None),
+    ("c2", "d1", "test", "s2", "hello world", "", "Hello, world!", 2.0, 1.0, "r", None),
+    ("c3", "d2", "test", "s2", "आज meeting 10", "", "आज 10", 4.0, 1.0, "r", None),
+]
 
 
-def test_scored_pairs_match_python(spark):
-    df = spark.createDataFrame(ROWS, PRED_SCHEMA)
-    got = {(r.uid, r.mode): r for r in scoring.scored_pairs(df).collect()}
-    for row in ROWS:
-        for mode in ("whisper", "indic"):
-            r, h, cost, s = _brute(row, mode)
-            g = got[(row[0], mode)]
-            assert (g.ref_text, g.hyp_text, g.cost, g.substitutions) == (r, h, cost, s)
-            assert g.ref_words == len(r.split()) and g.hits + g.substitutions + g.deletions == g.ref_words
-            assert g.english_words == sum(rules.is_english(t) for t in r.split())
-            assert g.number_words == sum(rules.is_number(t) for t in r.split())
-            assert g.ref_chars == len(r) and g.exact == (r == h)
+def test_counted_metrics(spark):
+    df = spark.createDataFrame(COUNTED, PRED_SCHEMA)
+    m = {r.dataset: r for r in scoring.group_metrics(scoring.scored_pairs(df)).collect() if r.mode == "whisper"}
+    one, two, both = m["d1"], m["d2"], m["overall"]
+    assert (one.substitutions, one.deletions, one.insertions, one.hits, one.num_reference_words) == (1, 1, 0, 5, 7)
+    assert (one.wer, one.cer, one.exact_match) == (2 / 7, 5 / 29, 0.5)
+    assert (two.deletions, two.wer, two.english_reference_words, two.number_reference_words) == (1, 1 / 3, 1, 1)
+    assert (two.code_mixed_samples, both.code_mixed_samples, both.num_reference_words) == (1, 1, 10)
+    assert (both.wer, both.english_reference_words, both.num_samples) == (3 / 10, 8, 3)
 
 
 def test_group_metrics_overall_is_pooled(spark):

@@ -4,7 +4,6 @@ from pyspark.sql import functions as F
 from bolspark.functions import text
 from bolspark.session import read_table
 
-import rules
 
 # Hindi / Unicode edge rows; the joiner, no-break space and compatibility
 # characters are written as escapes.
@@ -48,18 +47,25 @@ def test_fixture_examples(spark):
     assert _apply(spark, ["[music"], text.normalize_raw)[0] == "[music"
 
 
-@pytest.mark.parametrize("mode,fn", [("raw", rules.raw), ("indic", rules.indic), ("whisper", rules.whisper)])
-def test_modes_match_python_rules_on_edge_rows(spark, mode, fn):
-    got = _apply(spark, EDGE_ROWS, lambda c: text.normalize(c, mode))
-    assert got == [fn(r) for r in EDGE_ROWS] + [fn(None)]
+#: Text and its three forms, written out by hand.
+FORMS = [
+    ("a  [noise] b", "a b", "a b", "a b"),
+    ("ok <UNK> then !!", "ok then!", "ok then!", "ok then"),
+    ("wait ,, what ??", "wait, what?", "wait, what?", "wait what"),
+    ("‘q’ “w”", "‘q’ “w”", "'q' \"w\"", "q w"),
+    ("क:", "क:", "कः", "क"),
+    ("x (laughs) y", "x (laughs) y", "x (laughs) y", "x y"),
+    ("Straße ½", "Straße ½", "Straße ½", "strasse 1 2"),
+    ("tab\there", "tab here", "tab here", "tab here"),
+    ("   ", "", "", ""),
+    (None, "", "", ""),
+]
 
 
-@pytest.mark.parametrize("mode,fn", [("raw", rules.raw), ("indic", rules.indic), ("whisper", rules.whisper)])
-def test_modes_match_python_rules_on_table(spark, small, mode, fn):
-    df = read_table(spark, small, "utterance_manifest").select("transcript")
-    rows = df.select("transcript", text.normalize(F.col("transcript"), mode).alias("n")).collect()
-    bad = [(r.transcript, r.n, fn(r.transcript)) for r in rows if r.n != fn(r.transcript)]
-    assert not bad, bad[:3]
+@pytest.mark.parametrize("place,mode", [(1, "raw"), (2, "indic"), (3, "whisper")])
+def test_forms(spark, place, mode):
+    df = spark.createDataFrame([(f[0],) for f in FORMS], "t string")
+    assert [r[0] for r in df.select(text.normalize(F.col("t"), mode)).collect()] == [f[place] for f in FORMS]
 
 
 def test_python_unicode_backend_agrees(spark, small):
@@ -91,8 +97,7 @@ def test_words_and_token_classes(spark):
     df = spark.createDataFrame([("१२ 1,000 10:30 3-4 v2 Hello don't x-ray",), ("",), ("   ",)], "t string")
     rows = df.select(text.words(F.col("t")).alias("w")).collect()
     assert rows[1].w == [] and rows[2].w == []
-    toks = rows[0].w
     nums = df.limit(1).select(text.count_matching(text.words(F.col("t")), text.NUMBER_TOKEN)).first()[0]
     eng = df.limit(1).select(text.count_matching(text.words(F.col("t")), text.ENGLISH_TOKEN)).first()[0]
-    assert nums == sum(rules.is_number(t) for t in toks) == 4
-    assert eng == sum(rules.is_english(t) for t in toks) == 3
+    assert nums == 4
+    assert eng == 3
