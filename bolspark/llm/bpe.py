@@ -30,7 +30,7 @@ from bolspark.session import read_table
 #: How byte-level vocabularies of this kind split text when the file names no pattern.
 DEFAULT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Words, and pieces of words, remembered by one Python worker (about 100 MB).
-CACHE_WORDS = 250_000
+CACHE_WORDS = 200_000
 _SHIFT = 1 << 24
 
 
@@ -165,6 +165,11 @@ class Bpe:
             pieces.append(found)
         return pieces[0] if len(pieces) == 1 else (b"".join([p[0] for p in pieces]), " ".join([p[1] for p in pieces]))
 
+    def forget(self) -> None:
+        """Free the remembered words; a worker goes on to tasks of other kinds."""
+        self.words.clear()
+        self.pieces.clear()
+
     def _coded(self, ids: list[int]) -> tuple[bytes, str]:
         return struct.pack(f"<{len(ids)}I", *ids), self.decode(ids)
 
@@ -208,6 +213,7 @@ def encode_texts(docs: DataFrame, vocabulary: str) -> DataFrame:
             numbers = pa.array(np.frombuffer(b"".join(ids), "<i4"))
             yield pa.record_batch([*batch.columns, pa.ListArray.from_arrays(bounds, numbers), pa.array(counts),
                                    pa.array(decoded, pa.string())], [*names, "ids", "n_tokens", "decoded"])
+        bpe.forget()
 
     return docs.mapInArrow(encode, _added(docs, "ids array<int>, n_tokens long, decoded string"))
 
