@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from bolspark.functions import align, text
 from bolspark.operators import scoring
+from bolspark.operators.sizing import spread
 
 MAX_EDIT_RATIO = 0.55
 
@@ -99,25 +100,30 @@ def corrected_predictions(paired: DataFrame, max_ratio: float = MAX_EDIT_RATIO)
 
 
 def before_after_scores(corrected: DataFrame) -> DataFrame:
-    """wer / cer / exact match per (run, mode, stage) with delta_wer.
+    """All run metrics per (run, mode, subset, stage) with the change of both rates.
 
     Both stages are scored in one plan: each row is duplicated into a
-    ``before`` and an ``after`` pair and the stage is a grouping key.
+    ``before`` and an ``after`` pair and the stage is a grouping key.  Subsets
+    are all pairs, those with a code-mixed reference, and those with a number
+    word in it; a pair may be in several.
     """
     stages = F.array(
         F.struct(F.lit("before").alias("stage"), F.coalesce(F.col("prediction_before_llm"), F.lit("")).alias("p")),
         F.struct(F.lit("after").alias("stage"), F.coalesce(F.col("prediction"), F.lit("")).alias("p")))
-    rows = corrected.select("run_name", "uid", "dataset", "split", "speaker_id", "reference", "reference_raw",
-                            F.inline(stages)).withColumnRenamed("p", "prediction")
-    pairs = scoring.score_reference(rows)
-    normed = scoring.normalised_pairs(pairs, keep=("run_name", "uid", "dataset", "split", "speaker_id", "stage"))
-    scored = scoring.attach_counters(normed)
-    m = scoring.metrics_by(scored, ["run_name", "mode", "stage"])
-    w = Window.partitionBy("run_name", "mode")
-    after_wer = F.max(F.when(F.col("stage") == "after", F.col("wer"))).over(w)
-    before_wer = F.max(F.when(F.col("stage") == "before", F.col("wer"))).over(w)
-    return m.select("run_name", "mode", "stage", "wer", "cer", "exact_match", "num_samples",
-                    (after_wer - before_wer).alias("delta_wer"))
+    rows = spread(corrected).select("run_name", "reference", "reference_raw", F.inline(stages)).withColumnRenamed(
+        "p", "prediction")
+    normed = scoring.normalised_pairs(scoring.score_reference(rows), keep=("run_name", "stage"))
+    subsets = F.array_compact(F.array(F.lit("all"), F.when(F.col("code_mixed"), "code_mixed"),
+                                      F.when(F.col("number_words") > 0, "numbers")))
+    scored = scoring.attach_counters(normed).withColumn("subset", F.explode(subsets))
+    keys = ["run_name", "mode", "subset"]
+    metrics = scoring.metrics_by(scored, [*keys, "stage"])
+
+    def change(rate: str) -> Column:
+        at = {s: F.max(F.when(F.col("stage") == s, F.col(rate))).over(Window.partitionBy(*keys)) for s in ("before", "after")}
+        return (at["after"] - at["before"]).alias(f"delta_{rate}")
+
+    return metrics.select(*keys, "stage", "num_samples", *scoring.METRIC_COLUMNS, change("wer"), change("cer"))
 
 
 def correct_with(predictions: DataFrame, corrector_factory: Callable[[], Callable[[str], str]],

@@ -279,6 +279,11 @@ def dataset_rtf(predictions: DataFrame) -> DataFrame:
     return per_ds.join(per_run, ["run_name", "split"], "left")
 
 
+def row_hash(df: DataFrame) -> Column:
+    """Hash of all columns; the null flags tell ('a', null) from (null, 'a')."""
+    return F.xxhash64(*df.columns, *[F.col(c).isNull() for c in df.columns])
+
+
 def pair_audit(predictions: DataFrame, base_run: str = "base_zero_shot") -> DataFrame:
     """Per run: rows, distinct / repeated uids, exact repeats, and uid coverage
     against the base run.
@@ -287,7 +292,7 @@ def pair_audit(predictions: DataFrame, base_run: str = "base_zero_shot") -> Data
     extra uids are in no split of the base run.  Rows are compared by a hash
     of all columns, so texts are not shuffled.
     """
-    rows = predictions.select("run_name", "split", "uid", F.xxhash64(*predictions.columns).alias("row"))
+    rows = predictions.select("run_name", "split", "uid", row_hash(predictions).alias("row"))
     uids = rows.groupBy("run_name", "uid").agg(F.count("*").alias("n"), F.count_distinct("row").alias("different"))
     base = uids.where(F.col("run_name") == base_run).select("uid", F.lit(True).alias("in_base"))
     counts = uids.join(base, "uid", "left").groupBy("run_name").agg(

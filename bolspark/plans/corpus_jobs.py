@@ -30,10 +30,7 @@ def build_corpus_manifest(clips: DataFrame, durations: DataFrame, out_path: str,
         raise corpus.CorpusError("no split file has rows")
     manifest = corpus.build_manifest(clips, durations, include_other)
     corpus.write_manifest(manifest, out_path)
-    written = (spark.read.option("header", True).option("quote", '"').option("escape", '"')
-               .option("multiLine", True)
-               .schema("audio_path STRING, transcript STRING, speaker_id STRING, split STRING, "
-                       "domain STRING, language_mix STRING, duration_ms BIGINT").csv(out_path))
+    written = corpus.read_manifest(spark, out_path)
     for r in corpus.manifest_stats(written).orderBy("split").collect():  # one row per split
         print(f"{r['split']}: {r['rows']} rows, {r['hours'] or 0.0:.2f} h")
     return written
@@ -46,3 +43,11 @@ def corpus_manifest(spark: SparkSession, root: str, include_other: bool = False)
 
 def corpus_manifest_stats(spark: SparkSession, root: str) -> DataFrame:
     return corpus.manifest_stats(corpus.build_manifest(*_inputs(spark, root)))
+
+
+def written_corpus_manifest(spark: SparkSession, root: str, include_other: bool = False) -> DataFrame:
+    """The manifest as later jobs find it: written as CSV, then opened anew from its folder."""
+    folder = job_dir(spark, "corpus_manifest")
+    clips, durations = _inputs(spark, root)
+    corpus.write_manifest(corpus.build_manifest(clips, durations, include_other), folder)
+    return corpus.read_manifest(spark, folder)

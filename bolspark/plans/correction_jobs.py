@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bolspark.operators import correction as C
+from bolspark.operators.scoring import METRIC_COLUMNS
 from bolspark.session import job_dir, read_table
-from bolspark.sources import predictions_io
+from bolspark.sources import metric_docs, predictions_io
 
 DEFAULT_RUN = "lora_r16_e3"
 
@@ -34,28 +35,33 @@ def correction_prompts(spark: SparkSession, root: str, run_name: str = DEFAULT_R
 def correct_and_rescore(predictions: DataFrame, corrections: DataFrame, out_folder: str,
                         max_ratio: float = C.MAX_EDIT_RATIO) -> DataFrame:
     """Apply guarded responses, write the corrected predictions and one
-    correction metric document per run, return before/after scores."""
+    correction metric document per run, return all scores before and after."""
+    spark = predictions.sparkSession
     corrected = C.corrected_predictions(C.paired_corrections(predictions, corrections), max_ratio)
     cols = [*predictions_io.PREDICTION_COLUMNS, "prediction_before_llm"]
     corrected.select(*cols).write.mode("errorifexists").parquet(f"{out_folder}/predictions")
     # Scores read the written table: the guard ran once, lineage is cut here.
-    written = predictions.sparkSession.read.parquet(f"{out_folder}/predictions")
-    scores = C.before_after_scores(written)
+    scores = C.before_after_scores(spark.read.parquet(f"{out_folder}/predictions"))
     scores.write.mode("errorifexists").parquet(f"{out_folder}/scores")
-    result = predictions.sparkSession.read.parquet(f"{out_folder}/scores")
-    metric = F.struct(*[F.col(c) for c in ("wer", "cer", "exact_match", "num_samples")])
-    per_mode = (result.groupBy("run_name", "mode").agg(
+    result = spark.read.parquet(f"{out_folder}/scores")
+    metric = F.struct(*METRIC_COLUMNS, "num_samples")
+    per_mode = result.where("subset = 'all'").groupBy("run_name", "mode").agg(
         F.max(F.when(F.col("stage") == "before", metric)).alias("before"),
         F.max(F.when(F.col("stage") == "after", metric)).alias("after"),
-        F.max("delta_wer").alias("delta_wer")))
+        F.max("delta_wer").alias("delta_wer"))
     docs = per_mode.groupBy("run_name").agg(
         F.map_from_entries(F.collect_list(F.struct("mode", F.struct("before", "after", "delta_wer")))).alias("modes"))
-    (docs.select("run_name", F.concat(F.col("run_name"), F.lit(".json")).alias("file"),
-                 F.to_json(F.struct("run_name", "modes")).alias("body"))
-     .select("file", "body").write.mode("errorifexists").partitionBy("file").text(f"{out_folder}/metrics"))
+    metric_docs.write_documents(docs.select(F.concat("run_name", F.lit(".json")).alias("file"),
+                                            F.to_json(F.struct("run_name", "modes")).alias("body")), f"{out_folder}/metrics")
     return result
 
 
-def corrected_run_scores(spark: SparkSession, root: str) -> DataFrame:
+def correction_report(spark: SparkSession, root: str) -> DataFrame:
+    """Whether correction pays: all metrics before and after, overall and on the harder references."""
     return correct_and_rescore(read_table(spark, root, "predictions"), read_table(spark, root, "corrections"),
                                job_dir(spark, "correction"))
+
+
+def corrected_run_scores(spark: SparkSession, root: str) -> DataFrame:
+    return correction_report(spark, root).where("subset = 'all'").select(
+        "run_name", "mode", "stage", "wer", "cer", "exact_match", "num_samples", "delta_wer")

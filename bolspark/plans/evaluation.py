@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bolspark.operators import scoring
-from bolspark.session import job_dir, read_table
+from bolspark.session import job_dir, read_table, written
 from bolspark.sources import metric_docs, predictions_io
 
 
@@ -23,11 +23,11 @@ def evaluate(predictions: DataFrame, out_folder: str) -> DataFrame:
     spark = predictions.sparkSession
     metrics = scoring.group_metrics(scoring.scored_pairs(predictions))
     metrics.write.mode("errorifexists").parquet(f"{out_folder}/metrics_table")
-    written = spark.read.parquet(f"{out_folder}/metrics_table")
-    docs = metric_docs.build_documents(written, run_totals_with_checkpoint(predictions))
+    table = spark.read.parquet(f"{out_folder}/metrics_table")
+    docs = metric_docs.build_documents(table, run_totals_with_checkpoint(predictions))
     metric_docs.write_documents(docs, f"{out_folder}/metrics")
     predictions_io.write_predictions(predictions, f"{out_folder}/predictions")
-    return written
+    return table
 
 
 def evaluate_runs(spark: SparkSession, root: str) -> DataFrame:
@@ -38,7 +38,7 @@ def metric_documents_roundtrip(spark: SparkSession, root: str) -> DataFrame:
     """Write the documents, read them back, return indic WER per document."""
     predictions = read_table(spark, root, "predictions")
     folder = job_dir(spark, "metric_documents")
-    metrics = scoring.group_metrics(scoring.scored_pairs(predictions))
+    metrics = written(scoring.group_metrics(scoring.scored_pairs(predictions)), "metrics")
     docs = metric_docs.build_documents(metrics, run_totals_with_checkpoint(predictions))
     metric_docs.write_documents(docs, folder)
     back = metric_docs.parse_documents(metric_docs.read_documents(spark, folder))

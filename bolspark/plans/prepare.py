@@ -25,9 +25,9 @@ from bolspark.functions import text
 from bolspark.operators import manifest_ops as M
 from bolspark.operators.indexing import positional_index
 from bolspark.operators.sizing import broadcast_if_small, spread
-from bolspark.operators.speakers import drop_leakage, leakage_flags
+from bolspark.operators.speakers import drop_leakage, leakage_flags, prepared_speaker_overlap, with_speaker_roles
 from bolspark.session import job_dir, read_table, written
-from bolspark.sources import hub, prepared
+from bolspark.sources import audio, corpus, hub, prepared
 from bolspark.sources.specs import HUB_KIND, MANIFEST_KIND, is_enabled
 from bolspark.sources.specs import SOURCE_GATE_SQL as SPECS_GATE_SQL
 
@@ -151,6 +151,48 @@ def prepare_local_manifests(lines: DataFrame, specs: DataFrame) -> DataFrame:
     return _valid(standardized_manifest_lines(lines, specs))
 
 
+def prepare_checked_audio(lines: DataFrame, specs: DataFrame, folder: str, root: str = "file:///") -> DataFrame:
+    """Local manifest rows whose audio file exists, with its length.
+
+    A whole-file row also needs a file of allowed length; a length that can't
+    be read passes.  ``folder`` and ``root`` are where relative and absolute
+    paths start.
+    """
+    checked = audio.with_file_facts(prepare_local_manifests(lines, specs), folder, root)
+    length = F.col("file_seconds")
+    return checked.where(F.col("file_exists") & (F.col("end_seconds").isNotNull() | length.isNull() | M.in_bounds(length))
+                         ).drop("file_exists")
+
+
+def prepare_unsplit_source(table: DataFrame, specs: DataFrame, source_id: str) -> DataFrame:
+    """Prepared rows of a source that has no split column: each speaker gets one role.
+
+    The source's spec names the columns to read.  ``table`` also holds
+    ``length_seconds``; rows of unknown length pass.
+    """
+    spec = specs.where(F.col("id") == source_id).first()
+    if spec is None:
+        raise ValueError(f"unknown source: {source_id}")
+    used = {setting: next((c for c in (spec[setting], default) if c in table.columns), None)
+            for setting, default in DEFAULT_COLUMNS.items()}
+    for setting in ("text_column", "audio_column"):
+        if used[setting] is None:
+            raise ValueError(f"source {source_id}: no {setting} among {table.columns}")
+    speaker = F.col(used["speaker_column"]) if used["speaker_column"] else F.lit(None).cast("string")
+    rows = table.select(F.lit(source_id).alias("source"), speaker.alias("speaker_id"), "length_seconds",
+                        F.col(used["audio_column"]).alias("path"), F.col(used["text_column"]).alias("text"))
+    numbered = positional_index(with_speaker_roles(rows), ["role"], ["path"])
+    place = F.when(F.col("path").startswith("/"), F.col("path")).otherwise(
+        F.concat(F.lit(f"{spec['path']}/" if spec["path"] else ""), F.col("path")))
+    std = numbered.where(F.col("length_seconds").isNull() | M.in_bounds(F.col("length_seconds"))).select(
+        *_standard(F.concat_ws("-", "source", "role", F.col("idx").cast("string")), F.col("source"), F.col("role"),
+                   F.col("role"), M.speaker_or_unknown(F.col("speaker_id")), place, F.lit(0.0),
+                   F.lit(None).cast("double"), text.light_cleanup(F.col("text"))),
+        F.lit(spec["domain"] or source_id).alias("domain"), F.lit(spec["access_note"] or "").alias("access_note"))
+    std = std.withColumn("transcript_indic", text.indic_rules(F.col("transcript_raw")))
+    return std.where(~text.is_blank(F.col("transcript_indic"))).select(*prepared.PREPARED_COLUMNS)
+
+
 def prepare_hub_sources(hub_rows: DataFrame, specs: DataFrame, *more: str) -> DataFrame:
     """Valid rows of the hub sources; ``more`` may name ``row_index``, which leads back to the decoded audio."""
     return _valid(standardized_hub_rows(hub_rows, specs), *more)
@@ -280,6 +322,26 @@ def prepared_split(spark: SparkSession, root: str, split: str = "test") -> DataF
     return prepared.read_prepared_split(spark, out, split)
 
 
+def shared_speakers(spark: SparkSession, root: str) -> DataFrame:
+    """Speakers of the committed dataset in more than one role; those of train break the leakage law and are logged."""
+    out = job_dir(spark, "prepared")
+    prepare_dataset(*_tables(spark, root), out)
+    shared = written(prepared_speaker_overlap(prepared.read_prepared(spark, out)), "shared-speakers")
+    broken = shared.where("train_rows > 0").count()
+    if broken:
+        LOG.warning("%d speakers of the training rows are also in dev or test", broken)
+    return shared
+
+
+def unsplit_source_rows(spark: SparkSession, root: str, source_id: str = "corpus_tsv_hi") -> DataFrame:
+    """A corpus export prepared by speaker, whatever split files its clips came from."""
+    clips = read_table(spark, root, "corpus_clips")
+    lengths = corpus.latest_durations(read_table(spark, root, "clip_durations"))
+    table = clips.join(lengths, clips["path"] == lengths["clip"], "left").withColumn(
+        "length_seconds", F.col("duration_ms") / 1000.0)
+    return prepare_unsplit_source(table, read_table(spark, root, "source_specs"), source_id)
+
+
 def evaluation_head(spark: SparkSession, root: str, split: str = "test", n: int = 64) -> DataFrame:
     rows = prepared_split(spark, root, split)
     return eval_head(rows, n).select("uid", "dataset", "speaker_id", "audio", "transcript_indic",
@@ -370,3 +432,32 @@ EVAL_HEAD_SQL = f"""
 SELECT uid, dataset, speaker_id, audio, transcript_indic, transcript_raw FROM ({PREPARED_SPLIT_READ_SQL})
 ORDER BY dataset, TRY_CAST(regexp_extract(uid, '[^-]*$', 0) AS BIGINT), uid LIMIT 64
 """
+
+SHARED_SPEAKERS_SQL = f"""
+SELECT dataset, speaker_id, count(*) FILTER (WHERE split = 'train') AS train_rows,
+       count(*) FILTER (WHERE split = 'dev') AS dev_rows, count(*) FILTER (WHERE split = 'test') AS test_rows
+FROM ({PREPARE_DATASET_SQL}) WHERE speaker_id <> 'unknown'
+GROUP BY dataset, speaker_id HAVING count(DISTINCT split) > 1
+"""
+
+UNSPLIT_SOURCE_SQL = f"""
+WITH sp AS (SELECT spk, row_number() OVER (ORDER BY md5(spk || ':1337'), spk) AS rank, count(*) OVER () AS n
+            FROM (SELECT DISTINCT coalesce(client_id, 'unknown') AS spk FROM corpus_clips)),
+r AS (SELECT c.*, CASE WHEN n < 3 THEN 'train' WHEN client_id IS NULL THEN 'test'
+                       WHEN rank <= greatest(1, floor(0.9::DOUBLE * n)) THEN 'train'
+                       WHEN rank <= greatest(greatest(1, floor(0.9::DOUBLE * n)) + 1, floor(0.95::DOUBLE * n)) THEN 'dev'
+                       ELSE 'test' END AS role
+      FROM corpus_clips c JOIN sp ON spk = coalesce(client_id, 'unknown')),
+i AS (SELECT *, row_number() OVER (PARTITION BY role ORDER BY path) - 1 AS idx FROM r),
+x AS (SELECT s.id || '-' || role || '-' || idx AS uid, s.id AS dataset, role AS split, role AS source_split,
+             coalesce(nullif(client_id, ''), 'unknown') AS speaker_id,
+             CASE WHEN starts_with(i.path, '/') THEN i.path ELSE s.path || '/' || i.path END AS audio,
+             0.0 AS start_seconds, NULL::DOUBLE AS end_seconds,
+             {text.RAW_FORM_SQL.replace("{x}", "sentence")} AS transcript_raw,
+             {text.INDIC_FORM_SQL.replace("{x}", "sentence")} AS transcript_indic,
+             coalesce(s.domain, s.id) AS domain, coalesce(s.access_note, '') AS access_note, duration_ms / 1000.0 AS length
+      FROM i JOIN source_specs s ON s.id = 'corpus_tsv_hi'
+      LEFT JOIN (SELECT path, duration_ms FROM ({corpus.DURATION_LOOKUP_SQL})) d ON d.path = i.path)
+SELECT * EXCLUDE (length) FROM x
+WHERE {text.NOT_BLANK_SQL.replace("{x}", "transcript_indic")} AND (length IS NULL OR length BETWEEN 0.2 AND 30.0)
+"""

@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bolspark.operators import scoring
+from bolspark.operators import confusions, paired_runs, scoring
+from bolspark.operators.sizing import spread
 from bolspark.session import read_table
 
 
@@ -62,6 +63,15 @@ def number_token_frequencies(spark: SparkSession, root: str) -> DataFrame:
     return scoring.number_tokens(scoring.normalised_pairs(pairs))
 
 
+def word_confusion_counts(spark: SparkSession, root: str) -> DataFrame:
+    pairs = scoring.score_reference(spread(read_table(spark, root, "predictions")))
+    return confusions.word_confusions(scoring.normalised_pairs(pairs))
+
+
+def paired_comparison(spark: SparkSession, root: str, base_run: str = "base_zero_shot") -> DataFrame:
+    return paired_runs.paired_run_comparison(read_table(spark, root, "predictions"), base_run)
+
+
 def run_metrics(spark: SparkSession, root: str) -> DataFrame:
     """Metrics per run, split, mode and dataset plus each run's 'overall'."""
     return scoring.group_metrics(_scored(spark, root))

@@ -7,11 +7,13 @@ builder turns it into a local manifest with the standard manifest columns.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bolspark.functions import text
-from bolspark.sources.files import path_exists
+from bolspark.sources.files import finished, path_exists
 
 SPLIT_FILES = {"train.tsv": "train", "dev.tsv": "dev", "test.tsv": "test"}
 OTHER_FILE = "other.tsv"
@@ -19,24 +21,39 @@ CLIP_PREFIX = "../hi/clips/"
 CORPUS_DOMAIN = "common_voice_official"
 CORPUS_LANGUAGE = "hindi"
 REQUIRED_COLUMNS = ("path", "sentence")
-CLIP_SCHEMA = "path STRING, sentence STRING, client_id STRING"
+DURATION_FILE = "clip_durations.tsv"
+MANIFEST_SCHEMA = ("audio_path STRING, transcript STRING, speaker_id STRING, split STRING, domain STRING, "
+                   "language_mix STRING, duration_ms BIGINT")
 
 
 class CorpusError(RuntimeError):
     """The corpus export cannot be turned into a manifest."""
 
 
+def exact_text(reader_or_writer, sep: str = ","):
+    """Options under which a delimited file gives back every text as it was:
+    quotes are doubled, line breaks quoted, outer blanks and '' kept."""
+    return reader_or_writer.options(sep=sep, header=True, quote='"', escape='"', ignoreLeadingWhiteSpace=False,
+                                    ignoreTrailingWhiteSpace=False)
+
+
+def tab_separated(reader_or_writer):
+    return exact_text(reader_or_writer, sep="\t")
+
+
 def read_split_tsv(spark: SparkSession, folder: str, names=(*SPLIT_FILES, OTHER_FILE)) -> DataFrame:
     """Scan the split TSV files of an export folder (missing files skipped).
 
-    Every column is read as text; the file name becomes ``tsv_file``.
+    Every column is read as text; the file name becomes ``tsv_file``.  Texts
+    may hold quoted line breaks, so a file is read by one task; a large split
+    can be a folder of that name with several files in it.
     """
     frames = []
     for name in names:
         path = f"{folder.rstrip('/')}/{name}"
         if not path_exists(spark, path):
             continue
-        df = spark.read.csv(path, sep="\t", header=True, quote='"', escape='"')
+        df = tab_separated(spark.read).options(multiLine=True, mode="FAILFAST", nullValue=None).csv(path)
         missing = [c for c in REQUIRED_COLUMNS if c not in df.columns]
         if missing:
             raise CorpusError(f"{name} lacks required columns {missing}")
@@ -51,6 +68,26 @@ def read_split_tsv(spark: SparkSession, folder: str, names=(*SPLIT_FILES, OTHER_
     return out
 
 
+def read_clip_durations(spark: SparkSession, folder: str) -> DataFrame:
+    """``clip, duration_ms, line_no`` of the duration file; ``line_no`` only sorts as the lines do.
+
+    A line's place is its file, its block and its order in the block, so large
+    files are read by many tasks.
+    """
+    lines = tab_separated(spark.read).options(mode="FAILFAST").csv(f"{folder.rstrip('/')}/{DURATION_FILE}")
+    place = F.struct("_metadata.file_name", "_metadata.file_block_start", F.monotonically_increasing_id().alias("row"))
+    return lines.select("clip", F.col("`duration[ms]`").cast("long").alias("duration_ms"), place.alias("line_no"))
+
+
+def read_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Clips of all split files with their durations, from the files of an export folder."""
+    clips = read_split_tsv(spark, folder).select(
+        "path", "tsv_file", F.coalesce("sentence", F.lit("")).alias("sentence"),
+        F.when(F.col("client_id") != "", F.col("client_id")).otherwise("unknown").alias("client_id"))
+    durations = latest_durations(read_clip_durations(spark, folder)).withColumnRenamed("clip", "path")
+    return clips.join(durations, "path", "left")
+
+
 def latest_durations(durations: DataFrame) -> DataFrame:
     """One duration per clip: the line with the largest line number wins.
 
@@ -108,11 +145,18 @@ def manifest_stats(manifest: DataFrame) -> DataFrame:
         F.bround(F.sum("duration_ms") / 3600000.0, 2).alias("hours"))
 
 
-def write_manifest(manifest: DataFrame, path: str) -> None:
-    """CSV part files with header under ``path``."""
-    (manifest.write.mode("errorifexists").option("header", True)
-     .option("quote", '"').option("escape", '"')
-     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
+def write_manifest(manifest: DataFrame, root: str) -> None:
+    """CSV files with a header in a new version folder under ``root``, which replaces earlier versions for readers."""
+    exact_text(manifest.write.mode("errorifexists")).csv(f"{root.rstrip('/')}/version={time.time_ns():020d}")
+
+
+def read_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """The newest completely written manifest under ``root``."""
+    versions = finished(spark, f"{root.rstrip('/')}/version=*")
+    if not versions:
+        raise CorpusError(f"no manifest was written under {root}")
+    return exact_text(spark.read.schema(MANIFEST_SCHEMA)).options(
+        multiLine=True, mode="FAILFAST", nullValue=None).csv(versions[-1])
 
 
 # --------------------------------------------------------------------------

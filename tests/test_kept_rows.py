@@ -77,9 +77,8 @@ def test_correction_of_repeated_uid(spark):
 
 def test_any_audio_file_by_either_path(spark, tmp_path):
     (tmp_path / "a.flac").write_bytes(b"made up")
-    files = audio.list_audio(spark, str(tmp_path))
     rows = spark.createDataFrame([("a.flac",), (str(tmp_path / "a.flac"),), ("b.wav",)], "audio string")
-    assert audio.existing_audio(rows, files).count() == 2
+    assert audio.existing_audio(rows, str(tmp_path)).count() == 2
 
 
 def test_source_names_its_own_columns(spark, small):
