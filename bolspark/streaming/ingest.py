@@ -53,19 +53,26 @@ def ingest_batch(lines: DataFrame) -> DataFrame:
 
 def _write_epoch(out_root: str):
     def write(batch: DataFrame, epoch_id: int) -> None:
-        classified = classify(batch)
+        classified = classify(batch).persist()  # both writes read it
         write_epoch(classified.where(F.col("status") == "ok").select(
             *M.LINE_KEY, "source", "role", M.speaker_or_unknown(F.col("speaker_id")).alias("speaker_id"),
             "audio", F.col("start").alias("start_seconds"), F.col("end").alias("end_seconds"),
             "transcript_raw", "transcript_indic"), f"{out_root}/standardized", epoch_id)
         write_epoch(classified.where(F.col("status") == "quarantined").select(
             *M.LINE_KEY, "reason", "split", "audio_path", "speaker_id"), f"{out_root}/quarantine", epoch_id)
+        classified.unpersist()
     return write
 
 
 def start_ingest(spark: SparkSession, source_folder: str, schema, out_root: str, checkpoint: str,
                  available_now: bool = True):
-    """Start the ingestion query over files arriving in ``source_folder``."""
+    """Start the ingestion query over files arriving in ``source_folder``.
+
+    The keys of all lines seen are kept as state, on the executors' disks, so
+    that a line sent again is dropped however late it comes.
+    """
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass",
+                   "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
     stream = (spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(source_folder)
               .dropDuplicates(list(M.LINE_KEY)))
     writer = (stream.writeStream.foreachBatch(_write_epoch(out_root))
