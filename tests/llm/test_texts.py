@@ -95,6 +95,23 @@ def test_text_shared_by_pages_of_a_host_goes(spark):
     assert {r.url: r.text for r in got} == {f"http://h/{i}": f"own{i} words of page{i}" for i in range(4)}
 
 
+def test_article_elements_do_not_decide_alone(spark):
+    notice = "sign up today to get all our stories by mail"  # made-up pages
+    pages = [(f"http://h/{i}", f"<div>the story{i} told</div><article>of another teaser{i}</article><article>{notice}</article>")
+             for i in range(3)]
+    got = page_text.extract_text(spark.createDataFrame(pages, "url string, html string")).collect()
+    assert {r.url: r.text for r in got} == {f"http://h/{i}": f"the story{i} told\nof another teaser{i}" for i in range(3)}
+
+
+def test_shared_text_is_found_on_large_hosts_and_equal_pages_count_once(spark):
+    section = "this notice stands on just two pages of the whole large host"  # made-up pages
+    own = {i: " ".join(f"w{i}x{k}" for k in range(9)) for i in range(1200)}
+    pages = [(f"http://h/{i}", f"<p>{own[i]}</p>" + f"<p>{section}</p>" * (i in (3, 700))) for i in own]
+    pages.append(("http://h/again", pages[5][1]))
+    got = {r.url: r.text for r in page_text.extract_text(spark.createDataFrame(pages, "url string, html string")).collect()}
+    assert got == {f"http://h/{i}": text for i, text in own.items()} | {"http://h/again": own[5]}
+
+
 def test_language_of_held_out_texts(spark):
     rng = random.Random(6)
     letters = {"aa": "abcdefgh", "bb": "stuvwxyz", "cc": "अआइईउऊएऐ"}  # made-up languages
