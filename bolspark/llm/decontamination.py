@@ -53,17 +53,18 @@ def _fingerprints(texts: DataFrame, width: int) -> DataFrame:
         "id", "start", "least", *[F.expr(f"get(groups, start + {k})").alias(f"g{n}") for n, k in enumerate(cover)])
 
 
-def find_benchmark_passages(docs: DataFrame, items: DataFrame, width: int = 10) -> DataFrame:
+def find_benchmark_passages(docs: DataFrame, items: DataFrame, width: int = 10, short_items: bool = True) -> DataFrame:
     """``row_key, n_hit, items``: documents that hold a window of ``items(item_id, text)``.
 
     A window is ``width`` consecutive words of an item; an item of fewer
-    words, but at least one, is a single window.  ``n_hit`` counts the document's words inside any occurrence of
+    words, but at least one, is a single window, or none without
+    ``short_items``.  ``n_hit`` counts the document's words inside any occurrence of
     a window, ``items`` lists the items whose windows occur.  ``docs`` needs ``row_key`` and
     ``text``.  Null texts have no words; repeated items are listed once.
     """
     items = written(items.select(F.col("item_id").alias("id"), F.array_remove(words_of(F.col("text")), "").alias("words"))
                     .where("size(words) > 0"), "benchmark-words")
-    shorter = [r[0] for r in items.where(F.size("words") < width).select(F.size("words")).distinct().collect()]
+    shorter = [r[0] for r in items.where(F.size("words") < width).select(F.size("words")).distinct().collect()] if short_items else []
     words = docs.select(F.col("row_key").alias("id"), words_of(F.col("text")).alias("words"))
     found = []
     for length in [width, *sorted(shorter)]:

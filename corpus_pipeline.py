@@ -48,9 +48,13 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables: str) ->
 
 
 def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Drop documents that hold ten or more consecutive words of a ``benchmark`` item."""
+    """Drop documents that hold ten or more consecutive words of a ``benchmark`` item.
+
+    Shorter items drop nothing: their words also stand in texts that have nothing to do with them.
+    """
     keyed = docs.withColumn("row_key", F.xxhash64("doc_id", "text"))
-    found = find_benchmark_passages(keyed.select("row_key", "text"), read_table(spark, tables, "benchmark"))
+    found = find_benchmark_passages(keyed.select("row_key", "text"), read_table(spark, tables, "benchmark"),
+                                    width=10, short_items=False)
     return keyed.join(written(found.select("row_key"), "benchmark-documents"), "row_key", "left_anti").select(docs.columns)
 
 

@@ -33,3 +33,11 @@ def test_each_stage_takes_effect(spark, tmp_path):
         assert decoded(i) == texts[i] and got[i].n_tokens == len(got[i].ids)
     for i in (40, 41):
         assert decoded(i) == texts[i][:50] + texts[i][110:]
+
+
+def test_short_benchmark_items_drop_no_document(spark, tmp_path):
+    item = "one two three four five six seven eight nine ten"
+    docs = spark.createDataFrame([(1, "yes it is", "aa", "s", 9), (2, f"so {item} yes", "aa", "s", 9)], DOCS)
+    spark.createDataFrame([("q1", "Yes"), ("q2", item)], "item_id string, text string").write.parquet(
+        str(tmp_path / "benchmark.parquet"))
+    assert [r.doc_id for r in corpus_pipeline.drop_benchmark_texts(spark, docs, str(tmp_path)).collect()] == [1]
