@@ -1,14 +1,17 @@
 """Find licence notices in texts with an ordered list of signatures.
 
-Signatures are regular expressions over the lower-case words of a text.  They
-are built from a list of licences and the forms in which texts refer to them,
-a few hundred in all.  A signature is tried only on texts that contain its
-keyword.  Where detections overlap, one that lies inside another gives way;
-of two equal places the earlier signature wins.
+Signatures are regular expressions over the lower-case words of a text:
+licence names, short forms such as ``gplv3``, SPDX identifiers, addresses of
+licence texts, and sentences that stand in one licence only.  Words around a
+name ("licensed under ..") make a finding surer.  A signature is tried only on
+texts that contain its keyword.  Where detections overlap, one that lies
+inside another gives way; of two equal places the earlier signature wins.
 """
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -56,9 +59,63 @@ LICENSES = [
     ("public-domain", "domain", "public domain"),
     ("reserved", "reserved", "(?:all|some) rights reserved"),
 ]
+#: Short forms: label, keyword and pattern.
+SHORT_FORMS = [
+    *[(name, f"{name}{v}", f"{name}{v}") for name in ("gpl", "lgpl", "agpl") for v in ("v1", "v2", "v3", "2", "3")],
+    ("apache", "apache", "apache v?[12] [01]"),
+    ("apache", "apache2", "apache2"),
+    ("apache", "asl", "asl 2 0"),
+    ("mit", "mit", "mit licen[sc]ed"),
+    ("mpl", "mpl", "mpl v?[12] [01]"),
+    ("mpl", "mplv2", "mplv2"),
+    ("epl", "epl", "epl v?[12] 0"),
+    ("eupl", "eupl", "eupl"),
+    ("cddl", "cddl", "cddl"),
+    ("ofl", "ofl", "ofl 1 [01]"),
+    ("odbl", "odbl", "odbl"),
+    ("gfdl", "gfdl", "gfdl"),
+]
+#: SPDX identifiers, without the version at their end.
+SPDX = [
+    ("mit", "mit(?: 0)?"), ("apache", "apache"), ("bsd", "(?:0bsd|bsd [0-4] clause)"), ("gpl", "gpl"), ("lgpl", "lgpl"),
+    ("agpl", "agpl"), ("mpl", "mpl"), ("epl", "epl"), ("eupl", "eupl"), ("cddl", "cddl"), ("isc", "isc"), ("zlib", "zlib"),
+    ("boost", "bsl"), ("artistic", "artistic"), ("unlicense", "unlicense"), ("ofl", "ofl"), ("odbl", "odbl"), ("gfdl", "gfdl"),
+    ("cc0", "cc0"), ("cc-by", "cc by"), ("cc-by-sa", "cc by sa"), ("cc-by-nd", "cc by nd"), ("cc-by-nc", "cc by nc"),
+    ("cc-by-nc-sa", "cc by nc sa"), ("cc-by-nc-nd", "cc by nc nd"),
+]
+#: Addresses of licence texts: label, keyword and pattern.
+ADDRESSES = [
+    *[(f"cc-{kind.replace(' ', '-')}", "creativecommons", f"creativecommons org licen[sc]es {kind}")
+      for kind in ("by", "by sa", "by nd", "by nc", "by nc sa", "by nc nd")],
+    ("cc0", "creativecommons", "creativecommons org publicdomain zero"),
+    ("apache", "apache", "apache org licenses license"),
+    *[(name, "gnu", f"gnu org (?:licenses|copyleft) (?:old licenses )?{at}")
+      for name, at in (("gpl", "gpl"), ("lgpl", "lgpl"), ("agpl", "agpl"), ("gfdl", "fdl"))],
+    ("mit", "opensource", "opensource org licen[sc]es? mit"),
+    ("bsd", "opensource", "opensource org licen[sc]es? bsd"),
+    ("mpl", "mozilla", "mozilla org mpl"),
+]
+#: Sentences of licence texts and of the notices they ask for: label, the words that serve as keyword, and what may follow.
+SENTENCES = [
+    ("mit", "permission is hereby granted free of charge", ""),
+    ("boost", "permission is hereby granted free of charge", " to any person or organization obtaining a copy"),
+    ("ofl", "permission is hereby granted free of charge", " to any person obtaining a copy of the font software"),
+    ("isc", "permission to use copy modify and", "(?: or)? distribute this software for any purpose with or without fee"),
+    ("bsd", "redistribution and use in source and binary forms", ""),
+    ("apache", "you may not use this file except in compliance with the license", ""),
+    ("zlib", "altered source versions must be plainly marked as such", ""),
+    ("unlicense", "this is free and unencumbered software released into the public domain", ""),
+    ("gpl", "this program is free software you can redistribute it and or modify it", ""),
+    ("lgpl", "designed to work with the library by being compiled or linked with it", ""),
+    ("agpl", "all users interacting with it remotely through a computer network", ""),
+    ("mpl", "if a copy of the mpl was not distributed with this file", ""),
+    ("epl", "this program and the accompanying materials are made available under", ""),
+    ("artistic", "state the conditions under which a package may be copied", ""),
+    ("gfdl", "permission is granted to copy distribute and or modify this document", ""),
+    ("cc0", "waived all copyright and related or neighboring rights", ""),
+]
 #: Ways to refer to a licence, surest first: pattern around its name and confidence.
 FORMS = [
-    ("spdx licen[sc]e identifier {}", 1.0),
     ("(?:is |are )?(?:dual )?licen[sc]ed under (?:the )?(?:terms of the )?{}", 1.0),
     ("(?:released|distributed|published|available|provided) under (?:the )?(?:terms of the )?{}", 0.9),
     ("subject to (?:the )?(?:terms of the )?{}", 0.9),
@@ -70,8 +127,15 @@ FORMS = [
 
 def signatures() -> list[tuple[int, str, str, str, float]]:
     """All signatures in order: number, label, keyword, pattern, confidence."""
-    rows = [(label, keyword, form.format(f"(?:{name})") + "(?: (?:version |v)?[0-9]+(?: [0-9]+)?)?", sure)
-            for form, sure in FORMS for label, keyword, name in LICENSES]
+    version = "(?: (?:version |v)?[0-9]+(?: [0-9]+)?)?"
+    # An identifier may also stand further on in an expression such as "MIT OR Apache-2.0".
+    tag = "spdx licen[sc]e identifier"
+    rows = [(label, "spdx", f"{start}{name}{version}(?: only| or later)?", 1.0) for label, name in SPDX
+            for start in (f"{tag} ", f"(?<=(?:{tag}) [a-z0-9 ]{{1,60}} )(?:or|and) ")]
+    rows += [(label, start, start + rest, 1.0) for label, start, rest in SENTENCES]
+    rows += [(label, keyword, pattern, 0.9) for label, keyword, pattern in ADDRESSES]
+    rows += [(label, keyword, form.format(f"(?:{name})") + version, sure)
+             for form, sure in FORMS for label, keyword, name in [*LICENSES, *SHORT_FORMS]]
     return [(number, label, keyword, f" {pattern}(?= )", sure) for number, (label, keyword, pattern, sure) in enumerate(rows)]
 
 
@@ -123,13 +187,16 @@ def _signature_findings(texts: DataFrame) -> DataFrame:
     """``_row, _labels, _sure`` from the signatures that hold in each text of ``texts(_row, _words)``."""
     rules = signatures()
     keywords = list(dict.fromkeys(r[2] for r in rules))
-    by_keyword = F.create_map(*[F.lit(x) if isinstance(x, str) else x for k in keywords for x in (
-        k, F.array(*[F.struct(F.lit(n).alias("number"), F.lit(label).alias("label"), F.lit(pattern).alias("pattern"),
-                              F.lit(sure).alias("sure")) for n, label, key, pattern, sure in rules if key == k]))])
+    # A table made once: as an expression the signatures could be read anew for each text.
+    listed = json.dumps([{"_key": key, "_rule": {"number": n, "label": label, "pattern": pattern, "sure": sure}}
+                         for n, label, key, pattern, sure in rules])
+    table = texts.sparkSession.range(1).select(F.inline(F.from_json(F.lit(listed), (
+        "array<struct<_key: string, _rule: struct<number: int, label: string, pattern: string, sure: double>>>"))))
+    names = ", ".join(f"'{k}'" for k in keywords)
     gated = texts.where(F.col("_words").rlike(f" (?:{'|'.join(keywords)}) ")).withColumn(
-        "_keys", F.array_compact(F.array(*[F.when(F.col("_words").contains(f" {k} "), k) for k in keywords])))
-    tried = gated.select("_row", "_words", F.explode("_keys").alias("_key")).select(
-        "_row", "_words", F.explode(by_keyword[F.col("_key")]).alias("_rule")).where(F.expr("rlike(_words, _rule.pattern)"))
+        "_keys", F.expr(f"filter(array({names}), k -> contains(_words, concat(' ', k, ' ')))"))
+    tried = gated.select("_row", "_words", F.explode("_keys").alias("_key")).join(F.broadcast(table), "_key").where(
+        F.expr("rlike(_words, _rule.pattern)"))
     # Character places of all matches: what stands before a match, and the match, alternate.
     places = tried.select("_row", "_rule", F.posexplode(F.expr(
         "zip_with(split(_words, _rule.pattern), regexp_extract_all(_words, _rule.pattern, 0), "

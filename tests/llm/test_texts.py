@@ -33,6 +33,24 @@ def test_longer_licence_name_wins(spark):
     assert {r.doc_id: r.labels for r in license_scan.scan_licenses(rows).collect()} == {1: "mit", 2: "lgpl"}
 
 
+def test_each_signature_finds_its_licence(spark):
+    texts = {
+        "SPDX-License-Identifier: MIT": "mit", "SPDX-License-Identifier: Apache-2.0": "apache", "under GPLv3": "gpl",
+        "SPDX-License-Identifier: Apache-2.0 OR MIT": "apache,mit", "the LGPLv2.1 holds": "lgpl", "(Apache-2.0)": "apache",
+        "SPDX-License-Identifier: CC-BY-NC-SA-4.0": "cc-by,cc-by-nc-sa", "Permission is hereby granted, free of charge": "mit",
+        "Redistribution and use in source and binary forms, with or without": "bsd",
+        "https://creativecommons.org/licenses/by-sa/4.0/": "cc-by-sa", "the gplv of a commit": ""}
+    for label, start, rest in license_scan.SENTENCES:
+        texts[start + rest.replace("(?: or)?", " or")] = label
+    for label, _, pattern in license_scan.SHORT_FORMS:
+        texts["see " + re.sub(r"\[(.)[^]]*\]", r"\1", pattern.replace("v?", ""))] = label
+    for label, name in license_scan.SPDX:
+        plain = name.replace("(?: 0)?", "").replace("(?:0bsd|bsd [0-4] clause)", "BSD-3-Clause")
+        texts[f"x SPDX-License-Identifier: {plain}"] = ",".join(sorted({label} | ({"cc-by"} if "cc by" in name else set())))
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.text: r.labels for r in license_scan.scan_licenses(rows).collect()} == texts
+
+
 def test_text_statistics(spark):
     rng = random.Random(4)
     texts = ODD + [" ".join(rng.choices(["a", "b", "#c", "é\n", "D\n"], k=rng.randrange(60))) for _ in range(80)]
