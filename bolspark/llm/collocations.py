@@ -8,8 +8,8 @@ two parts do.
 words and word pairs, a second one the phrases of three and four words all of
 whose pairs are frequent.  Only hashes are counted; which pairs are frequent
 is told to the tasks by a bit filter of fixed size, whose errors let some more
-phrases be counted but lose none.  A third pass reads the words of those that
-turned out frequent.
+phrases be counted but lose none.  With each count goes one text that holds the
+phrase, and a third pass reads the words of each frequent phrase there.
 
 *Branch and bound.*  The count of a phrase limits the score of everything that
 begins with it: no such phrase is more frequent, while the first word stays as
@@ -37,7 +37,7 @@ LONGEST = 4
 FILTER_BITS = 26
 
 #: Hashes that a task gathers before it counts them.
-_HELD = 1 << 23
+_HELD = 1 << 22
 #: Best phrases examined first, as a multiple of the number wanted.
 _FIRST_LOOK = 4
 
@@ -49,11 +49,11 @@ _MARKS[[ord(c) for c in ".,;:!?\n\v\f\r"]] = _BREAK
 class Phrases:
     """Runs of words within one piece of text, for consecutive rows of a batch."""
 
-    def __init__(self, data: np.ndarray, offsets: np.ndarray, languages: np.ndarray):
+    def __init__(self, data: np.ndarray, offsets: np.ndarray, languages: np.ndarray, docs: np.ndarray):
         self.data = _MARKS[data]
         self.words = WordChunk(self.data, offsets, lower=True)
         self.piece = np.cumsum(self.data == _BREAK)[self.words.start]
-        self.language = np.repeat(languages, np.diff(self.words.first))
+        self.language, self.doc = (np.repeat(c, np.diff(self.words.first)) for c in (languages, docs))
 
     def pairs(self) -> np.ndarray:
         """First words of all pairs."""
@@ -80,51 +80,64 @@ class Phrases:
 def _phrases(batch: pa.RecordBatch) -> Iterator[tuple[int, Phrases]]:
     """The words of a batch by chunks of about ``CHUNK_BYTES``, each with its first row."""
     data, offsets = text_column(batch, "text")
-    languages = batch.column("key").to_numpy().view(np.uint64)
+    languages, docs = (batch.column(c).to_numpy().view(np.uint64) for c in ("key", "doc"))
     a = 0
     while a < batch.num_rows:
         b = min(batch.num_rows, max(a + 1, int(np.searchsorted(offsets, offsets[a] + CHUNK_BYTES, "right")) - 1))
         if offsets[b] > offsets[a]:
-            yield a, Phrases(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a], languages[a:b])
+            yield a, Phrases(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a], languages[a:b], docs[a:b])
         a = b
 
 
 class KeyFilter:
-    """Tells which keys may be in a set; a fixed number of bits, never wrong about members."""
+    """Tells which keys may be in a set; a fixed number of bits, never wrong about members.
 
-    def __init__(self, keys: DataFrame):
-        bit = F.shiftrightunsigned("key", 64 - FILTER_BITS)
-        cells = keys.select(F.shiftright(bit, 6).alias("cell"), (bit % 64).cast("int").alias("bit")) \
+    A member has one bit named by the key's high bits and one by its low bits.
+    """
+
+    def __init__(self, keys: DataFrame, key: Column):
+        bits = F.array(F.shiftrightunsigned(key, 64 - FILTER_BITS), key.bitwiseAND(F.lit((1 << FILTER_BITS) - 1)))
+        cells = keys.select(F.explode(bits).alias("bit")) \
+            .select(F.shiftright("bit", 6).alias("cell"), (F.col("bit") % 64).cast("int").alias("bit")) \
             .groupBy("cell").agg(F.bit_or(F.expr("shiftleft(1L, bit)")).alias("bits")).toArrow()
         self.bits = np.zeros(1 << FILTER_BITS - 6, np.uint64)
         self.bits[cells["cell"].to_numpy()] = cells["bits"].to_numpy().view(np.uint64)
 
-    def __call__(self, keys: np.ndarray) -> np.ndarray:
-        bit = keys >> np.uint64(64 - FILTER_BITS)
+    def _holds(self, bit: np.ndarray) -> np.ndarray:
         return (self.bits[(bit >> np.uint64(6)).astype(np.int64)] >> (bit & np.uint64(63)) & np.uint64(1)).astype(bool)
 
+    def __call__(self, keys: np.ndarray) -> np.ndarray:
+        held = self._holds(keys >> np.uint64(64 - FILTER_BITS))
+        held[held] = self._holds(keys[held] & np.uint64((1 << FILTER_BITS) - 1))
+        return held
+
 
 def _frequent(texts: DataFrame, find, least: int) -> DataFrame:
-    """``key, n`` of the keys that ``find`` yields for the texts at least ``least`` times."""
+    """``key, n, doc`` of the phrases that ``find`` yields at least ``least`` times; ``doc`` is a text with one."""
 
     def totals(held):
-        keys, n = np.unique(np.concatenate(held), return_counts=True)
-        return pa.record_batch([pa.array(keys.view(np.int64)), pa.array(n)], ["key", "n"])
+        keys, docs = map(np.concatenate, zip(*held))
+        order = np.argsort(keys)
+        keys = keys[order]
+        first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+        columns = keys[first].view(np.int64), np.diff(np.append(first, len(keys))), docs[order[first]].view(np.int64)
+        return pa.record_batch([pa.array(c) for c in columns], ["key", "n", "doc"])
 
     def count(batches):
         held, size = [], 0
         for batch in batches:
             for _, phrases in _phrases(batch):
-                for keys in find(phrases):
-                    held.append(keys)
-                    size += len(keys)
+                for words, start in find(phrases):
+                    held.append((phrases.keys(start, words), phrases.doc[start]))
+                    size += len(start)
                 if size >= _HELD:
                     yield totals(held)
                     held, size = [], 0
         if size:
             yield totals(held)
 
-    counted = texts.mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+    counted = texts.mapInArrow(count, "key long, n long, doc long").groupBy("key").agg(
+        F.sum("n").alias("n"), F.min("doc").alias("doc"))
     return written(counted.where(F.col("n") >= least), "phrase-counts")
 
 
@@ -132,50 +145,38 @@ def frequent_phrases(docs: DataFrame, least: int) -> DataFrame:
     """``lang, phrase, size, n`` of the phrases of up to ``LONGEST`` words that occur at least ``least`` times.
 
     The empty phrase (size 0) stands before every word, so its ``n`` is the
-    number of words.  Words are told apart by 64-bit hashes.
+    number of words.  Phrases are told apart by 64-bit hashes.
     """
     lang = F.coalesce("lang", F.lit("und"))
-    texts = docs.select(lang.alias("lang"), F.xxhash64(lang).alias("key"), "text")
+    texts = docs.select(lang.alias("lang"), F.xxhash64(lang).alias("key"), F.xxhash64("doc_id").alias("doc"), "text")
 
     def short(phrases):
         words = np.arange(len(phrases.piece))
-        yield phrases.keys(words, 0)
-        yield phrases.keys(words, 1)
-        yield phrases.keys(phrases.pairs(), 2)
+        return [(0, words), (1, words), (2, phrases.pairs())]
 
     first = _frequent(texts, short, least)
-    known = KeyFilter(first)
-
-    def frequent_pairs(phrases, known=known):
-        pairs = phrases.pairs()
-        return pairs[known(phrases.keys(pairs, 2))]
+    known = KeyFilter(first, F.col("key"))
 
     def long(phrases):
-        for size, start in phrases.longer(frequent_pairs(phrases)):
-            yield phrases.keys(start, size)
+        pairs = phrases.pairs()
+        return phrases.longer(pairs[known(phrases.keys(pairs, 2))])
 
     counts = first.union(_frequent(texts, long, least))
-    wanted = KeyFilter(counts)
+    places = KeyFilter(counts, F.col("key").bitwiseXOR(F.col("doc")))
 
     def read(batches):
-        seen: set[int] = set()
         for batch in batches:
             rows = []
-            names = batch.column("lang")
             for a, phrases in _phrases(batch):
-                words, pairs = np.arange(len(phrases.piece)), frequent_pairs(phrases)
-                for size, start in [(0, words), (1, words), (2, pairs), *phrases.longer(pairs)]:
-                    keys, place = np.unique(phrases.keys(start, size), return_index=True)
-                    held = wanted(keys)
-                    for key, at in zip(keys[held].view(np.int64).tolist(), start[place[held]].tolist()):
-                        if key not in seen:
-                            seen.add(key)
-                            row = a + int(np.searchsorted(phrases.words.first, at, "right")) - 1
-                            rows.append((key, names[row].as_py(), phrases.phrase(at, size) if size else "", size))
+                for size, start in [*short(phrases), *long(phrases)]:
+                    keys = phrases.keys(start, size)
+                    here = np.flatnonzero(places(keys ^ phrases.doc[start]))
+                    keys, first = np.unique(keys[here], return_index=True)
+                    for key, at in zip(keys.view(np.int64).tolist(), start[here[first]].tolist()):
+                        row = a + int(np.searchsorted(phrases.words.first, at, "right")) - 1
+                        rows.append((key, batch.column("lang")[row].as_py(), phrases.phrase(at, size) if size else "", size))
             yield pa.record_batch([pa.array(c, t) for c, t in zip(list(zip(*rows)) or [()] * 4, _READ_TYPES)],
                                   ["key", "lang", "phrase", "size"])
-            if len(seen) > _HELD >> 3:
-                seen.clear()
 
     spelled = texts.mapInArrow(read, "key long, lang string, phrase string, size long")
     return spelled.groupBy("key").agg(F.min(F.struct("lang", "phrase", "size")).alias("p")).join(counts, "key") \
@@ -207,7 +208,8 @@ def strongest_phrases(docs: DataFrame, top: int = 2000, least: int = 30, covered
     Columns: ``lang, rank, phrase, a, l, r, n, score``; ``n`` is the number of
     words in the language.  Equal scores are ordered by count, then by phrase.
     A null ``lang`` counts as ``und``, a null text as empty; repeated rows
-    count as often as they occur; an empty table gives no rows.
+    count as often as they occur; an empty table gives no rows.  Other columns
+    of ``docs`` than ``doc_id, lang, text`` change nothing.
     """
     found = written(frequent_phrases(docs, least), "phrases")
     counts = broadcast_if_small(found.where("size > 0").select("lang", F.col("phrase").alias("part"), F.col("n").alias("uses")))
@@ -250,4 +252,4 @@ def strongest_phrases(docs: DataFrame, top: int = 2000, least: int = 30, covered
 
 def phrase_report(spark: SparkSession, tables: str) -> DataFrame:
     """The 2000 strongest phrases of each language in ``documents`` (see :func:`strongest_phrases`)."""
-    return strongest_phrases(read_table(spark, tables, "documents").select("lang", "text"))
+    return strongest_phrases(read_table(spark, tables, "documents").select("doc_id", "lang", "text"))

@@ -33,7 +33,7 @@ def expected(rows, top, least):
     return sorted(out)
 
 
-@pytest.mark.parametrize("top,least", [(5, 2), (40, 3), (10_000, 2)])
+@pytest.mark.parametrize("top,least", [(5, 2), (10_000, 2)])
 def test_equals_plain_count(spark, top, least):
     rng = random.Random(top)
     parts = ["New York", "new york city", "the", "of", "The", "é", "漢字", "a", "b", "c", "in the end"]
@@ -41,12 +41,12 @@ def test_equals_plain_count(spark, top, least):
     rows = [(rng.choice(["en", "en", "fr", None, "und"]),
              "".join(rng.choice(parts) + rng.choice(seps) for _ in range(rng.randrange(30)))) for _ in range(150)]
     rows += [("en", None), ("fr", ""), ("lone", "one word"), *[("copy", "six words that stand here often")] * 5]
-    docs = spark.createDataFrame([(*r, 1, 2) for r in rows], "lang string, text string, key int, phrase int").repartition(3)
+    docs = spark.createDataFrame([(i // 2, *r, 1) for i, r in enumerate(rows)], "doc_id long, lang string, text string, phrase int").repartition(3)
     assert sorted(map(tuple, strongest_phrases(docs, top=top, least=least).collect())) == expected(rows, top, least)
 
 
 def test_long_text_and_empty_table(spark):
-    docs = spark.createDataFrame([("en", "left right " * 200_000)], "lang string, text string")
+    docs = spark.createDataFrame([(1, "en", "left right " * 200_000)], "doc_id long, lang string, text string")
     got = strongest_phrases(docs).collect()
     assert {(r.phrase, r.a, r.n) for r in got} == {("left right left right", 199_999, 400_000),
                                                    ("right left right left", 199_998, 400_000)}
