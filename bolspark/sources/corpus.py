@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from bolspark.functions import text
 from bolspark.sources.files import finished, path_exists
+from bolspark.sources.quoted_csv import read_quoted
 
 SPLIT_FILES = {"train.tsv": "train", "dev.tsv": "dev", "test.tsv": "test"}
 OTHER_FILE = "other.tsv"
@@ -30,11 +31,13 @@ class CorpusError(RuntimeError):
     """The corpus export cannot be turned into a manifest."""
 
 
+#: Options under which a delimited file gives back every text as it was:
+#: quotes are doubled, line breaks quoted, outer blanks and '' kept.
+EXACT_TEXT = {"quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+
 def exact_text(reader_or_writer, sep: str = ","):
-    """Options under which a delimited file gives back every text as it was:
-    quotes are doubled, line breaks quoted, outer blanks and '' kept."""
-    return reader_or_writer.options(sep=sep, header=True, quote='"', escape='"', ignoreLeadingWhiteSpace=False,
-                                    ignoreTrailingWhiteSpace=False)
+    return reader_or_writer.options(sep=sep, header=True, **EXACT_TEXT)
 
 
 def tab_separated(reader_or_writer):
@@ -45,15 +48,15 @@ def read_split_tsv(spark: SparkSession, folder: str, names=(*SPLIT_FILES, OTHER_
     """Scan the split TSV files of an export folder (missing files skipped).
 
     Every column is read as text; the file name becomes ``tsv_file``.  Texts
-    may hold quoted line breaks, so a file is read by one task; a large split
-    can be a folder of that name with several files in it.
+    may hold quoted line breaks.  A split can also be a folder of that name
+    with several files in it.
     """
     frames = []
     for name in names:
         path = f"{folder.rstrip('/')}/{name}"
         if not path_exists(spark, path):
             continue
-        df = tab_separated(spark.read).options(multiLine=True, mode="FAILFAST", nullValue=None).csv(path)
+        df = read_quoted(spark, path, EXACT_TEXT | {"sep": "\t", "mode": "FAILFAST"})
         missing = [c for c in REQUIRED_COLUMNS if c not in df.columns]
         if missing:
             raise CorpusError(f"{name} lacks required columns {missing}")

@@ -12,8 +12,8 @@ files into blocks, and each row carries its file and block start
 over one block, which is bounded by the split size) plus the rows of all
 earlier blocks of the same file (a running sum over a table with one row
 per block, joined back behind a size check).  Records are counted, so a CSV
-with quoted line breaks must be read with ``multi_line=True`` (each file is
-then one block) and blank lines are not counted.
+with quoted line breaks must be read with ``multi_line=True`` (see
+:mod:`~bolspark.sources.quoted_csv`) and blank lines are not counted.
 """
 
 from __future__ import annotations
@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from bolspark.operators.sizing import broadcast_if_small
 from bolspark.sources.files import glob_matches
+from bolspark.sources.quoted_csv import read_quoted
 
 
 def _with_line_numbers(df: DataFrame, first_line: int) -> DataFrame:
@@ -45,10 +46,12 @@ def _with_line_numbers(df: DataFrame, first_line: int) -> DataFrame:
 
 def read_csv_manifests(spark: SparkSession, paths: str | Sequence[str], multi_line: bool = False) -> DataFrame:
     """CSV manifests with a header; every value read as text, "" kept apart from null."""
-    df = (spark.read.option("header", True).option("inferSchema", False).option("multiLine", multi_line)
-          .option("escape", '"').option("nullValue", None).option("emptyValue", "")
-          .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-          .csv(paths if isinstance(paths, str) else list(paths)))
+    options = {"escape": '"', "emptyValue": "", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+    if multi_line:
+        rows = read_quoted(spark, paths, options)
+        return rows.select(F.col("_file").alias("manifest_file"), F.col("_record").alias("line_no"),
+                           *(c for c in rows.columns if c not in ("_file", "_record")))
+    df = spark.read.options(header=True, inferSchema=False, **options).csv(paths if isinstance(paths, str) else list(paths))
     return _with_line_numbers(df, first_line=2)
 
 
