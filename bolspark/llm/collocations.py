@@ -37,7 +37,7 @@ LONGEST = 4
 FILTER_BITS = 26
 
 #: Hashes that a task gathers before it counts them.
-_HELD = 1 << 22
+_HELD = 1 << 21
 #: Best phrases examined first, as a multiple of the number wanted.
 _FIRST_LOOK = 4
 
