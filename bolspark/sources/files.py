@@ -4,8 +4,10 @@ the same storage (HDFS, object stores, local) as the jobs' reads and writes."""
 from __future__ import annotations
 
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -52,3 +54,42 @@ def glob_matches(spark: SparkSession, pattern: str) -> bool:
     p = jvm.org.apache.hadoop.fs.Path(pattern)
     found = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(p)
     return found is not None and len(found) > 0
+
+
+def write_named_files(texts: DataFrame, folder: str) -> None:
+    """Write each row of ``texts(file, body)`` as one file of that name in the new folder ``folder``.
+
+    Spark writes the texts beside the folder first, which leaves one copy of
+    each however often a task was repeated.  They then get their names and
+    appear together, by one renaming.  In names, ``/`` becomes ``%2F`` and
+    ``:`` becomes ``%3A``.  Two rows with one name are an error.  The names are handled one by one, so
+    this is for reports, not for rows of data.
+    """
+    spark = texts.sparkSession
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    store = path(folder).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if store.exists(path(folder)):
+        raise FileExistsError(folder)
+    attempt = f"{folder.rstrip('/')}.{uuid.uuid4().hex}"
+    try:
+        # One row a file, so that a repeated name shows as a second file.
+        texts.select("file", "body").repartition("file").write.options(maxRecordsPerFile=1, lineSep="\n") \
+            .mode("errorifexists").partitionBy("file").text(f"{attempt}/parts")
+        store.mkdirs(path(f"{attempt}/named"))
+        for part in store.globStatus(path(f"{attempt}/parts/file=*/part-*")) or []:
+            name = unquote(part.getPath().getParent().getName().removeprefix("file="))
+            target = path(path(f"{attempt}/named"), name.replace("/", "%2F").replace(":", "%3A"))
+            if store.exists(target) or not store.rename(part.getPath(), target):
+                raise FileExistsError(f"{name} is there twice")
+        if not store.rename(path(f"{attempt}/named"), path(folder)):
+            raise OSError(f"cannot create {folder}")
+    finally:
+        store.delete(path(attempt), True)
+
+
+def read_named_files(spark: SparkSession, folder: str) -> DataFrame:
+    """``file, body`` of all files in a folder."""
+    # The name comes as in an address, in which a plus sign stands for itself.
+    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    return spark.read.text(folder, wholetext=True).select(
+        name.alias("file"), F.regexp_replace("value", r"\n\z", "").alias("body"))

@@ -1,8 +1,13 @@
+import json
+from pathlib import Path
+
+import pytest
 from pyspark.sql import functions as F
 
 from bolspark.operators import scoring
 from bolspark.session import job_dir
 from bolspark.sources import metric_docs, predictions_io
+from bolspark.sources.files import read_named_files, write_named_files
 
 from test_scoring import PRED_SCHEMA
 
@@ -25,18 +30,34 @@ def test_prediction_csv_round_trip(spark):
     assert sorted(map(tuple, js.collect()), key=repr) == sorted(ODD, key=repr)
 
 
-def test_metric_documents_round_trip(spark):
+def test_metric_documents_round_trip(spark, tmp_path):
     df = spark.createDataFrame(ODD, PRED_SCHEMA)
     metrics = scoring.group_metrics(scoring.scored_pairs(df))
     totals = scoring.run_totals(df).withColumn("checkpoint", F.lit(None).cast("string"))
     docs = metric_docs.build_documents(metrics, totals)
-    folder = job_dir(spark, "docs-test")
+    folder = str(tmp_path / "docs")
     metric_docs.write_documents(docs, folder)
     back = metric_docs.read_documents(spark, folder)
     summary = metric_docs.run_summary(back)
+    assert {p.name for p in Path(folder).iterdir() if p.is_file() and p.suffix != ".crc"} == {"r_test.json", "r2_dev.json"}
+    assert json.loads(Path(folder, "r2_dev.json").read_text(encoding="utf-8"))["run_name"] == "r2"
     files = {r.metrics_file for r in summary.collect()}
     assert files == {"r_test.json", "r2_dev.json"}
     want = {(r.run_name, r.split, r.mode): r.wer for r in metrics.where("dataset = 'overall'").collect()}
     got = {(r.run_name, r.split, r.mode): r.wer for r in summary.where("dataset = 'overall'").collect()}
     assert got == want
     assert "डेटा" in "".join(r.body for r in back.collect())  # non-ASCII kept unescaped
+
+
+def test_named_files(spark, tmp_path):
+    rows = [("a b.json", "one"), ("ü=1:2.json", "two\nlines\n"), ("x/y%.json", ""), ("n+1.json", "{}")]
+    folder = str(tmp_path / "docs")
+    write_named_files(spark.createDataFrame(rows, "file string, body string"), folder)
+    got = {r.file: r.body for r in read_named_files(spark, folder).collect()}
+    assert got == {name.replace("/", "%2F").replace(":", "%3A"): body for name, body in rows}
+    assert [p.name for p in tmp_path.iterdir()] == ["docs"]
+    with pytest.raises(FileExistsError):
+        write_named_files(spark.createDataFrame(rows, "file string, body string"), folder)
+    with pytest.raises(FileExistsError):
+        write_named_files(spark.createDataFrame([("a", "1"), ("a", "2")], "file string, body string"), folder + "2")
+    assert not Path(folder + "2").exists()
