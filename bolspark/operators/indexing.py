@@ -24,12 +24,17 @@ same 0-based positions with work spread over every task:
 
 Rows with equal (group, order) values take consecutive positions in an
 unspecified order, exactly as the window would.
+
+Rows that know where they come from (:func:`with_row_id`) are numbered by
+their keys alone: only group, order and row id are sorted and written, and the
+positions are joined back to the rows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -38,11 +43,33 @@ from bolspark.session import written
 
 _FILE_ORDER = r"^part-(\d+)-.*-c(\d+)"
 
+#: File (as a hash of its path) and position in it: a short, stable name of each row of a parquet table.
+ROW_ID = ("_row_file", "_row_at")
+
+
+def with_row_id(table: DataFrame) -> DataFrame:
+    """``table`` with the columns ``ROW_ID`` if it is read from parquet files, else as it is.
+
+    To be called before joins, which may repeat rows.
+    """
+    place = F.xxhash64("_metadata.file_path"), F.col("_metadata.row_index")
+    try:
+        return table.select("*", *(c.alias(name) for c, name in zip(place, ROW_ID)))
+    except AnalysisException:
+        return table
+
+
+def positional_index(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str], name: str = "idx",
+                     num_partitions: int | None = None, row_id: Sequence[str] = ()) -> DataFrame:
+    """Add ``name``: 0-based position of each row within its group.
 
-def positional_index(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str],
-                     name: str = "idx", num_partitions: int | None = None) -> DataFrame:
-    """Add ``name``: 0-based position of each row within its group."""
+    ``row_id`` names columns that tell all rows of ``df`` apart and hold no
+    null; other columns than these and the keys are then not written.
+    """
     keys = [*group_cols, *order_cols]
+    if row_id:
+        numbered = positional_index(df.select(*dict.fromkeys([*keys, *row_id])), group_cols, order_cols, name, num_partitions)
+        return df.join(numbered.select(*row_id, name), list(row_id)).select(*df.columns, name)
     # A numbered repartition is never split by AQE, so size it from the input:
     # at least as many ranges as the input has splits (a file scan has about
     # input bytes / spark.sql.files.maxPartitionBytes of them).

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from bolspark.functions import text
 from bolspark.operators import manifest_ops as M
-from bolspark.operators.indexing import positional_index
+from bolspark.operators.indexing import ROW_ID, positional_index, with_row_id
 from bolspark.operators.sizing import broadcast_if_small, spread
 from bolspark.operators.speakers import drop_leakage, leakage_flags, prepared_speaker_overlap, with_speaker_roles
 from bolspark.session import job_dir, read_table, written
@@ -72,7 +72,8 @@ def numbered_manifest_lines(lines: DataFrame) -> DataFrame:
     tagged = (lines.where(F.col("split").isNotNull())
               .withColumn("source", M.source_of(F.col("manifest_file")))
               .withColumn("role", M.role_of(F.col("split"))))
-    return positional_index(tagged, ["source", "role"], ["manifest_file", "line_no"], name="idx")
+    row_id = [c for c in ROW_ID if c in lines.columns]
+    return positional_index(tagged, ["source", "role"], ["manifest_file", "line_no"], name="idx", row_id=row_id).drop(*ROW_ID)
 
 
 def uid_index(lines: DataFrame) -> DataFrame:
@@ -89,6 +90,8 @@ def standardized_manifest_lines(lines: DataFrame, specs: DataFrame, with_uid: bo
     (a range shuffle and a checkpoint) for reports that only count lines.
     """
     cols = lines.columns
+    if with_uid:
+        lines = with_row_id(lines)
     wanted = (specs.where((F.col("kind") == MANIFEST_KIND) & is_enabled()))
     spec_cols = _spec_columns(wanted)
     # Lines of other sources need no number: positions count within a source.
@@ -179,9 +182,14 @@ def prepare_unsplit_source(table: DataFrame, specs: DataFrame, source_id: str) -
         if used[setting] is None:
             raise ValueError(f"source {source_id}: no {setting} among {table.columns}")
     speaker = F.col(used["speaker_column"]) if used["speaker_column"] else F.lit(None).cast("string")
+    table = with_row_id(table)
     rows = table.select(F.lit(source_id).alias("source"), speaker.alias("speaker_id"), "length_seconds",
-                        F.col(used["audio_column"]).alias("path"), F.col(used["text_column"]).alias("text"))
-    numbered = positional_index(with_speaker_roles(rows), ["role"], ["path"])
+                        F.col(used["audio_column"]).alias("path"), F.col(used["text_column"]).alias("text"),
+                        *(c for c in ROW_ID if c in table.columns))
+    row_id = [c for c in ROW_ID if c in rows.columns]
+    # Asked of the joined rows, the number of splits would cost their shuffles.
+    splits = max(int(table.sparkSession.conf.get("spark.sql.shuffle.partitions")), table.rdd.getNumPartitions())
+    numbered = positional_index(with_speaker_roles(rows), ["role"], ["path"], num_partitions=splits, row_id=row_id)
     place = F.when(F.col("path").startswith("/"), F.col("path")).otherwise(
         F.concat(F.lit(f"{spec['path']}/" if spec["path"] else ""), F.col("path")))
     std = numbered.where(F.col("length_seconds").isNull() | M.in_bounds(F.col("length_seconds"))).select(

@@ -1,7 +1,8 @@
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from bolspark.operators.indexing import positional_index
+from bolspark.operators.indexing import positional_index, with_row_id
+from bolspark.session import written as write
 
 
 def test_positions_equal_row_number_on_skewed_groups(spark):
@@ -14,6 +15,23 @@ def test_positions_equal_row_number_on_skewed_groups(spark):
     assert sorted(map(tuple, got.select("g", "o", "idx").collect())) == sorted(map(tuple, want.collect()))
 
 
+def test_numbers_by_keys_alone(spark, tmp_path, monkeypatch):
+    from bolspark.operators import indexing
+
+    rows = [("hot" if i % 3 else None, i % 50, f"text {i}") for i in range(2000)] * 2
+    spark.createDataFrame(rows, "g string, o long, text string").repartition(5).write.parquet(str(tmp_path / "t"))
+    df = with_row_id(spark.read.parquet(str(tmp_path / "t")).where("o > 0"))
+    sorted_columns = []
+    monkeypatch.setattr(indexing, "written", lambda d, purpose: sorted_columns.append(d.columns) or write(d, purpose))
+    got = positional_index(df, ["g"], ["o"], row_id=indexing.ROW_ID).collect()
+    assert sorted_columns == [["g", "o", *indexing.ROW_ID]]
+    assert sorted(r.text for r in got) == sorted(t for _, o, t in rows if o)
+    for group in ("hot", None):
+        assert [i for i, _ in sorted((r.idx, r.o) for r in got if r.g == group)] == list(range(sum(r.g == group for r in got)))
+        orders = [o for _, o in sorted((r.idx, r.o) for r in got if r.g == group)]
+        assert orders == sorted(orders)
+    assert with_row_id(spark.range(3)).columns == ["id"]
+
 
 def test_many_groups_fall_back_to_plain_join(spark, monkeypatch):
     from bolspark.operators import indexing, sizing
