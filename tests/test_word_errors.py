@@ -1,6 +1,7 @@
 """Differing words and paired runs, with results worked out by hand."""
 
 import random
+import tracemalloc
 from itertools import product
 
 import pytest
@@ -48,6 +49,27 @@ def test_word_errors_equal_best_of_all_alignments():
             assert align_words(ref, hyp) == (errors, substitutions)
 
 
+def test_long_texts_are_aligned_by_stretches(monkeypatch):
+    rng = random.Random(5)
+    pairs = [(rng.choices("abcdef", k=rng.randrange(1, 60)), rng.choices("abcdef", k=rng.randrange(1, 60))) for _ in range(150)]
+    whole = [confusions.word_errors(*pair) for pair in pairs]
+    monkeypatch.setattr(confusions, "STEP_ROWS", 2)
+    monkeypatch.setattr(confusions, "KEPT_ROWS", 3)
+    assert [confusions.word_errors(*pair) for pair in pairs] == whole
+
+
+def test_memory_of_long_texts():
+    rng = random.Random(5)
+    ref = rng.choices("abcdefgh", k=6000)
+    hyp = [rng.choice("abcdefgh") if rng.random() < 0.1 else w for w in ref if rng.random() > 0.05]
+    tracemalloc.start()
+    errors = confusions.word_errors(["start", *ref], ["begin", *hyp])
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(errors) == align_words(["start", *ref], ["begin", *hyp])[0]
+    assert peak < 6_000_000  # one byte for each pair of words would be 34 MB
+
+
 def predictions(spark, rows):
     """Made-up predictions: (run, uid, reference, prediction)."""
     return spark.createDataFrame([(uid, "d", "test", "s", ref, ref, hyp, 1.0, 0.1, run, None) for run, uid, ref, hyp in rows],
