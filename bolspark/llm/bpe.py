@@ -17,12 +17,14 @@ import json
 import os
 import struct
 import unicodedata
+from collections.abc import Sequence
 from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from bolspark.llm.words import text_column
 from bolspark.session import read_table
@@ -68,6 +70,8 @@ class Bpe:
             left, right = pair.split(" ") if isinstance(pair, str) else pair
             self.ranks[vocab[left] * _SHIFT + vocab[right]] = rank
             self.made.append(vocab[left + right])
+        #: Place of each merge in the queue: lower ranks first, then (added to it) places further left.
+        self.order = {pair: rank * _SHIFT for pair, rank in self.ranks.items()}
         self.joined_by_bytes = bool(parsed["decoder"])
         self.to_byte = {s: b for b, s in enumerate(symbols)}
         self.words: dict[bytes, tuple[bytes, str]] = {}
@@ -75,40 +79,42 @@ class Bpe:
 
     def merge(self, piece: bytes) -> list[int]:
         """Ids of one piece."""
-        rank_of, made, shift = self.ranks.get, self.made, _SHIFT
-        ids = [self.inner[b] for b in piece]
+        order_of, made, shift = self.order.get, self.made, _SHIFT
+        inner = self.inner
+        ids = [inner[b] for b in piece]
         ids[-1] = self.final[piece[-1]]
         n = len(ids)
         queue = []
         left = ids[0]
         for i in range(1, n):
             right = ids[i]
-            rank = rank_of(left * shift + right)
-            if rank is not None:
-                queue.append(rank * shift + i - 1)
+            order = order_of(left * shift + right)
+            if order is not None:
+                queue.append(order + i - 1)
             left = right
         if not queue:
             return ids
         heapify(queue)
-        after, before = list(range(1, n + 1)), list(range(-1, n - 1))
+        # One more place stands beyond both ends (as place n and -1); no merge has its symbol.
+        ids.append(-1)
+        after, before = list(range(1, n + 2)), list(range(-1, n))
         while queue:
-            rank, i = divmod(heappop(queue), shift)
+            entry = heappop(queue)
+            i = entry % shift
             j = after[i]
-            if j >= n or rank_of(ids[i] * shift + ids[j]) != rank:
+            if order_of(ids[i] * shift + ids[j]) != entry - i:
                 continue  # stale: one of the two symbols has changed
-            ids[i] = new = made[rank]
+            ids[i] = new = made[entry // shift]
             ids[j] = -1
             after[i] = k = after[j]
-            if k < n:
-                before[k] = i
-                rank = rank_of(new * shift + ids[k])
-                if rank is not None:
-                    heappush(queue, rank * shift + i)
+            before[k] = i
+            order = order_of(new * shift + ids[k])
+            if order is not None:
+                heappush(queue, order + i)
             k = before[i]
-            if k >= 0:
-                rank = rank_of(ids[k] * shift + new)
-                if rank is not None:
-                    heappush(queue, rank * shift + k)
+            order = order_of(ids[k] * shift + new)
+            if order is not None:
+                heappush(queue, order + k)
         return [i for i in ids if i >= 0]
 
     def encode(self, text: str) -> list[int]:
@@ -155,8 +161,10 @@ class Bpe:
             text = unicodedata.normalize("NFC", text)
         if self.lower:
             text = text.replace("Σ", "σ").lower()
+        if text.isascii() and text.isalpha():
+            return self._coded(self.merge(text.encode()))
         pieces, known = [], self.pieces
-        for piece in [text] if text.isascii() and text.isalpha() else self.pattern.findall(text):
+        for piece in self.pattern.findall(text):
             found = known.get(piece)
             if found is None:
                 if len(known) >= CACHE_WORDS:
@@ -180,17 +188,38 @@ def codec(spec: str) -> Bpe:
     return Bpe(spec)
 
 
-def encode_texts(docs: DataFrame, vocabulary: str) -> DataFrame:
-    """``docs`` with ``ids array<int>``, ``n_tokens long`` and ``decoded string`` added.
+def _ids(ids: list[bytes], decoded: list[str]) -> pa.Array:
+    bounds = pa.array(np.concatenate([[0], np.cumsum([len(i) // 4 for i in ids])]).astype(np.int32))
+    return pa.ListArray.from_arrays(bounds, pa.array(np.frombuffer(b"".join(ids), "<i4")))
+
+
+def _digests(texts: list[bytes]) -> pa.Array:
+    return pa.array([hashlib.sha256(t).hexdigest() for t in texts], pa.string())
+
+
+#: What can be returned for each text: column type, and how it is made from ids (as bytes) and decoded texts.
+RESULTS = {
+    "ids": (T.ArrayType(T.IntegerType()), _ids),
+    "n_tokens": (T.LongType(), lambda ids, decoded: pa.array([len(i) // 4 for i in ids], pa.int64())),
+    "decoded": (T.StringType(), lambda ids, decoded: pa.array(decoded, pa.string())),
+    "ids_sha256": (T.StringType(), lambda ids, decoded: _digests(ids)),
+    "decoded_sha256": (T.StringType(), lambda ids, decoded: _digests([d.encode() for d in decoded])),
+}
+
+
+def encode_texts(docs: DataFrame, vocabulary: str, results: Sequence[str] = ("ids", "n_tokens", "decoded")) -> DataFrame:
+    """``docs`` with ``ids array<int>``, ``n_tokens long`` and ``decoded string`` added, or other ``RESULTS``.
 
     ``vocabulary`` is the path of a vocabulary file.  Texts are encoded whole,
     without truncation or added tokens; ``decoded`` is what the ids stand for.
-    Null and empty texts have no ids and decode to an empty string.  Columns
-    of ``docs`` named like the new ones are replaced.
+    The digests are SHA-256 in hex, of the ids as little-endian unsigned 32-bit
+    integers and of the decoded text in UTF-8; they spare moving both out of
+    the task.  Null and empty texts have no ids and decode to an empty string.
+    Columns of ``docs`` named like the new ones are replaced.
     """
     with open(vocabulary, encoding="utf-8") as file:
         spec = file.read()
-    docs = docs.drop("ids", "n_tokens", "decoded")
+    docs = docs.drop(*results)
     names = docs.columns
 
     def encode(batches):
@@ -208,40 +237,21 @@ def encode_texts(docs: DataFrame, vocabulary: str) -> DataFrame:
                     back = bpe.decode(np.frombuffer(own, "<u4").tolist())
                 ids.append(own)
                 decoded.append(back)
-            counts = np.array([len(i) // 4 for i in ids], np.int64)
-            bounds = pa.array(np.concatenate([[0], np.cumsum(counts)]).astype(np.int32))
-            numbers = pa.array(np.frombuffer(b"".join(ids), "<i4"))
-            yield pa.record_batch([*batch.columns, pa.ListArray.from_arrays(bounds, numbers), pa.array(counts),
-                                   pa.array(decoded, pa.string())], [*names, "ids", "n_tokens", "decoded"])
+            yield pa.record_batch([*batch.columns, *(RESULTS[name][1](ids, decoded) for name in results)], [*names, *results])
         bpe.forget()
 
-    return docs.mapInArrow(encode, _added(docs, "ids array<int>, n_tokens long, decoded string"))
-
-
-def _added(docs: DataFrame, more: str):
-    from pyspark.sql import types as T
-
-    return T.StructType(list(docs.schema) + list(T._parse_datatype_string(more)))
+    schema = T.StructType(list(docs.schema))
+    for name in results:
+        schema = schema.add(name, RESULTS[name][0])
+    return docs.mapInArrow(encode, schema)
 
 
 def encoding_report(spark: SparkSession, tables: str, vocabulary: str | None = None) -> DataFrame:
     """Token count and digests of ids and decoded text for each row of ``documents``.
 
-    Columns: ``doc_id, n_tokens, ids_sha256, decoded_sha256``; ids are hashed
-    as little-endian unsigned 32-bit integers.  The vocabulary is
-    ``word_bpe_49k.json`` in the folder ``$TOKENIZER_DIR`` unless given.
+    Columns: ``doc_id, n_tokens, ids_sha256, decoded_sha256``.  The vocabulary
+    is ``word_bpe_49k.json`` in the folder ``$TOKENIZER_DIR`` unless given.
     """
     vocabulary = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    coded = encode_texts(read_table(spark, tables, "documents").select("doc_id", "text"), vocabulary)
-
-    def digest(batches):
-        for batch in batches:
-            ids = batch.column("ids")
-            yield pa.record_batch([
-                batch.column("doc_id"), batch.column("n_tokens"),
-                pa.array([hashlib.sha256(i.values.to_numpy().astype("<u4").tobytes()).hexdigest() for i in ids], pa.string()),
-                pa.array([hashlib.sha256(d.as_py().encode()).hexdigest() for d in batch.column("decoded")], pa.string()),
-            ], ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
-
-    return coded.select("doc_id", "n_tokens", "ids", "decoded").mapInArrow(
-        digest, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
+    docs = read_table(spark, tables, "documents").select("doc_id", "text")
+    return encode_texts(docs, vocabulary, ["n_tokens", "ids_sha256", "decoded_sha256"]).drop("text")

@@ -126,7 +126,7 @@ def train_language_network(labelled: DataFrame) -> ByteNetwork | None:
     characters of each, at a place that the hash decides too.
     """
     labelled = labelled.where("text is not null and lang is not null")
-    counts = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(200).collect()
+    counts = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").collect()
     languages = [r["lang"] for r in counts]
     if not languages:
         return None

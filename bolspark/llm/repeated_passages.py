@@ -67,7 +67,7 @@ def remove_repeated_passages(docs: DataFrame, width: int = 35, keep_layout: bool
     lose nothing.  Repeated rows repeat their windows, so both lose them.
     Columns of ``docs`` named like the two new ones are replaced.
     """
-    docs = docs.drop("n_words", "n_removed", "_text").withColumn("_text", F.xxhash64("text"))
+    docs = docs.drop("n_words", "n_removed", "__text_hash__").withColumn("__text_hash__", F.xxhash64("text"))
 
     def anchors(batches):
         for batch in batches:
@@ -78,16 +78,16 @@ def remove_repeated_passages(docs: DataFrame, width: int = 35, keep_layout: bool
                 new[1:] = place[1:] != place[:-1]
                 bounds = np.searchsorted(start[new], words.first)
                 found += [hashes[new][x:y] for x, y in zip(bounds[:-1], bounds[1:])]
-            yield pa.record_batch([batch.column("_text"), batch.column("doc_id"), list_array(found)],
-                                  ["_text", "doc_id", "anchors"])
+            yield pa.record_batch([batch.column("__text_hash__"), batch.column("doc_id"), list_array(found)],
+                                  ["__text_hash__", "doc_id", "anchors"])
 
-    marked = written(docs.select("_text", F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        anchors, "_text long, doc_id long, anchors array<long>"), "passage-anchors")
-    seen = marked.select("_text", F.explode("anchors").alias("anchor"))
+    marked = written(docs.select("__text_hash__", F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
+        anchors, "__text_hash__ long, doc_id long, anchors array<long>"), "passage-anchors")
+    seen = marked.select("__text_hash__", F.explode("anchors").alias("anchor"))
     recurring = seen.groupBy("anchor").count().where("count > 1").select("anchor")
     # Equal texts are looked at once, by way of the smallest id, and count as often as they occur.
-    copies = marked.groupBy("_text").agg(F.min("doc_id").alias("_first"), F.count("*").alias("copies"))
-    suspects = seen.join(recurring, "anchor").groupBy("_text").agg(F.collect_set("anchor").alias("anchors")).join(copies, "_text")
+    copies = marked.groupBy("__text_hash__").agg(F.min("doc_id").alias("_first"), F.count("*").alias("copies"))
+    suspects = seen.join(recurring, "anchor").groupBy("__text_hash__").agg(F.collect_set("anchor").alias("anchors")).join(copies, "__text_hash__")
 
     def windows(batches):
         for batch in batches:
@@ -102,31 +102,31 @@ def remove_repeated_passages(docs: DataFrame, width: int = 35, keep_layout: bool
                     at = start[own][np.isin(hashes[own], known)]
                     starts.append(at - words.first[r])
                     found.append(words.spans.hashes(at, at + width))
-            yield pa.record_batch([batch.column("_text"), batch.column("copies"), list_array(starts), list_array(found)],
-                                  ["_text", "copies", "starts", "hashes"])
+            yield pa.record_batch([batch.column("__text_hash__"), batch.column("copies"), list_array(starts), list_array(found)],
+                                  ["__text_hash__", "copies", "starts", "hashes"])
 
-    near = written(docs.select("_text", "doc_id", "text").join(suspects, "_text").where("doc_id <=> _first").mapInArrow(
-        windows, "_text long, copies long, starts array<long>, hashes array<long>"), "passage-windows")
-    near = near.select("_text", "copies", F.explode(F.arrays_zip("starts", "hashes")).alias("w")) \
-        .select("_text", "copies", F.col("w.starts").alias("start"), F.col("w.hashes").alias("hash"))
+    near = written(docs.select("__text_hash__", "doc_id", "text").join(suspects, "__text_hash__").where("doc_id <=> _first").mapInArrow(
+        windows, "__text_hash__ long, copies long, starts array<long>, hashes array<long>"), "passage-windows")
+    near = near.select("__text_hash__", "copies", F.explode(F.arrays_zip("starts", "hashes")).alias("w")) \
+        .select("__text_hash__", "copies", F.col("w.starts").alias("start"), F.col("w.hashes").alias("hash"))
     repeated = near.groupBy("hash").agg(F.sum("copies").alias("uses")).where("uses > 1").select("hash")
-    passages = near.drop("copies").join(repeated, "hash").groupBy("_text").agg(F.collect_set("start").alias("_starts"))
+    passages = near.drop("copies").join(repeated, "hash").groupBy("__text_hash__").agg(F.collect_set("start").alias("__passage_starts__"))
 
-    schema = T.StructType([f for f in docs.schema if f.name != "_text"]
+    schema = T.StructType([f for f in docs.schema if f.name != "__text_hash__"]
                           + [T.StructField("n_words", T.LongType()), T.StructField("n_removed", T.LongType())])
 
     def cut(batches):
         for batch in batches:
             yield _without_passages(batch, width, keep_layout, schema.names)
 
-    return docs.join(passages, "_text", "left").drop("_text").mapInArrow(cut, schema)
+    return docs.join(passages, "__text_hash__", "left").drop("__text_hash__").mapInArrow(cut, schema)
 
 
 def _without_passages(batch: pa.RecordBatch, width: int, keep_layout: bool, names: list[str]) -> pa.RecordBatch:
     """One batch with its passages removed; about ``CHUNK_BYTES`` of text make a shard with an automaton of its own."""
     data, offsets = text_column(batch, "text")
     texts, counts, removed = [], [], []
-    starts, given = batch.column("_starts"), batch.column("text")
+    starts, given = batch.column("__passage_starts__"), batch.column("text")
     a = 0
     while a < batch.num_rows:
         b = min(batch.num_rows, max(a + 1, int(np.searchsorted(offsets, offsets[a] + CHUNK_BYTES, "right")) - 1))

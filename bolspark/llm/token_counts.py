@@ -192,8 +192,6 @@ def count_tokens(docs: DataFrame, vocabulary: str) -> DataFrame:
             data, offsets = text_column(batch, "text")
             counts = [tokens.count(data[a:b].tobytes().decode()) for a, b in zip(offsets[:-1], offsets[1:])]
             yield pa.record_batch([*batch.columns, pa.array(counts, pa.int64())], [*batch.schema.names, "n_tokens"])
-        for remembered in (tokens.words, tokens.pieces, tokens.borders):
-            remembered.clear()
 
     return docs.mapInArrow(count, T.StructType([*docs.schema, T.StructField("n_tokens", T.LongType())]))
 

@@ -41,3 +41,17 @@ def test_short_benchmark_items_drop_no_document(spark, tmp_path):
     spark.createDataFrame([("q1", "Yes"), ("q2", item)], "item_id string, text string").write.parquet(
         str(tmp_path / "benchmark.parquet"))
     assert [r.doc_id for r in corpus_pipeline.drop_benchmark_texts(spark, docs, str(tmp_path)).collect()] == [1]
+
+
+def test_corpus_without_languages_and_with_other_columns(spark, tmp_path):
+    extra = ["row_key", "lang_pred", "lang_score", "n_words", "n_removed", "_starts", "component_id"]
+    rows = [(i, f"text number {i} é", None, "s", 0, *extra) for i in range(3)] + [(9, "12 !?", None, "s", 0, *extra)]
+    schema = DOCS + "".join(f", {c} string" for c in extra)
+    spark.createDataFrame([], "item_id string, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    for labels in (None, "aa"):
+        docs = spark.createDataFrame([(*r[:2], labels, *r[3:]) for r in rows], schema)
+        for _, stage in corpus_pipeline.STAGES[:-1]:
+            docs = stage(spark, docs, str(tmp_path))
+        got = docs.collect()
+        assert sorted(r.doc_id for r in got) == [0, 1, 2]
+        assert all([r[c] for c in extra] == extra and r.lang == labels for r in got)

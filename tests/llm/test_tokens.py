@@ -2,6 +2,8 @@
 
 import os
 import random
+import struct
+from hashlib import sha256
 
 import pytest
 from tokenizers import Tokenizer
@@ -30,6 +32,16 @@ def test_encoding_equals_library(spark, name):
         assert (r.ids, r.n_tokens, r.decoded) == (want, len(want), library.decode(want, skip_special_tokens=False))
 
 
+def test_digests_of_the_report(spark, tmp_path):
+    library, rows = Tokenizer.from_file(path("word_bpe_49k.json")), [(i, t) for i, t in enumerate([*ODD, None, "Long word " * 50_000])]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    for r in bpe.encoding_report(spark, str(tmp_path)).collect():
+        ids = library.encode(rows[r.doc_id][1] or "", add_special_tokens=False).ids
+        decoded = library.decode(ids, skip_special_tokens=False)
+        assert (r.n_tokens, r.ids_sha256) == (len(ids), sha256(struct.pack(f"<{len(ids)}I", *ids)).hexdigest())
+        assert r.decoded_sha256 == sha256(decoded.encode()).hexdigest()
+
+
 def test_bytes_come_back():
     codec = bpe.Bpe(open(path("byte_bpe_50k.json"), encoding="utf-8").read())
     assert [codec.decode(codec.encode(t)) for t in texts()] == texts()
