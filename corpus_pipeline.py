@@ -22,12 +22,33 @@ from bolspark.llm.shingle_join import near_duplicates
 from bolspark.session import read_table, ship_package, written
 
 
+#: Name for a column of a stage's own, beside those of the documents.
+NEW = "__corpus_pipeline__"
+
+
+def set_apart(docs: DataFrame, *used: str) -> DataFrame:
+    """``docs`` with all other columns renamed, so that none is taken for one that an operator adds."""
+    return docs.withColumnsRenamed({c: f"{NEW}{c}" for c in docs.columns if c not in used})
+
+
+def put_back(result: DataFrame, docs: DataFrame) -> DataFrame:
+    """The columns of ``docs`` under their own names."""
+    return result.select(*(F.col(c if c in result.columns and f"{NEW}{c}" not in result.columns else f"{NEW}{c}").alias(c)
+                           for c in docs.columns))
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Drop documents without a recognisable language (null, or no letters); fill in missing ``lang`` values."""
+    """Drop documents without a recognisable language (null, or no letters); fill in missing ``lang`` values.
+
+    Without a single labelled document no language can be learned; every text
+    with a letter then stays, and ``lang`` stays null.
+    """
     ship_package(spark)
     network = train_language_network(docs.select("doc_id", "text", "lang"))
-    found = identify_languages(docs, network).where(F.col("lang_pred") != UNDETERMINED)
-    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
+    if network is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = identify_languages(set_apart(docs, "text", "lang"), network).where(F.col("lang_pred") != UNDETERMINED)
+    return put_back(found.withColumn("lang", F.coalesce("lang", "lang_pred")), docs)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
@@ -43,7 +64,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables: str) ->
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Cut passages of 50 words and more that occur more than once; a text may end up empty."""
     ship_package(spark)
-    cut = remove_repeated_passages(docs, width=50)
+    cut = put_back(remove_repeated_passages(set_apart(docs, "doc_id", "text"), width=50), docs)
     return cut.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
@@ -52,10 +73,11 @@ def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, tables: str) -> D
 
     Shorter items drop nothing: their words also stand in texts that have nothing to do with them.
     """
-    keyed = docs.withColumn("row_key", F.xxhash64("doc_id", "text"))
-    found = find_benchmark_passages(keyed.select("row_key", "text"), read_table(spark, tables, "benchmark"),
+    keyed = docs.withColumn(NEW, F.xxhash64("doc_id", "text"))
+    found = find_benchmark_passages(keyed.select(F.col(NEW).alias("row_key"), "text"), read_table(spark, tables, "benchmark"),
                                     width=10, short_items=False)
-    return keyed.join(written(found.select("row_key"), "benchmark-documents"), "row_key", "left_anti").select(docs.columns)
+    marked = written(found.select(F.col("row_key").alias(NEW)), "benchmark-documents")
+    return keyed.join(marked, NEW, "left_anti").select(docs.columns)
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
