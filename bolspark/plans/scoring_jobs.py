@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bolspark.operators import confusions, paired_runs, scoring
+from bolspark.operators import confusions, loops, paired_runs, scoring
 from bolspark.operators.sizing import spread
 from bolspark.session import read_table
 
@@ -99,3 +99,7 @@ def reference_error_categories(spark: SparkSession, root: str) -> DataFrame:
 
 
 __all__ = [name for name in dir() if not name.startswith("_") and name not in ("F", "DataFrame", "SparkSession")]
+
+
+def recognizer_loops(spark: SparkSession, root: str) -> DataFrame:
+    return loops.loop_report(read_table(spark, root, "predictions"))
