@@ -3,6 +3,7 @@
 import wave
 
 import pytest
+from pyspark.sql.types import IntegerType
 
 from bolspark.sources import audio, corpus
 
@@ -43,4 +44,6 @@ def test_audio_lengths_and_samples(spark, tmp_path):
     assert facts == {"a.wav": (True, 2.5), "/a.wav": (True, 2.5), "b.wav": (True, None), "c.wav": (False, None), None: (False, None)}
     samples = {r.audio: r.samples for r in audio.decoded(rows, *where, target_rate=200).collect()}
     assert (len(samples["a.wav"]), len(samples["/a.wav"]), set(samples["a.wav"])) == (200, 100, {0.25})
+    counts = audio.with_signal(rows, "n", IntegerType(), len, *where, target_rate=200).collect()
+    assert {r.audio: r.n for r in counts} == {"a.wav": 200, "/a.wav": 100, "b.wav": None, "c.wav": None, None: None}
     assert samples["b.wav"] is None and samples["c.wav"] is None and samples[None] is None
