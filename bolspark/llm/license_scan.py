@@ -125,18 +125,19 @@ FORMS = [
 ]
 
 
-def signatures() -> list[tuple[int, str, str, str, float]]:
-    """All signatures in order: number, label, keyword, pattern, confidence."""
+def signatures() -> list[tuple[int, str, str, str, str, float]]:
+    """All signatures in order: number, label, keyword, the name within the pattern, pattern, confidence."""
     version = "(?: (?:version |v)?[0-9]+(?: [0-9]+)?)?"
     # An identifier may also stand further on in an expression such as "MIT OR Apache-2.0".
     tag = "spdx licen[sc]e identifier"
-    rows = [(label, "spdx", f"{start}{name}{version}(?: only| or later)?", 1.0) for label, name in SPDX
+    rows = [(label, "spdx", name, f"{start}{name}{version}(?: only| or later)?", 1.0) for label, name in SPDX
             for start in (f"{tag} ", f"(?<=(?:{tag}) [a-z0-9 ]{{1,60}} )(?:or|and) ")]
-    rows += [(label, start, start + rest, 1.0) for label, start, rest in SENTENCES]
-    rows += [(label, keyword, pattern, 0.9) for label, keyword, pattern in ADDRESSES]
-    rows += [(label, keyword, form.format(f"(?:{name})") + version, sure)
+    rows += [(label, start, start, start + rest, 1.0) for label, start, rest in SENTENCES]
+    rows += [(label, keyword, pattern, pattern, 0.9) for label, keyword, pattern in ADDRESSES]
+    rows += [(label, keyword, name, form.format(f"(?:{name})") + version, sure)
              for form, sure in FORMS for label, keyword, name in [*LICENSES, *SHORT_FORMS]]
-    return [(number, label, keyword, f" {pattern}(?= )", sure) for number, (label, keyword, pattern, sure) in enumerate(rows)]
+    return [(number, label, keyword, f" (?:{name})", f" {pattern}(?= )", sure)
+            for number, (label, keyword, name, pattern, sure) in enumerate(rows)]
 
 
 def spaced_words(text: Column) -> Column:
@@ -183,26 +184,39 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
         "_row", "_base", "_labels", "_sure")
 
 
+def _matching(words: Column, rules: list[tuple[int, str, str, str, str, float]]) -> Column:
+    """Numbers of the ``rules`` that match; a name's signatures are tried only where its keyword and the name itself stand.
+
+    Every pattern is a literal, which Spark compiles once per task and not once per text.
+    """
+    names: dict[tuple[str, str], list[Column]] = {}
+    for number, _, keyword, name, pattern, _ in rules:
+        names.setdefault((keyword, name), []).append(F.when(words.rlike(pattern), F.lit(number)))
+    none = F.array().cast("array<int>")
+    keywords: dict[str, list[Column]] = {}
+    for (keyword, name), tries in names.items():
+        keywords.setdefault(keyword, []).append(F.when(words.rlike(name), F.array(*tries)).otherwise(none))
+    return F.array_compact(F.concat(*[F.when(words.contains(f" {keyword} "), F.concat(*found)).otherwise(none)
+                                      for keyword, found in keywords.items()]))
+
+
 def _signature_findings(texts: DataFrame) -> DataFrame:
     """``_row, _labels, _sure`` from the signatures that hold in each text of ``texts(_row, _words)``."""
     rules = signatures()
     keywords = list(dict.fromkeys(r[2] for r in rules))
-    # A table made once: as an expression the signatures could be read anew for each text.
-    listed = json.dumps([{"_key": key, "_rule": {"number": n, "label": label, "pattern": pattern, "sure": sure}}
-                         for n, label, key, pattern, sure in rules])
-    table = texts.sparkSession.range(1).select(F.inline(F.from_json(F.lit(listed), (
-        "array<struct<_key: string, _rule: struct<number: int, label: string, pattern: string, sure: double>>>"))))
-    names = ", ".join(f"'{k}'" for k in keywords)
-    gated = texts.where(F.col("_words").rlike(f" (?:{'|'.join(keywords)}) ")).withColumn(
-        "_keys", F.expr(f"filter(array({names}), k -> contains(_words, concat(' ', k, ' ')))"))
-    tried = gated.select("_row", "_words", F.explode("_keys").alias("_key")).join(F.broadcast(table), "_key").where(
-        F.expr("rlike(_words, _rule.pattern)"))
+    listed = json.dumps([{"number": n, "label": label, "pattern": pattern, "sure": sure} for n, label, _, _, pattern, sure in rules])
+    table = texts.sparkSession.range(1).select(F.explode(F.from_json(F.lit(listed), (
+        "array<struct<number: int, label: string, pattern: string, sure: double>>"))).alias("_rule"))
+    gated = texts.where(F.col("_words").rlike(f" (?:{'|'.join(keywords)}) "))
+    tried = gated.select("_row", "_words", F.explode(_matching(F.col("_words"), rules)).alias("_number")).join(
+        F.broadcast(table), F.col("_number") == F.col("_rule.number"))
     # Character places of all matches: what stands before a match, and the match, alternate.
     places = tried.select("_row", "_rule", F.posexplode(F.expr(
         "zip_with(split(_words, _rule.pattern), regexp_extract_all(_words, _rule.pattern, 0), "
         "(g, h) -> named_struct('gap', g, 'hit', h))"))
-        .alias("_n", "_m")).select("_row", "_rule", "_n", F.length("_m.gap").alias("_gap"), F.length("_m.hit").alias("_hit"))
-    running = Window.partitionBy("_row", "_rule.number").orderBy("_n")
+        .alias("_n", "_m")).select("_row", "_rule", "_n", F.length("_m.gap").alias("_gap"), F.length("_m.hit").alias("_hit"),
+        F.col("_rule.number").alias("_number")).dropDuplicates(["_row", "_number", "_n"])  # repeated rows have the same places
+    running = Window.partitionBy("_row", "_number").orderBy("_n")
     stop = F.sum(F.col("_gap") + F.coalesce("_hit", F.lit(0))).over(running)
     spans = places.withColumn("_stop", stop).where("_hit is not null").withColumn("_start", F.col("_stop") - F.col("_hit"))
     earlier = Window.partitionBy("_row").orderBy("_start", F.desc("_stop"), "_rule.number").rowsBetween(
