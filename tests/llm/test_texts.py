@@ -51,6 +51,11 @@ def test_each_signature_finds_its_licence(spark):
     assert {r.text: r.labels for r in license_scan.scan_licenses(rows).collect()} == texts
 
 
+def test_repeated_rows_get_the_labels_of_one(spark):
+    rows = spark.createDataFrame([(1, "this work is cc by nc sa 4.0 and nothing else")] * 3, "doc_id long, text string")
+    assert [r.labels for r in license_scan.scan_licenses(rows).collect()] == ["cc-by,cc-by-nc-sa"] * 3
+
+
 def test_text_statistics(spark):
     rng = random.Random(4)
     texts = ODD + [" ".join(rng.choices(["a", "b", "#c", "é\n", "D\n"], k=rng.randrange(60))) for _ in range(80)]
@@ -130,6 +135,46 @@ def test_shared_text_is_found_on_large_hosts_and_equal_pages_count_once(spark):
     assert got == {f"http://h/{i}": text for i, text in own.items()} | {"http://h/again": own[5]}
 
 
+def test_article_text_stays_however_many_pages_share_it(spark):
+    closing = "all reports of this series are free to read for every member"  # made-up pages
+    links = "<p><a href='/a'>more stories about the sea and the old town</a></p>"
+    pages = [(f"http://h/{i}", f"<article><h1>t{i}</h1><p>story{i}</p>{links}<p>{closing}</p></article>") for i in range(40)]
+    got = page_text.extract_text(spark.createDataFrame(pages, "url string, html string")).collect()
+    assert {r.url: r.text for r in got} == {f"http://h/{i}": f"t{i}\nstory{i}\n{closing}" for i in range(40)}
+
+
+@pytest.mark.parametrize("together", [10**6, 90])
+def test_shared_runs_against_brute_force(spark, together):
+    """Every run of a host's pages that another page has too is cut, whether or not the host fits one suffix array."""
+    rng = random.Random(8)
+    phrases = [[f"p{k}w{j}" for j in range(rng.randrange(6, 14))] for k in range(6)]  # made-up pages
+    pages = []
+    for i in range(60):
+        blocks = [rng.choice(phrases) if rng.random() < 0.5 else [rng.choice("abcdefg") for _ in range(rng.randrange(1, 12))]
+                  for _ in range(rng.randrange(0, 6))]
+        pages.append((i, f"http://h{i % 3}/{i}", blocks))
+    pages += [(100 + i, url, blocks) for i, url, blocks in pages[:5]]
+    n = page_text.SHARED_TOKENS
+    streams = {i: (url.split("/")[2], [w for b in blocks for w in b]) for i, url, blocks in pages}
+    owners = {}
+    for host, words in streams.values():
+        for k in range(len(words) - n + 1):
+            owners.setdefault((host, *words[k:k + n]), set()).add(tuple(words))
+    want = {}
+    for i, _, blocks in pages:
+        host, words = streams[i]
+        cut = {k + j for k in range(len(words) - n + 1) if len(owners[(host, *words[k:k + n])]) > 1 for j in range(n)}
+        lines, at = [], 0
+        for b in blocks:
+            lines.append(" ".join(w for k, w in enumerate(b, at) if k not in cut))
+            at += len(b)
+        want[i] = "\n".join(filter(None, lines))
+    rows = spark.createDataFrame([(i, url, "".join(f"<p>{' '.join(b)}</p>" for b in blocks), i) for i, url, blocks in pages],
+                                 "page_id long, url string, html string, _page long")
+    got = page_text.extract_text(rows, together).collect()
+    assert {r.page_id: r.text for r in got} == want and all(r._page == r.page_id for r in got)
+
+
 def test_language_of_held_out_texts(spark):
     rng = random.Random(6)
     letters = {"aa": "abcdefgh", "bb": "stuvwxyz", "cc": "अआइईउऊएऐ"}  # made-up languages
