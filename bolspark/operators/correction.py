@@ -8,11 +8,13 @@ maximum), which protects against chatter and hallucinated rewrites.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from bolspark.functions import align, text
 from bolspark.operators import scoring
@@ -126,6 +128,33 @@ def before_after_scores(corrected: DataFrame) -> DataFrame:
     return metrics.select(*keys, "stage", "num_samples", *scoring.METRIC_COLUMNS, change("wer"), change("cer"))
 
 
+@F.pandas_udf(T.StructType([T.StructField(c, T.ArrayType(T.StringType())) for c in ("removed", "added")]))
+def _word_changes(before: pd.Series, after: pd.Series) -> pd.DataFrame:
+    changes = []
+    for old, new in zip(before, after):
+        old, new = Counter(old), Counter(new)
+        changes.append((sorted((old - new).elements()), sorted((new - old).elements())))
+    return pd.DataFrame(changes, columns=["removed", "added"], dtype=object)
+
+
+def correction_review(corrected: DataFrame) -> DataFrame:
+    """Corrections that changed words or their order, with the words removed and added, for a manual check.
+
+    ``corrected`` comes from :func:`corrected_predictions`.  Words are those of
+    the indic normal form; a word counts as often as it occurs.  Errors are
+    counted against the scoring reference before and after the correction.
+    """
+    rows = scoring.score_reference(corrected.withColumns({
+        "before": F.coalesce("prediction_before_llm", F.lit("")), "after": F.coalesce("prediction", F.lit(""))}))
+    normed = rows.withColumns({f"_{c}": text.from_raw(text.light_cleanup(F.col(c)), "indic") for c in ("ref", "before", "after")})
+    changed = normed.withColumns({"_old": text.words(F.col("_before")), "_new": text.words(F.col("_after"))}).where("_old != _new")
+    return changed.withColumn("_words", _word_changes("_old", "_new")).select(
+        "run_name", "uid", "dataset", F.col("ref").alias("reference"), "before", "after",
+        align.word_edit_ops(F.col("_ref"), F.col("_before"))["cost"].alias("errors_before"),
+        align.word_edit_ops(F.col("_ref"), F.col("_after"))["cost"].alias("errors_after"),
+        F.col("_words.removed").alias("removed_words"), F.col("_words.added").alias("added_words"))
+
+
 def correct_with(predictions: DataFrame, corrector_factory: Callable[[], Callable[[str], str]],
                  max_ratio: float = MAX_EDIT_RATIO) -> DataFrame:
     """Run a pluggable corrector over distinct prediction texts and guard it.

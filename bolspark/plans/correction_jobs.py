@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from bolspark.operators import correction as C
 from bolspark.operators.scoring import METRIC_COLUMNS
-from bolspark.session import job_dir, read_table
+from bolspark.session import job_dir, read_table, written
 from bolspark.sources import metric_docs, predictions_io
 
 DEFAULT_RUN = "lora_r16_e3"
@@ -65,3 +65,10 @@ def correction_report(spark: SparkSession, root: str) -> DataFrame:
 def corrected_run_scores(spark: SparkSession, root: str) -> DataFrame:
     return correction_report(spark, root).where("subset = 'all'").select(
         "run_name", "mode", "stage", "wer", "cer", "exact_match", "num_samples", "delta_wer")
+
+
+def changed_words(spark: SparkSession, root: str, max_ratio: float = C.MAX_EDIT_RATIO) -> DataFrame:
+    """Every correction that changed a prediction's words, to check by hand that its meaning stayed."""
+    paired = C.paired_corrections(read_table(spark, root, "predictions"), read_table(spark, root, "corrections"))
+    # Written first, so that the guard compares each pair of texts once.
+    return C.correction_review(written(C.corrected_predictions(paired, max_ratio), "corrected"))

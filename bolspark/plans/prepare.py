@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from bolspark.functions import text
 from bolspark.operators import manifest_ops as M
+from bolspark.operators.features import audio_features
 from bolspark.operators.indexing import ROW_ID, positional_index, with_row_id
 from bolspark.operators.sizing import broadcast_if_small, spread
 from bolspark.operators.speakers import drop_leakage, leakage_flags, prepared_speaker_overlap, with_speaker_roles
@@ -356,6 +357,20 @@ def evaluation_head(spark: SparkSession, root: str, split: str = "test", n: int
                                      "transcript_raw")
 
 
+def hub_features(spark: SparkSession, root: str) -> DataFrame:
+    """Recognizer features and labels of every prepared hub utterance, written for training; returns their summary.
+
+    Columns: ``uid, split, label, frames, band_means``.  Leakage is judged per
+    source, so the hub sources can be prepared without the manifests.
+    """
+    hub_rows, specs = read_table(spark, root, "hub_rows"), read_table(spark, root, "source_specs")
+    valid = materialize(prepare_hub_sources(hub_rows, specs, "row_index"))
+    kept = drop_leakage(valid, key="dataset", speaker="speaker_id", role="split").select(
+        "row_index", "uid", "split", F.col("transcript_indic").alias("label"))
+    utterances = spread(hub_rows.select("row_index", "audio")).join(broadcast_if_small(kept), "row_index")
+    return written(audio_features(utterances), "features").drop("features")
+
+
 def prepared_split_sizes(spark: SparkSession, root: str) -> DataFrame:
     return split_sizes(*_tables(spark, root))
 

@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bolspark.operators import confusions, loops, paired_runs, scoring
+from bolspark.operators import confusions, consensus, loops, paired_runs, scoring, word_recall
 from bolspark.operators.sizing import spread
+from bolspark.plans import prepare
 from bolspark.session import read_table
 
 
@@ -98,8 +99,19 @@ def reference_error_categories(spark: SparkSession, root: str) -> DataFrame:
     return scoring.error_categories(read_table(spark, root, "predictions"))
 
 
-__all__ = [name for name in dir() if not name.startswith("_") and name not in ("F", "DataFrame", "SparkSession")]
-
-
 def recognizer_loops(spark: SparkSession, root: str) -> DataFrame:
     return loops.loop_report(read_table(spark, root, "predictions"))
+
+
+def consensus_transcripts(spark: SparkSession, root: str) -> DataFrame:
+    """One transcript per utterance, the one that all runs agree on most, with its errors."""
+    return consensus.consensus_transcripts(read_table(spark, root, "predictions"))
+
+
+def word_recall_by_training(spark: SparkSession, root: str) -> DataFrame:
+    """Recall of every reference word per run, beside its occurrences in the prepared training data."""
+    pairs = scoring.score_reference(spread(read_table(spark, root, "predictions")))
+    return word_recall.word_recall(scoring.normalised_pairs(pairs), prepare.prepared_split(spark, root, "train"))
+
+
+__all__ = [name for name in dir() if not name.startswith("_") and name not in ("F", "DataFrame", "SparkSession")]
