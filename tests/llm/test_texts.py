@@ -5,6 +5,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from bolspark.llm import language_id, license_scan, page_text, quality_rules, url_filter
 
@@ -102,6 +103,51 @@ def test_templates_learn_from_decided_addresses(spark):
         "rule is null and verdict = 'block'").count() == 0
 
 
+def test_poor_sections_of_a_host_are_blocked(spark):
+    good, junk = "<p>" + "plain words " * 20 + "</p>", "<p>" + "bu%%% now*** " * 20 + "</p>"  # made-up pages
+    sections = [("deals/today", junk), ("news/today", good), *[(f"part{k}", good) for k in range(40)]]
+    pages = [(f"http://shop.example.org/{at}/item-{chr(97 + i % 26)}{chr(97 + i // 26)}/view", page, at)
+             for at, page in sections for i in range(60)]
+    pages.append(("http://shop.example.org/deals/today/unseen/view", None, "deals/today"))
+    rows = spark.createDataFrame(pages, "url string, html string, section string")
+    got = url_filter.filter_addresses(rows, poor=url_filter.poor_page(F.col("html"))).groupBy("section").agg(
+        F.collect_set("verdict").alias("v"), F.count("*").alias("n")).collect()
+    assert {r.section: (r.v, r.n) for r in got} == {at: (["block" if page is junk else "allow"], 60 + (page is junk)) for at, page in sections}
+
+
+def test_template_rates_against_brute_force(spark):
+    rng = random.Random(9)
+    rows = []
+    for _ in range(1500):  # made-up addresses; some sections are worse than others
+        steps = [rng.choice("abc"), *[rng.choice(["x", "y", f"s{chr(97 + rng.randrange(26))}{rng.choice('klmnopq')}"])
+                                      for _ in range(rng.randrange(0, 4))]]
+        rows.append((f"http://{rng.choice(['p.', 'q.', ''])}site.org/" + "/".join(steps),
+                     None if rng.random() < 0.2 else rng.random() < {"a": 0.9, "b": 0.5, "c": 0.1}[steps[0]]))
+    rows += [(None, True), ("http://other.org", None)]
+    paths = [(*(url.split("/")[2:3] if url else [""]), tuple(url.split("/")[3:]) if url else (), poor) for url, poor in rows]
+    seen = {}
+    for host, steps, _ in paths:
+        for place, value in enumerate(steps):
+            seen.setdefault((host, place), []).append(value)
+    varies = {at for at, values in seen.items() if len(set(values)) > url_filter.VARIABLE_SHARE * (len(values) + url_filter.PRIOR_WEIGHT)}
+    shaped = [(host, tuple("*" if (host, k) in varies else s for k, s in enumerate(steps)), poor) for host, steps, poor in paths]
+    labels = {}
+    for host, template, poor in shaped:
+        for node in [("//", ".".join(host.split(".")[-2:])), *[(host, template[:k]) for k in range(len(template) + 1)]]:
+            labels.setdefault(node, []).extend([] if poor is None else [poor])
+    want = []
+    for (url, _), (host, template, _) in zip(rows, shaped):
+        rate = 0.5
+        for depth, node in enumerate([("//", ".".join(host.split(".")[-2:])), *[(host, template[:k]) for k in range(len(template) + 1)]]):
+            n, b = len(labels[node]), sum(labels[node])
+            if n and (depth == 0 or abs(b / n - rate) > 2 * (rate * (1 - rate) / n) ** 0.5):
+                rate = (b + url_filter.PRIOR_WEIGHT * rate) / (n + url_filter.PRIOR_WEIGHT)
+        want.append((str(url), round(rate, 9), "block" if rate > 0.5 else "allow"))
+    got = url_filter.filter_addresses(spark.createDataFrame(rows, "url string, bad boolean"), [], F.col("bad")).collect()
+    assert sorted((str(r.url), round(r.block_rate, 9), r.verdict) for r in got) == sorted(want)
+    assert {"block", "allow"} == {r.verdict for r in got}
+
+
 def test_page_text(spark):
     page = ("<html><head><title>t</title><script>x<y</script></head><body><nav>Menu</nav><article><h1>A &amp; B</h1>"
             "<p>one\n  <b>two</b></p><aside>advert</aside><div class='comments'>me too</div></article><footer>f</footer>")
