@@ -1,10 +1,11 @@
 """Find benchmark passages in training documents by winnowing.
 
 Of every window of consecutive words only the smallest hash of its short word
-groups is looked up among the benchmark's: equal windows have equal smallest
-hashes, so every shared window meets its counterpart, and nearly all other
-windows meet nothing.  A meeting is extended to the whole window before it
-counts.  All of it runs as DataFrame expressions.
+groups is kept as a fingerprint; neighbouring windows mostly share theirs.
+Equal windows have equal fingerprints, so every shared window is met when the
+fingerprints of documents and benchmark are joined.  A meeting counts if the
+whole window around it is the same, word by word.  All of it runs as DataFrame
+expressions.
 """
 
 from __future__ import annotations
@@ -37,20 +38,43 @@ def word_count(text: Column) -> Column:
     return F.greatest(words - starts.cast("int") - F.coalesce(ends.cast("int"), F.lit(0)), F.lit(0)).cast("long")
 
 
-def _fingerprints(texts: DataFrame, width: int) -> DataFrame:
-    """``texts(id, words)`` as one row per window: ``id, start, least`` and the groups ``g0, g1, ..`` that make it up."""
+def _groups(words: str, width: int) -> tuple[str, int, int]:
+    """SQL for the marked hashes of a text's word groups, how many of them a window holds, and the range of marks.
+
+    The lowest bits of each hash hold the group's place, so that the smallest
+    one of a window also says where it stands.
+    """
     group = min(GROUP_WORDS, width)
-    parts = ", ".join(f"get(words, i + {k})" for k in range(group))
-    grouped = texts.where(F.size("words") >= width).withColumn(
-        "groups", F.expr(f"transform(sequence(0, size(words) - {group}), i -> xxhash64({parts}))"))
     inside = width - group + 1
+    marks = 1 << inside.bit_length()  # more than a window's groups, so neighbours' marks differ
+    parts = ", ".join(f"get({words}, i + {k})" for k in range(group))
+    return (f"transform(sequence(0, size({words}) - {group}), i -> (xxhash64({parts}) & {-marks}L) | (i & {marks - 1}))", inside, marks)
+
+
+def _fingerprints(texts: DataFrame, width: int) -> DataFrame:
+    """``id, hash, at``: the word groups of ``texts(id, words)`` that are the smallest of some window; each place once."""
+    groups, inside, marks = _groups("words", width)
     least = ", ".join(f"get(groups, i + {k})" for k in range(inside))
-    least = f"least({least})" if inside > 1 else least
-    # Every word of the window lies in one of these groups.
-    cover = [*range(0, width - group, group), width - group]
-    return grouped.select("id", "groups", F.posexplode(F.expr(
-        f"transform(sequence(0, size(groups) - {inside}), i -> {least})")).alias("start", "least")).select(
-        "id", "start", "least", *[F.expr(f"get(groups, start + {k})").alias(f"g{n}") for n, k in enumerate(cover)])
+    smallest = f"transform(sequence(0, size(groups) - {inside}), i -> {f'least({least})' if inside > 1 else least})"
+    picked = texts.where(F.size("words") >= width).withColumn("groups", F.expr(groups)).withColumn("picks", F.expr(smallest))
+    # Neighbouring windows mostly share their smallest group.
+    once = picked.select("id", F.posexplode(F.expr("transform(picks, (v, i) -> if(i > 0 and get(picks, i - 1) = v, null, v))")).alias(
+        "start", "pick")).where("pick is not null")
+    return once.select("id", F.expr(f"pick & {-marks}L").alias("hash"),
+                       F.expr(f"cast(start + pmod((pick & {marks - 1}) - start, {marks}) as int)").alias("at"))
+
+
+def _item_windows(items: DataFrame, width: int) -> DataFrame:
+    """``hash, item_id, place, window``: each window of ``items(id, words)`` and where its smallest group stands in it.
+
+    A group may stand in a window twice; each place gives a row, as a text's fingerprint may come from any of them.
+    """
+    groups, inside, marks = _groups("window", width)
+    windows = items.where(F.size("words") >= width).select(F.col("id").alias("item_id"), F.explode(F.expr(
+        f"transform(sequence(1, size(words) - {width - 1}), i -> slice(words, i, {width}))")).alias("window")).distinct()
+    hashes = windows.withColumn("hashes", F.expr(f"transform({groups}, g -> g & {-marks}L)"))
+    return hashes.select("item_id", "window", F.array_min("hashes").alias("hash"), F.posexplode("hashes").alias("place", "other")).where(
+        "hash = other").drop("other")
 
 
 def find_benchmark_passages(docs: DataFrame, items: DataFrame, width: int = 10, short_items: bool = True) -> DataFrame:
@@ -65,17 +89,21 @@ def find_benchmark_passages(docs: DataFrame, items: DataFrame, width: int = 10,
     items = written(items.select(F.col("item_id").alias("id"), F.array_remove(words_of(F.col("text")), "").alias("words"))
                     .where("size(words) > 0"), "benchmark-words")
     shorter = [r[0] for r in items.where(F.size("words") < width).select(F.size("words")).distinct().collect()] if short_items else []
-    words = docs.select(F.col("row_key").alias("id"), words_of(F.col("text")).alias("words"))
-    found = []
+    texts = docs.select(F.col("row_key").alias("id"), "text")
+    words = texts.select("id", words_of(F.col("text")).alias("words"))
+    met = []
     for length in [width, *sorted(shorter)]:
         own = items if length == width else items.where(F.size("words") == length)
-        known = written(_fingerprints(own, length).drop("start").withColumnRenamed("id", "item_id").distinct(),
-                        "benchmark-windows")
-        on = [c for c in known.columns if c != "item_id"]
-        found.append(_fingerprints(words, length).join(broadcast_if_small(known), on).select(
-            "id", "item_id", F.explode(F.sequence(F.col("start"), F.col("start") + length - 1)).alias("word")))
-    return reduce(DataFrame.union, found).groupBy(F.col("id").alias("row_key")).agg(
-        F.size(F.collect_set("word")).cast("long").alias("n_hit"), F.sort_array(F.collect_set("item_id")).alias("items"))
+        known = written(_item_windows(own, length), "benchmark-windows")
+        met.append(_fingerprints(words, length).join(broadcast_if_small(known), "hash").select(
+            "id", F.struct((F.col("at") - F.col("place")).alias("start"), "item_id", "window").alias("meeting")))
+    # Only texts that meet an item are read again, to compare whole windows word by word.
+    meetings = written(reduce(DataFrame.union, met).groupBy("id").agg(F.collect_set("meeting").alias("meetings")), "benchmark-meetings")
+    found = texts.join(meetings, "id").withColumn("words", words_of(F.col("text"))).select("id", F.inline(F.expr(
+        "filter(meetings, m -> m.start >= 0 and slice(words, m.start + 1, size(m.window)) = m.window)")))
+    return found.select("id", "item_id", F.explode(F.expr("sequence(start, start + size(window) - 1)")).alias("word")).groupBy(
+        F.col("id").alias("row_key")).agg(
+            F.size(F.collect_set("word")).cast("long").alias("n_hit"), F.sort_array(F.collect_set("item_id")).alias("items"))
 
 
 def mark_contamination(docs: DataFrame, items: DataFrame, width: int = 10) -> DataFrame:

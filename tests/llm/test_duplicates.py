@@ -1,8 +1,11 @@
 """Operators that compare documents, against plain comparisons of all of them."""
 
 import random
+import re
 from itertools import combinations
 
+import pytest
+
 from bolspark.llm import decontamination, repeated_passages, shingle_join
 from bolspark.llm.components import connected_components
 
@@ -87,3 +90,33 @@ def test_contamination(spark):
     counts = frame.select(decontamination.word_count(frame.text)).collect()
     assert [c[0] for c in counts] == [13, 9, 5, 0, 0]
     assert decontamination.mark_contamination(frame, items.limit(0)).where("n_hit > 0").count() == 0
+
+
+@pytest.mark.parametrize("broadcast", [True, False])
+def test_contamination_against_brute_force(spark, monkeypatch, broadcast):
+    """Also with a benchmark too large to broadcast; few different words, so groups repeat within a window."""
+    if not broadcast:
+        monkeypatch.setattr(decontamination, "broadcast_if_small", lambda df: df)
+        monkeypatch.setattr(decontamination, "written", lambda df, _: df)
+    rng = random.Random(12)
+    items = [(i, " ".join(rng.choices(["a", "b"] if i % 2 else "abcdefgh", k=rng.choice([0, 1, 4, 9, 10, 14, 30])))) for i in range(14)]
+    docs = [(100, None), (101, ""), (102, "?!"), (103, "a " * 3000)]
+    for i in range(60):
+        words = rng.choices(["a", "b"] if i % 3 == 0 else "abcdefgh", k=rng.randrange(40))
+        part = rng.choice(items)[1].split()
+        cut = rng.randrange(len(part) + 1)
+        docs.append((i, " ".join(words + part[cut // 2:] + words[:5])))
+    got = {r.doc_id: (r.n_hit, r["items"]) for r in decontamination.mark_contamination(
+        spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")).collect()}
+    for doc, text in docs:
+        words = re.findall("[a-z]+", text or "")
+        hit, names = set(), set()
+        for item, passage in items:
+            passage = passage.split()
+            width = min(10, len(passage))
+            windows = {tuple(passage[k:k + width]) for k in range(len(passage) - width + 1)} if passage else set()
+            for k in range(len(words) - width + 1):
+                if tuple(words[k:k + width]) in windows:
+                    hit.update(range(k, k + width))
+                    names.add(item)
+        assert got[doc] == (len(hit), sorted(names)), text
