@@ -99,7 +99,8 @@ def find_benchmark_passages(docs: DataFrame, items: DataFrame, width: int = 10,
             "id", F.struct((F.col("at") - F.col("place")).alias("start"), "item_id", "window").alias("meeting")))
     # Only texts that meet an item are read again, to compare whole windows word by word.
     meetings = written(reduce(DataFrame.union, met).groupBy("id").agg(F.collect_set("meeting").alias("meetings")), "benchmark-meetings")
-    found = texts.join(meetings, "id").withColumn("words", words_of(F.col("text"))).select("id", F.inline(F.expr(
+    again = texts.join(broadcast_if_small(meetings.select("id")), "id", "left_semi")
+    found = again.join(meetings, "id").withColumn("words", words_of(F.col("text"))).select("id", F.inline(F.expr(
         "filter(meetings, m -> m.start >= 0 and slice(words, m.start + 1, size(m.window)) = m.window)")))
     return found.select("id", "item_id", F.explode(F.expr("sequence(start, start + size(window) - 1)")).alias("word")).groupBy(
         F.col("id").alias("row_key")).agg(
