@@ -2,6 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from bolspark.functions import text
+from bolspark.plans import manifest_jobs
 from bolspark.session import read_table
 
 
@@ -101,3 +102,12 @@ def test_words_and_token_classes(spark):
     eng = df.limit(1).select(text.count_matching(text.words(F.col("t")), text.ENGLISH_TOKEN)).first()[0]
     assert nums == 4
     assert eng == 3
+
+
+def test_words_of_normal_forms(spark):
+    df = spark.createDataFrame([("",), ("one",), ("one दो three",)], "t string")
+    assert [r.w for r in df.select(text.clean_words(F.col("t")).alias("w")).collect()] == [[], ["one"], ["one", "दो", "three"]]
+
+
+def test_text_work_on_lines_uses_all_cores(spark, small):
+    assert manifest_jobs.transcript_words(spark, small).rdd.getNumPartitions() >= 4 * spark.sparkContext.defaultParallelism
