@@ -1,6 +1,7 @@
 """Differing words and paired runs, with results worked out by hand."""
 
 import random
+import time
 import tracemalloc
 from itertools import product
 
@@ -55,9 +56,20 @@ def test_long_texts_are_aligned_by_stretches(monkeypatch):
     whole = [confusions.word_errors(*pair) for pair in pairs]
     monkeypatch.setattr(confusions, "STEP_ROWS", 2)
     monkeypatch.setattr(confusions, "KEPT_ROWS", 3)
+    monkeypatch.setattr(confusions, "SMALL_TABLE", 0)
     assert [confusions.word_errors(*pair) for pair in pairs] == whole
 
 
+def test_short_texts_take_microseconds():
+    rng = random.Random(7)
+    refs = [[str(rng.randrange(1000)) for _ in range(12)] for _ in range(3000)]
+    pairs = [(ref, ["new", *[w if rng.random() < 0.8 else "other" for w in ref[1:]]]) for ref in refs]
+    began = time.process_time()
+    for pair in pairs:
+        confusions.word_errors(*pair)
+    assert time.process_time() - began < 0.3
+
+
 def test_memory_of_long_texts():
     rng = random.Random(5)
     ref = rng.choices("abcdefgh", k=6000)
