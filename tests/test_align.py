@@ -1,3 +1,4 @@
+import time
 from difflib import SequenceMatcher
 
 from hypothesis import given, settings
@@ -108,3 +109,11 @@ def test_small_and_vector_tables_agree(ref, hyp):
     w = len(ref) + 1
     assert align._small_table(ref, hyp, w) == align._vector_table(ref, hyp, w)
     assert align_words(ref, hyp) == brute(ref, hyp)
+
+
+def test_equal_ends_are_not_compared():
+    ref = [str(k) for k in range(3000)]
+    hyp = [*ref[:1500], "other", *ref[1501:]]
+    began = time.process_time()
+    assert [align_words(ref, hyp) for _ in range(20)] == [(1, 1)] * 20
+    assert time.process_time() - began < 0.3
