@@ -46,7 +46,8 @@ def _with_line_numbers(df: DataFrame, first_line: int) -> DataFrame:
 
 def read_csv_manifests(spark: SparkSession, paths: str | Sequence[str], multi_line: bool = False) -> DataFrame:
     """CSV manifests with a header; every value read as text, "" kept apart from null."""
-    options = {"escape": '"', "emptyValue": "", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+    # Spark reads text equal to nullValue as null, so that must not be "".
+    options = {"escape": '"', "emptyValue": "", "nullValue": "\0", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
     if multi_line:
         rows = read_quoted(spark, paths, options)
         return rows.select(F.col("_file").alias("manifest_file"), F.col("_record").alias("line_no"),
