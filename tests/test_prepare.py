@@ -54,3 +54,43 @@ def test_leaked_rows_are_logged_per_split(spark, odd, caplog):
     after = {r["split"]: r["count"] for r in df.groupBy("split").count().collect()}
     assert logged == {s: before[s] - after.get(s, 0) for s in before}
     assert logged["train"] == 0 and logged["test"] > 0
+
+
+def _shuffled(frame, capsys, key):
+    """Columns of the rows that ``frame`` deals out by ``key``."""
+    capsys.readouterr()
+    frame.explain("formatted")
+    steps = capsys.readouterr().out.split("\n\n")
+    return [step.split("\n")[1] for step in steps if ") Exchange" in step and f"hashpartitioning({key}" in step]
+
+
+@pytest.fixture
+def no_broadcast(spark):
+    """Small tables are planned like large ones."""
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    old = spark.conf.get(name)
+    spark.conf.set(name, "-1")
+    yield
+    spark.conf.set(name, old)
+
+
+def _made_up_tables(spark, folder):
+    """Two lines with text, one without, and their source; all made up."""
+    file = "data/raw/talks/manifests/a.csv"
+    rows = [(file, 2, "a.wav", "एक दो", "s1", "train"), (file, 3, "b.wav", "\u200b \u00ad", "s1", "train"),
+            (file, 4, "c.wav", "\u0929\u092f\u093e \u0972\u092a\u2026", "s2", "dev")]
+    spark.createDataFrame(rows, "manifest_file string, line_no long, audio_path string, transcript string, speaker_id string, "
+                                "split string").write.parquet(f"{folder}/lines")
+    specs = spark.createDataFrame([("talks", "local_manifest", True, None, None, "transcript", None, None)],
+                                  "id string, kind string, enabled boolean, domain string, access_note string, text_column string, "
+                                  "audio_column string, speaker_column string")
+    return spark.read.parquet(f"{folder}/lines"), specs
+
+
+def test_unused_texts_are_not_shuffled(spark, tmp_path, capsys, no_broadcast):
+    rows = prepare.prepare_local_manifests(*_made_up_tables(spark, tmp_path))
+    dealt = _shuffled(rows.select("uid", "audio"), capsys, "_row_file")
+    assert dealt and not any("transcript" in columns for columns in dealt)
+    assert sorted((r.uid, r.audio, r.transcript_indic) for r in rows.collect()) == [
+        ("talks-dev-0", "data/raw/talks/manifests/c.wav", "\u0928\u093c\u092f\u093e \u090f\u0945\u092a..."),
+        ("talks-train-0", "data/raw/talks/manifests/a.wav", "एक दो")]
