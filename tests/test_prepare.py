@@ -94,3 +94,14 @@ def test_unused_texts_are_not_shuffled(spark, tmp_path, capsys, no_broadcast):
     assert sorted((r.uid, r.audio, r.transcript_indic) for r in rows.collect()) == [
         ("talks-dev-0", "data/raw/talks/manifests/c.wav", "\u0928\u093c\u092f\u093e \u090f\u0945\u092a..."),
         ("talks-train-0", "data/raw/talks/manifests/a.wav", "एक दो")]
+
+
+def test_audio_is_checked_before_rows_are_shuffled(spark, tmp_path, capsys, no_broadcast):
+    lines, specs = _made_up_tables(spark, tmp_path)
+    folder = tmp_path / "data/raw/talks/manifests"
+    folder.mkdir(parents=True)
+    (folder / "a.wav").write_text("no audio")  # made up: a file of unknown length
+    rows = prepare.prepare_checked_audio(lines, specs, tmp_path.as_uri())
+    dealt = _shuffled(rows, capsys, "_row_file")
+    assert dealt and any("file_seconds" in columns or "_facts" in columns or "pythonUDF" in columns for columns in dealt)
+    assert [(r.uid, r.file_seconds) for r in rows.collect()] == [("talks-train-0", None)]
