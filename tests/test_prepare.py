@@ -105,3 +105,13 @@ def test_audio_is_checked_before_rows_are_shuffled(spark, tmp_path, capsys, no_b
     dealt = _shuffled(rows, capsys, "_row_file")
     assert dealt and any("file_seconds" in columns or "_facts" in columns or "pythonUDF" in columns for columns in dealt)
     assert [(r.uid, r.file_seconds) for r in rows.collect()] == [("talks-train-0", None)]
+
+
+def test_rows_stay_where_they_are_when_leaks_are_dropped(spark, capsys, no_broadcast):
+    rows = [("d", "s1", "train"), ("d", "s1", "dev"), ("d", "s2", "dev"), ("e", "s1", "test"), ("d", "unknown", "train"),
+            ("d", "unknown", "test")]
+    union = prepare.materialize(spark.createDataFrame(rows, "dataset string, speaker_id string, split string").select(
+        *[c if c in ("dataset", "speaker_id", "split") else F.lit("").alias(c) for c in prepared.PREPARED_COLUMNS]))
+    kept = prepare.without_leakage(union)
+    assert not _shuffled(kept, capsys, "")
+    assert sorted((r.dataset, r.speaker_id, r.split) for r in kept.collect()) == sorted(rows[:1] + rows[2:])
