@@ -221,6 +221,19 @@ def test_shared_runs_against_brute_force(spark, together):
     assert {r.page_id: r.text for r in got} == want and all(r._page == r.page_id for r in got)
 
 
+@pytest.mark.parametrize("together", [10**6, 20])
+def test_all_text_of_a_host_is_compared(spark, together):
+    """Open text goes if other pages have it in a footer or an article; these follow their own markup."""
+    notice, lead = "all prices on this site are given without any tax", "the long bridge was closed again on monday after new storms"
+    pages = {"a": (f"<article><h1>a</h1><p>{lead}</p></article><footer>{notice}</footer>", f"a\n{lead}"),  # made-up pages
+             "b": (f"<p>{notice}</p><p>story b</p>", "story b"), "c": (f"<p>story c</p><p>{lead}</p>", "story c"),
+             "d": ("<p>only this page says these nine words in a row</p>", "only this page says these nine words in a row"),
+             "e": ("<nav>home<ul><li>news</ul></nav><article><p>story e</p></article><aside>left open", "story e")}
+    rows = spark.createDataFrame([(f"http://h/{k}", page) for k, (page, _) in pages.items()], "url string, html string")
+    got = {r.url[-1]: r.text for r in page_text.extract_text(rows, together).collect()}
+    assert got == {k: text for k, (_, text) in pages.items()}
+
+
 def test_language_of_held_out_texts(spark):
     rng = random.Random(6)
     letters = {"aa": "abcdefgh", "bb": "stuvwxyz", "cc": "अआइईउऊएऐ"}  # made-up languages
