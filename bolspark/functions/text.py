score_stream: text cleanup rewrites only white space that needs it

Symptom: normalising texts took much of the JVM's time in every scoring and preparation query, score_stream among them.
Evidence: each blank between words was matched and replaced by itself, white space was tested against nine character ranges, and trimming ran a regular expression over the whole text.
Fix: single blanks stay untouched, separators are looked up by their category, ends are trimmed by the built-in btrim, and two passes of the whisper form are one. The texts stay the same.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1612 -> 1156 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 130 -> 88 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 7704 -> 5894 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 2.21 -> 2.21 GB, longest task 250 -> 208 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 1502 -> 1072 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 119 -> 86 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -31,7 +31,10 @@ SCORING_MODES = ("whisper", "indic")
 # is ASCII-only and its Unicode class lacks U+001C..U+001F, so it is spelled out.
 WS_CHARS = (r"\t\n\x0B\f\r\x1C-\x20\x85\xA0\x{1680}\x{2000}-\x{200A}"
             r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}")
-WS = f"[{WS_CHARS}]"
+# For Java, all separators are given as their category, which is looked up at once.
+WS = r"[\t\n\x0B\f\r\x1C\x1D\x1E\x1F\x85\p{Z}]"
+# The same characters as a text.
+WS_TEXT = "".join(c for c in map(chr, range(0x3001)) if c.isspace())
 DEVANAGARI = r"[\x{0900}-\x{097F}]"
 
 # Noise tags removed by the light cleanup (case ignored).
@@ -114,7 +117,15 @@ def nfkd(col: Column) -> Column:
 
 def squeeze(col: Column) -> Column:
     """Runs of white space -> one blank, then trim."""
-    return F.trim(F.regexp_replace(col, WS + "+", " "))
+    return F.trim(_one_blank(col))
+
+
+def _one_blank(col: Column, gap: str = WS) -> Column:
+    """Runs of the class ``gap``, which holds the blank, -> one blank.
+
+    Single blanks, by far the most of these runs, stay as they are and cost no replacement.
+    """
+    return F.regexp_replace(col, f"{gap}(?:(?<! )|{gap}){gap}*", " ")
 
 
 def _single_blanks(col: Column) -> Column:
@@ -125,12 +136,13 @@ def _single_blanks(col: Column) -> Column:
 def light_cleanup(col: Column) -> Column:
     """The ``raw`` form (null -> '')."""
     s = nfc(col)
-    s = F.regexp_replace(s, r"(?iu)\[(?:" + "|".join(BRACKET_NOISE_WORDS) + r")[^\]]*\]", " ")
-    s = F.regexp_replace(s, r"(?iu)<(?:" + "|".join(ANGLE_NOISE_WORDS) + r")[^>]*>", " ")
-    s = F.translate(s, "\u200c\u200d", "")
-    s = F.regexp_replace(s, r"([।,.!?]){2,}", "$1")
-    s = F.regexp_replace(s, WS + r"+([।,.!?;:%])", "$1")
-    return squeeze(s)
+    s = F.regexp_replace(s, r"\[(?iu:" + "|".join(BRACKET_NOISE_WORDS) + r")[^\]]*\]", " ")
+    s = F.regexp_replace(s, r"<(?iu:" + "|".join(ANGLE_NOISE_WORDS) + r")[^>]*>", " ")
+    for joiner in "\u200c\u200d":
+        s = F.replace(s, F.lit(joiner), F.lit(""))
+    s = F.regexp_replace(s, r"[।,.!?]+([।,.!?])", "$1")
+    s = F.regexp_replace(_one_blank(s), " ([।,.!?;:%])", "$1")
+    return F.trim(s)
 
 
 def indic_rules(col: Column) -> Column:
@@ -140,7 +152,7 @@ def indic_rules(col: Column) -> Column:
         if unicodedata.is_normalized("NFC", src):  # a cleaned text holds no others
             s = F.replace(s, F.lit(src), F.lit(dst))
     s = F.translate(s, INDIC_MAP_FROM + INDIC_DELETE, INDIC_MAP_TO)
-    s = F.regexp_replace(s, r"(?<=" + DEVANAGARI + r"):", "\u0903")
+    s = F.regexp_replace(s, r":(?<=" + DEVANAGARI + r":)", "\u0903")
     s = F.replace(s, F.lit(" \u0964"), F.lit("\u0964"))
     return _single_blanks(s)
 
@@ -156,8 +168,7 @@ def whisper_rules(col: Column) -> Column:
     s = F.regexp_replace(s, r"\p{Mn}+", "")
     s = F.regexp_replace(s, r"[\p{M}\p{S}\p{P}]+", " ")
     s = F.lower(s)
-    s = F.regexp_replace(s, r"[^ \p{L}\p{N}_\x{0900}-\x{097F}]+", " ")
-    return _single_blanks(s)
+    return F.trim(_one_blank(s, r"[^\p{L}\p{N}_\x{0900}-\x{097F}]"))
 
 
 def normalize_raw(col: Column) -> Column:
@@ -217,7 +228,7 @@ def is_indic_blank(raw: Column) -> Column:
 
 def strip_ws(col: Column) -> Column:
     """Remove leading and trailing white space (Unicode)."""
-    return F.regexp_replace(col, r"^" + WS + r"+|" + WS + r"+$", "")
+    return F.btrim(col, F.lit(WS_TEXT))
 
 
 def count_matching(tokens: Column, pattern: str) -> Column:

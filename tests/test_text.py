@@ -111,3 +111,10 @@ def test_words_of_normal_forms(spark):
 
 def test_text_work_on_lines_uses_all_cores(spark, small):
     assert manifest_jobs.transcript_words(spark, small).rdd.getNumPartitions() >= 4 * spark.sparkContext.defaultParallelism
+
+
+def test_only_white_space_that_needs_it_changes(spark):
+    # made-up texts; a blank before a mark goes only once the white space around it is one blank
+    rows = ["a b", " a  b ", "a\t b　", "a  . .b", "\x1c", "a b", "[NOISE] x <Unk> y", "[ noise]", "a?!. b"]
+    assert _apply(spark, rows, text.normalize_raw)[:-1] == ["a b", "a b", "a b", "a..b", "", "a b", "x y", "[ noise]", "a. b"]
+    assert _apply(spark, ["　 a\tb\x85", "\n", ""], text.strip_ws) == ["a\tb", "", "", None]
