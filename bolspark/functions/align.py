score_stream: short texts are compared many pairs at a time

Symptom: comparing references with predictions took most of the CPU time of score_stream.
Evidence: in a profile of the JVM, levenshtein and the byte comparisons it makes for each pair of characters took 31 % of the samples. In Python, a few very long pairs took more than half of the time for words.
Fix: tables of short texts are filled together, one diagonal of all of them per step, for characters and for words. Of long texts, only the cells that the least number of errors allows are filled, and the bit-parallel distance needs fewer steps per character. Counts stay the same.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1612 -> 1156 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 130 -> 88 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 7704 -> 5894 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 2.21 -> 2.21 GB, longest task 250 -> 208 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 1502 -> 1072 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 119 -> 86 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -10,20 +10,21 @@
 * :func:`char_distance` - character (code point) edit distance by the
   bit-parallel algorithm of Myers (1999) in Hyyrö's formulation: one pass
   over the shorter text, each step a dozen operations on n-bit integers.
-  :func:`long_pair_char_distance` applies it to long pairs only (see
-  ``LONG_PAIR_CELLS``): Spark's ``levenshtein`` fills the full n*m table,
-  which is fast for short texts but dominates a batch holding a few
-  thousand-word repetition loops.
+  :func:`long_pair_char_distance` applies it to long pairs (see
+  ``LONG_PAIR_CELLS``), :func:`short_pair_char_distance` covers the others.
+  Spark's ``levenshtein`` gives the same numbers, but compares UTF-8 bytes
+  anew for each pair of characters, which costs more than the batched tables.
 
-Both are Arrow-batched pandas UDFs: rows are independent, so Spark spreads
+All are Arrow-batched pandas UDFs: rows are independent, so Spark spreads
 them over all tasks and each batch crosses the JVM/Python boundary once.
-Character edit distance needs no helper: Spark's ``levenshtein`` counts code
-points.
+Short texts are compared many pairs at a time (:func:`_table_costs`).
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from difflib import SequenceMatcher
+from itertools import zip_longest
 
 import numpy as np
 import pandas as pd
@@ -38,7 +39,7 @@ EDIT_OPS_TYPE = T.StructType([
 
 #: Pairs with more than this many character cells (len(ref) * len(hyp)) get
 #: their character distance from :func:`char_distance` inside the batch;
-#: smaller pairs are left null for Spark's built-in ``levenshtein``.
+#: smaller pairs are left null for :func:`short_pair_char_distance`.
 #: It is a UDF of its own, not a field of the word-ops result, so reports
 #: that need no character counts never call it (the projection is pruned).
 LONG_PAIR_CELLS = 200_000
@@ -49,6 +50,13 @@ LONG_PAIR_CELLS = 200_000
 #: pairs); above it the vectorised rows win.
 SMALL_PAIR_WORDS = 64
 
+#: Texts up to this many characters are compared many pairs at a time.
+SHORT_TEXT_CHARS = 256
+
+#: Pairs whose tables are filled together: enough to spread numpy's cost per
+#: step, few enough that three diagonals of each table stay in the cache.
+TABLES_AT_ONCE = 500
+
 
 def _differing(ref: list[str], hyp: list[str]) -> tuple[list[str], list[str]]:
     """Both lists without the words that they share at the start and at the end."""
@@ -104,50 +112,123 @@ def _small_table(ref: list[str], hyp: list[str], w: int) -> int:
 
 
 def _vector_table(ref: list[str], hyp: list[str], w: int) -> int:
-    """Same table, one vectorised numpy step per word of ``hyp``."""
-    n = len(ref)
+    """Same table, one vectorised numpy step per word of ``hyp``.
+
+    Cells hold what is saved against deleting and inserting all words, so a
+    step that leaves out a word changes nothing.  The least number of errors
+    is found first; it limits how many words can be left out on either side,
+    and only cells within these limits are filled.
+    """
+    n, m = len(ref), len(hyp)
+    errors = char_distance(ref, hyp)
+    deleted, inserted = (errors + n - m) // 2, (errors - n + m) // 2
     vocab: dict[str, int] = {}
-    long_ids = np.fromiter((vocab.setdefault(t, len(vocab)) for t in ref), dtype=np.int64, count=n)
-    short_ids = np.fromiter((vocab.setdefault(t, len(vocab)) for t in hyp), dtype=np.int64, count=len(hyp))
-    offsets = np.arange(n + 1, dtype=np.int64) * w
-    row = offsets.copy()
-    step = np.empty(n + 1, dtype=np.int64)
-    for tok in short_ids:
-        sub = np.where(long_ids == tok, 0, w + 1)
-        step[0] = row[0] + w
-        np.minimum(row[:-1] + sub, row[1:] + w, out=step[1:])
-        row = np.minimum.accumulate(step - offsets) + offsets
-    return int(row[n])
-
-
-def char_distance(a: str, b: str) -> int:
-    """Edit distance between two strings, counted in code points."""
+    ref_ids = np.array([vocab.setdefault(t, len(vocab)) for t in ref])
+    saved = np.zeros(n + 1, dtype=np.int64)
+    for j, tok in enumerate(hyp):
+        first, last = max(0, j - inserted), min(n, j + 1 + deleted)
+        cells = saved[first:last + 1]
+        paired = cells[:-1] + np.where(ref_ids[first:last] == vocab.get(tok, -1), 2 * w, w - 1)
+        np.maximum(cells[1:], paired, out=cells[1:])
+        np.maximum.accumulate(cells, out=cells)
+    return (n + m) * w - int(saved[n])
+
+
+def char_distance(a: Sequence[str], b: Sequence[str]) -> int:
+    """Edit distance between two strings, counted in code points, or between two lists of words."""
     if len(a) < len(b):
         a, b = b, a
-    n = len(a)
     if not b:
-        return n
+        return len(a)
     peq: dict[str, int] = {}
     for i, ch in enumerate(a):
         peq[ch] = peq.get(ch, 0) | (1 << i)
-    mask = (1 << n) - 1
-    top = 1 << (n - 1)
-    pv, mv, score = mask, 0, n
+    mask = (1 << len(a)) - 1
+    pv, mv = mask, 0
     for ch in b:
         eq = peq.get(ch, 0)
         xv = eq | mv
-        xh = (((eq & pv) + pv) ^ pv) | eq
-        ph = mv | (~(xh | pv) & mask)
-        mh = pv & xh
-        if ph & top:
-            score += 1
-        elif mh & top:
-            score -= 1
-        ph = ((ph << 1) | 1) & mask
-        mh = (mh << 1) & mask
-        pv = mh | (~(xv | ph) & mask)
+        xh = ((((eq & pv) + pv) ^ pv) | eq) & mask
+        ph = ((mv | (mask ^ (xh | pv))) << 1 | 1) & mask
+        pv = ((pv & xh) << 1) | (mask ^ (xv | ph))
         mv = ph & xv
-    return score
+    # The last column starts at len(b); pv and mv tell where it goes up and down.
+    return len(b) + (pv & mask).bit_count() - mv.bit_count()
+
+
+def _table_costs(refs: Sequence, hyps: Sequence, codes: Callable[[list], np.ndarray], gap: int, pair: int) -> np.ndarray:
+    """Least cost of turning each of ``refs`` into the one of ``hyps`` at the same place.
+
+    Leaving out or adding an item costs ``gap``, replacing one ``pair``.
+    ``codes`` turns texts into numbers, one column per text.  Pairs of similar
+    length are done together.
+    """
+    lengths = np.array([(len(r), len(h)) for r, h in zip(refs, hyps)]).reshape(-1, 2)
+    order = np.argsort(lengths.sum(axis=1))
+    costs = np.zeros(len(order), dtype=np.int64)
+    for start in range(0, len(order), TABLES_AT_ONCE):
+        some = order[start:start + TABLES_AT_ONCE]
+        costs[some] = _fill_tables(codes([refs[i] for i in some]), codes([hyps[i] for i in some]), *lengths[some].T, gap, pair)
+    return costs
+
+
+def _fill_tables(ref: np.ndarray, hyp: np.ndarray, n: np.ndarray, m: np.ndarray, gap: int, pair: int) -> np.ndarray:
+    """Fill the tables of several pairs, sorted by length, diagonal by diagonal.
+
+    Cells hold what is saved against leaving out and adding all items.  They
+    need only cells of the two diagonals before, so a whole diagonal of all
+    tables is one step.  What follows a text's end is never read: each pair's
+    cost is taken where its own texts end.
+    """
+    rows, columns = len(ref), len(hyp)
+    ref, backwards = np.ascontiguousarray(ref), np.ascontiguousarray(hyp[::-1])
+    number = np.int16 if (rows + columns) * pair < 2 ** 15 else np.int32
+    before, last, now = np.zeros((3, rows + 1, len(n)), dtype=number)
+    ends = np.searchsorted(n + m, np.arange(rows + columns + 2)).tolist()
+    saved = np.zeros(len(n), dtype=np.int64)
+    for k in range(2, rows + columns + 1):
+        first, stop = max(1, k - columns), min(rows + 1, k)
+        same = ref[first - 1:stop - 1] == backwards[columns - k + first:columns - k + stop]
+        paired = same * number(pair)
+        paired += before[first - 1:stop - 1]
+        paired += 2 * gap - pair
+        cells = np.maximum(last[first - 1:stop - 1], last[first:stop], out=now[first:stop])
+        np.maximum(cells, paired, out=cells)
+        if ends[k] < ends[k + 1]:
+            done = np.arange(ends[k], ends[k + 1])
+            saved[done] = now[n[done], done]
+        before, last, now = last, now, before
+    return (n + m) * gap - saved
+
+
+def _char_codes(texts: list[str]) -> np.ndarray:
+    """Code points; numpy keeps texts as rows of them."""
+    return np.array(texts, dtype=str).view(np.int32).reshape(len(texts), -1).T
+
+
+def align_pairs(refs: list[list[str]], hyps: list[list[str]]) -> np.ndarray:
+    """:func:`align_words` of many pairs, one row each."""
+    pairs = [_differing(r, h) for r, h in zip(refs, hyps)]
+    short = [max(len(r), len(h)) <= SMALL_PAIR_WORDS for r, h in pairs]
+    ids: dict[str, int] = {}
+
+    def codes(texts: list[list[str]]) -> np.ndarray:
+        numbers = [[ids.setdefault(w, len(ids)) for w in words] for words in texts]
+        return np.array([*zip_longest(*numbers, fillvalue=-1)], dtype=np.int32).reshape(-1, len(texts))
+
+    out = np.array([(0, 0) if s else align_words(r, h) for (r, h), s in zip(pairs, short)], dtype=np.int64).reshape(-1, 2)
+    w = SMALL_PAIR_WORDS + 1
+    total = _table_costs(*[[p[side] for p, s in zip(pairs, short) if s] for side in (0, 1)], codes, w, w + 1)
+    out[short] = np.stack([total // w, total % w], axis=1)
+    return out
+
+
+def char_distances(refs: list[str], hyps: list[str]) -> np.ndarray:
+    """:func:`char_distance` of many pairs."""
+    short = [max(len(r), len(h)) <= SHORT_TEXT_CHARS for r, h in zip(refs, hyps)]
+    out = np.array([0 if s else char_distance(r, h) for r, h, s in zip(refs, hyps, short)], dtype=np.int64)
+    out[short] = _table_costs(*[[t for t, s in zip(side, short) if s] for side in (refs, hyps)], _char_codes, 1, 1)
+    return out
 
 
 def _split(text) -> list[str]:
@@ -161,8 +242,7 @@ def _long_pair_distance(r, h):
 
 @F.pandas_udf(EDIT_OPS_TYPE)
 def _edit_ops_udf(ref: pd.Series, hyp: pd.Series) -> pd.DataFrame:
-    out = [align_words(_split(r), _split(h)) for r, h in zip(ref, hyp)]
-    arr = np.array(out, dtype=np.int64).reshape(-1, 2)
+    arr = align_pairs([_split(r) for r in ref], [_split(h) for h in hyp])
     return pd.DataFrame({"cost": arr[:, 0], "substitutions": arr[:, 1]})
 
 
@@ -171,6 +251,14 @@ def _long_pair_udf(ref: pd.Series, hyp: pd.Series) -> pd.Series:
     return pd.Series(pd.array([_long_pair_distance(r, h) for r, h in zip(ref, hyp)], dtype="Int64"))
 
 
+@F.pandas_udf(T.LongType())
+def _short_pair_udf(ref: pd.Series, hyp: pd.Series) -> pd.Series:
+    short = [isinstance(r, str) and isinstance(h, str) and len(r) * len(h) <= LONG_PAIR_CELLS for r, h in zip(ref, hyp)]
+    out = pd.Series(pd.array([None] * len(short), dtype="Int64"))
+    out[short] = char_distances(ref[short].tolist(), hyp[short].tolist())
+    return out
+
+
 def word_edit_ops(ref_text: Column, hyp_text: Column) -> Column:
     """Struct(cost, substitutions) for two normalised texts split on blanks."""
     return _edit_ops_udf(ref_text, hyp_text)
@@ -181,6 +269,11 @@ def long_pair_char_distance(ref_text: Column, hyp_text: Column) -> Column:
     return _long_pair_udf(ref_text, hyp_text)
 
 
+def short_pair_char_distance(ref_text: Column, hyp_text: Column) -> Column:
+    """Character edit distance for pairs up to ``LONG_PAIR_CELLS`` cells, else null; null for a null text."""
+    return _short_pair_udf(ref_text, hyp_text)
+
+
 @F.pandas_udf(T.DoubleType())
 def _edit_ratio_udf(a: pd.Series, b: pd.Series) -> pd.Series:
     matcher = SequenceMatcher()

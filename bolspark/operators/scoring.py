@@ -6,10 +6,8 @@ The plan is the same for every scoring report:
    hypothesis of each prediction row (narrow projection, no shuffle).
 2. :func:`scored_pairs` computes the ``raw`` form once per side, derives the
    whisper and indic forms from it, fans the row out to one row per mode and
-   attaches all per-pair counters: word edit operations and the character
-   distance of long pairs (Arrow UDFs, one Python round trip), character
-   distance of the other pairs (built-in ``levenshtein``), token classes,
-   exact match.
+   attaches all per-pair counters: word edit operations and character
+   distance (Arrow UDFs, one Python round trip), token classes, exact match.
 3. Reports are plain aggregations of integer counters, so Spark's partial
    (map-side) aggregation reduces every task to a handful of rows before the
    only shuffle.  Error rates are one division of pooled sums.
@@ -71,6 +69,7 @@ def attach_counters(normed: DataFrame) -> DataFrame:
     out = (normed
            .withColumn("_ops", align.word_edit_ops(F.col("ref_text"), F.col("hyp_text")))
            .withColumn("_long_chars", align.long_pair_char_distance(F.col("ref_text"), F.col("hyp_text")))
+           .withColumn("_short_chars", align.short_pair_char_distance(F.col("ref_text"), F.col("hyp_text")))
            .withColumn("_ref_tokens", ref_tokens)
            .withColumn("ref_words", F.size("_ref_tokens").cast("long"))
            .withColumn("hyp_words", F.size(text.clean_words(F.col("hyp_text"))).cast("long"))
@@ -82,8 +81,7 @@ def attach_counters(normed: DataFrame) -> DataFrame:
             .withColumn("deletions", deletions)
             .withColumn("insertions", ((cost - s - n + m) / 2).cast("long"))
             .withColumn("hits", n - s - deletions)
-            .withColumn("distance", F.when(F.col("_long_chars").isNotNull(), F.col("_long_chars"))
-                        .otherwise(F.levenshtein(F.col("ref_text"), F.col("hyp_text")).cast("long")))
+            .withColumn("distance", F.coalesce("_long_chars", "_short_chars"))
             .withColumn("ref_chars", F.char_length("ref_text").cast("long"))
             .withColumn("hyp_chars", F.char_length("hyp_text").cast("long"))
             .withColumn("english_words", text.count_matching(F.col("_ref_tokens"), text.ENGLISH_TOKEN).cast("long"))
@@ -91,7 +89,7 @@ def attach_counters(normed: DataFrame) -> DataFrame:
             .withColumn("code_mixed", text.any_matching(F.col("_ref_tokens"), text.ENGLISH_TOKEN)
                         & text.has_devanagari(F.col("ref_text")))
             .withColumn("exact", F.col("ref_text") == F.col("hyp_text"))
-            .drop("_ops", "_long_chars", "_ref_tokens"))
+            .drop("_ops", "_long_chars", "_short_chars", "_ref_tokens"))
 
 
 def scored_pairs(predictions: DataFrame, modes: Sequence[str] = text.SCORING_MODES) -> DataFrame:

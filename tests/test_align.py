@@ -1,3 +1,4 @@
+import random
 import time
 from difflib import SequenceMatcher
 
@@ -117,3 +118,31 @@ def test_equal_ends_are_not_compared():
     began = time.process_time()
     assert [align_words(ref, hyp) for _ in range(20)] == [(1, 1)] * 20
     assert time.process_time() - began < 0.3
+
+
+def test_pairs_compared_together_equal_single_ones():
+    from bolspark.functions import align
+
+    rng = random.Random(4)
+    for longest in (0, 1, 6, 70, 300):
+        # made-up texts with a zero character and one beyond 16 bits
+        texts = [["".join(rng.choices("ab\0 क😀", k=rng.randrange(longest + 1))) for _ in range(40)] for _ in range(2)]
+        assert align.char_distances(*texts).tolist() == [char_brute(a, b) for a, b in zip(*texts)]
+        items = [[list(t) for t in side] for side in texts]
+        assert align.align_pairs(*items).tolist() == [[*brute(a, b)] for a, b in zip(*items)]
+    assert len(align.char_distances([], [])) == len(align.align_pairs([], [])) == 0
+
+
+def test_character_distance_of_every_pair_in_one_batch(spark):
+    from bolspark.functions.align import long_pair_char_distance, short_pair_char_distance
+
+    rows = [("", ""), ("", "x"), ("क्या", "कया"), ("a" * 700, "b" * 300), ("a" * 300, ""), (None, "x"), ("x", None)]
+    df = spark.createDataFrame(rows, "r string, h string")
+    both = F.coalesce(long_pair_char_distance(F.col("r"), F.col("h")), short_pair_char_distance(F.col("r"), F.col("h")))
+    assert [r[0] for r in df.select(both).collect()] == [0, 1, 1, 700, 300, None, None]
+
+
+def test_long_texts_with_few_errors():
+    ref = [str(k) for k in range(6000)]
+    hyp = ["first", *ref[1:3000], "more", *ref[3000:-2], "last"]
+    assert align_words(ref, hyp) == (4, 2)
