@@ -106,3 +106,12 @@ def test_paired_runs(spark):
     # Half a word of two is lost or not: the rate varies like a coin tossed 39 times.
     spread = 1.96 * (0.25 / 39) ** 0.5 / 2
     assert (got.delta_low, got.delta_high) == pytest.approx((-19 / 78 - spread, -19 / 78 + spread), abs=0.2 * spread)
+
+
+def test_long_texts_with_few_errors_fill_few_cells():
+    ref = [str(k) for k in range(3000)]
+    hyp = ["first", *ref[1:1000], "more", *ref[1000:-2], "last"]
+    assert confusions.word_errors(ref, hyp) == [("0", "first"), ("", "more"), ("2998", "last"), ("2999", "")]
+    alignment = confusions._Alignment(ref, hyp)
+    _, paired, _ = alignment.above(1500, alignment.end)
+    assert len(paired) <= 5  # four errors: no more than two words can be left out on either side
