@@ -65,3 +65,10 @@ def test_rtf_null_without_audio(spark):
     df = spark.createDataFrame([ROWS[2]], PRED_SCHEMA)
     r = scoring.run_totals(df).first()
     assert r.num_samples == 1 and r.total_audio_seconds == 0.0 and r.rtf is None
+
+
+def test_metrics_plan_has_no_distance_table_per_row(spark):
+    df = spark.createDataFrame(ROWS, PRED_SCHEMA)
+    plan = scoring.group_metrics(scoring.scored_pairs(df))._jdf.queryExecution().executedPlan().toString()
+    assert "levenshtein" not in plan
+    assert plan.count("ArrowEvalPython") == 1  # words and characters share one trip to Python
